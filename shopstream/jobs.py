@@ -11,13 +11,27 @@ the session's checkpoint folder and return it read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from shopstream.plans import sales
+from pyspark.sql.utils import AnalysisException
+
+from shopstream.operators import dimensions
+from shopstream.operators.dedupe import compact
+from shopstream.operators.enrich import enrich_product_views
+from shopstream.operators.ordering import assign_ids, high_water_mark, latest_records
+from shopstream.operators.parse import parse_records, reject_reason, rejected_records
+from shopstream.plans import (behaviour, customers, feeds, maintenance, models, products, quality,
+                              sales)
+from shopstream.schemas import (PRODUCT_VIEWS, PURCHASE_STORE_COLUMNS, PURCHASES,
+                                VIEW_STORE_COLUMNS)
 from shopstream.session import new_work_dir
-from shopstream.sources.stores import save_table
+from shopstream.sources.stores import (read_store, replace_table_contents, run_database,
+                                       save_table)
 from shopstream.sources.tables import ShopTables
+from shopstream.sources.topics import TopicStore, publish_topic, read_topic
+from shopstream.streaming import ingest, live
+
+REJECT_COLUMNS = ["source_partition", "source_offset", "broker_time", "reason", "raw"]
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> ShopTables:
@@ -88,3 +102,425 @@ def demographic_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.order_value_quantiles(_tables(spark, tables_dir).purchases)
+
+
+# Customers.
+
+def customer_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return customers.customer_behavior(t.customers, t.purchases, t.views)
+
+
+def inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return customers.inactive_customers(t.customers, t.purchase_history, t.view_history)
+
+
+def monthly_new_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.monthly_new_shoppers(_tables(spark, tables_dir).customers)
+
+
+def derive_shopper_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.derive_shopper_emails(_tables(spark, tables_dir).shoppers)
+
+
+def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return customers.time_to_first_purchase(t.view_history, t.purchase_history)
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return models.customer_segments(models.customer_features(t.customers, t.purchases, t.views))
+
+
+# Products.
+
+def product_popularity_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return products.product_popularity(t.products, t.purchases, t.views, k=10)
+
+
+def catalog_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.catalog_category_stats(_tables(spark, tables_dir).products)
+
+
+def rating_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return products.rating_sales_correlation(t.products, t.purchases)
+
+
+def product_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return products.product_conversion_rate(t.views, t.purchases)
+
+
+def view_duration_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.view_duration_by_category(_tables(spark, tables_dir).views)
+
+
+def price_drift_vs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return products.price_drift(t.live_purchases, t.products)
+
+
+def co_viewed_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.co_viewed_pairs(_tables(spark, tables_dir).views)
+
+
+def bought_together_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.bought_together(_tables(spark, tables_dir).purchases)
+
+
+def trending_products_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.trending_products(_tables(spark, tables_dir).live_views)
+
+
+def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.heavy_hitters(_tables(spark, tables_dir).live_views)
+
+
+def approx_distinct_viewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.distinct_viewers(_tables(spark, tables_dir).view_history)
+
+
+def stratified_view_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.stratified_sample(_tables(spark, tables_dir).view_history)
+
+
+def cancellation_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    feats = models.purchase_features(t.purchases, t.customers, t.products)
+    return models.open_purchase_scores(feats)
+
+
+def category_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.demand_forecast(_tables(spark, tables_dir).purchases)
+
+
+# Behaviour over time.
+
+def view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.view_sessions(_tables(spark, tables_dir).views)
+
+
+def browse_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return behaviour.browse_abandonment(t.views, t.purchases)
+
+
+def view_to_purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return behaviour.view_to_purchase_attribution(t.live_purchases, t.live_views)
+
+
+# Data quality and store checks.
+
+def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.feed_quality_summary(t.purchase_messages, t.view_messages, t.feed_messages)
+
+
+def orphan_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.orphan_event_keys(t.purchase_history, t.view_history, t.shoppers,
+                                     t.product_catalog)
+
+
+def duplicate_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.duplicate_dimension_keys(t.shoppers, t.product_catalog)
+
+
+def restored_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.restored_batch_duplicates(_tables(spark, tables_dir).purchase_history)
+
+
+def reused_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reused_transaction_ids(_tables(spark, tables_dir).purchase_history)
+
+
+def region_of_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.region_of_country(_tables(spark, tables_dir).purchase_history)
+
+
+# Dimensions, keys and ids.
+
+def conform_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension, written as a table."""
+    dim = dimensions.conform_shoppers(_tables(spark, tables_dir).shoppers)
+    return save_table(dim, new_work_dir(spark, "conform_shoppers"))
+
+
+def conform_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension, written as a table."""
+    dim = dimensions.conform_product_catalog(_tables(spark, tables_dir).product_catalog)
+    return save_table(dim, new_work_dir(spark, "conform_product_catalog"))
+
+
+def product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.project_keys(_tables(spark, tables_dir).product_catalog, "product_id")
+
+
+PRODUCT_LOOKUP_ID = 7
+
+
+def product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.lookup(_tables(spark, tables_dir).product_catalog, "product_id",
+                             PRODUCT_LOOKUP_ID,
+                             ["doc_id", "product_id", "name", "category", "price", "supplier"])
+
+
+def resume_purchase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return high_water_mark(_tables(spark, tables_dir).purchase_history, "transaction_id")
+
+
+def resume_view_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return high_water_mark(_tables(spark, tables_dir).view_history, "view_id")
+
+
+def latest_purchases(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` stored purchases with the greatest ids, numbered from 1."""
+    top = latest_records(_tables(spark, tables_dir).purchase_history, "transaction_id", n,
+                         tie_break="doc_id")
+    # At most n rows remain, so numbering them in one window is cheap.
+    order = F.row_number().over(
+        Window.orderBy(F.col("transaction_id").desc(), F.col("doc_id").desc()))
+    return top.select(order.cast("int").alias("position"), "doc_id", "transaction_id",
+                      "customer_id", "product_id", "date_time", "status")
+
+
+def assign_purchase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New purchases renumbered after the store's high-water mark, in arrival order."""
+    t = _tables(spark, tables_dir)
+    mark = high_water_mark(t.purchase_history, "transaction_id").select("last_id").scalar()
+    rows = t.live_purchases.select(
+        "transaction_id", "broker_time", "source_partition", "source_offset")
+    numbered = assign_ids(rows, "new_id", live.ARRIVAL_ORDER, mark)
+    return numbered.select("source_partition", "source_offset",
+                           F.col("transaction_id").alias("sent_id"), "new_id")
+
+
+# Side feeds and publishing.
+
+def parse_user_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.parse_user_interactions(_tables(spark, tables_dir).feed_messages)
+
+
+def parse_system_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages)
+
+
+def interaction_summary_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.interaction_summary(_tables(spark, tables_dir).feed_messages)
+
+
+def error_log_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.error_rate_per_hour(feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages))
+
+
+def error_spike_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.error_spike_hours(feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages))
+
+
+def traceback_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.traceback_signatures(
+        feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages))
+
+
+def funnel_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return feeds.funnel_by_category(t.feed_messages, t.products)
+
+
+def _publish(spark: SparkSession, rows: DataFrame, label: str, topic: str | None) -> DataFrame:
+    work = new_work_dir(spark, label)
+    published = save_table(rows, f"{work}/rows")
+    publish_topic(published, TopicStore(path=f"{work}/topics"), topic)
+    return published
+
+
+def publish_enriched_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched purchases, published to topic transactions (file stand-in)."""
+    t = _tables(spark, tables_dir)
+    return _publish(spark, feeds.enriched_purchases(t.feed_messages, t.product_catalog),
+                    "publish_enriched_purchases", PURCHASES.topic)
+
+
+def publish_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered, enriched views, published to topic product_views (file stand-in)."""
+    t = _tables(spark, tables_dir)
+    rows = feeds.enriched_views(t.feed_messages, t.shoppers, t.product_catalog, t.view_history)
+    return _publish(spark, rows, "publish_enriched_views", PRODUCT_VIEWS.topic)
+
+
+def monthly_sales_through_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.monthly_sales_through_wire(publish_enriched_purchases(spark, tables_dir))
+
+
+def route_side_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side-feed records re-encoded and published, each to the topic of its kind."""
+    rows = feeds.route_side_topics(_tables(spark, tables_dir).feed_messages)
+    return _publish(spark, rows, "route_side_topics", None)
+
+
+# Maintenance.
+
+def _store_table(spark: SparkSession, db: str, name: str, rows: DataFrame) -> str:
+    table = f"{db}.{name}"
+    rows.write.saveAsTable(table)
+    return table
+
+
+def compact_purchase_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the purchase store into this run's catalog and compact it in place."""
+    t = _tables(spark, tables_dir)
+    return _compact_in_place(spark, "compact_purchase_store", t.purchase_history)
+
+
+def compact_view_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return _compact_in_place(spark, "compact_view_store", t.view_history)
+
+
+def _compact_in_place(spark: SparkSession, label: str, history: DataFrame) -> DataFrame:
+    db = run_database(spark, label)
+    table = _store_table(spark, db, "store", history)
+    staging = new_work_dir(spark, f"{label}_staging")
+    return replace_table_contents(spark, table, compact(spark.table(table)), staging)
+
+
+def merge_purchases_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill valid purchase messages into the purchase history, written as a table."""
+    t = _tables(spark, tables_dir)
+    merged = maintenance.merge_purchases(t.purchase_history, t.live_purchases)
+    stored = save_table(merged, new_work_dir(spark, "merge_purchases_into_history"))
+    return stored.select(*PURCHASES.columns, "from_messages")
+
+
+# Streams. Each job runs the stream to completion (availableNow) in a fresh
+# work folder under the checkpoint root and returns what it stored.
+
+def _ingest(spark: SparkSession, t: ShopTables, feed: str) -> dict:
+    work = new_work_dir(spark, f"ingest_{feed}")
+    paths = {"store": f"{work}/store", "rejects": f"{work}/rejects",
+             "checkpoint": f"{work}/checkpoint", "work": work}
+    source_table = "purchase_messages" if feed == "transactions" else "view_messages"
+    query = ingest.run_ingest(spark, feed, TopicStore(path=t.path(source_table)), paths["store"],
+                              paths["checkpoint"], rejects=paths["rejects"])
+    query.awaitTermination()
+    return paths
+
+
+def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    try:
+        return spark.read.schema(like.schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], like.schema)
+
+
+def ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream topic transactions into a purchase store and return the store."""
+    paths = _ingest(spark, _tables(spark, tables_dir), "transactions")
+    return read_store(spark, paths["store"], PURCHASE_STORE_COLUMNS)
+
+
+def ingest_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingest(spark, _tables(spark, tables_dir), "product_views")
+    return read_store(spark, paths["store"], VIEW_STORE_COLUMNS)
+
+
+def purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the purchase ingest and return its rejects table."""
+    t = _tables(spark, tables_dir)
+    paths = _ingest(spark, t, "transactions")
+    like = rejected_records(t.purchase_messages, PURCHASES)
+    return _read_or_empty(spark, paths["rejects"], like).select(*REJECT_COLUMNS)
+
+
+def view_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    paths = _ingest(spark, t, "product_views")
+    like = rejected_records(t.view_messages, PRODUCT_VIEWS)
+    return _read_or_empty(spark, paths["rejects"], like).select(*REJECT_COLUMNS)
+
+
+def _store_stream(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of an ingest store, read as a stream."""
+    return spark.readStream.schema(spark.read.parquet(store).schema).parquet(store)
+
+
+def live_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingest(spark, _tables(spark, tables_dir), "transactions")
+    table, checkpoint = f"{paths['work']}/region_totals", f"{paths['work']}/totals_checkpoint"
+    live.start_running_totals(_store_stream(spark, paths["store"]), table, checkpoint) \
+        .awaitTermination()
+    return live.latest_restatement(spark, table)
+
+
+def dedupe_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingest(spark, _tables(spark, tables_dir), "transactions")
+    table, checkpoint = f"{paths['work']}/deduped", f"{paths['work']}/dedupe_checkpoint"
+    live.start_dedupe(_store_stream(spark, paths["store"]), table, checkpoint).awaitTermination()
+    return spark.read.parquet(table).select(
+        "transaction_id", "customer_id", "product_id", "price", "quantity", "date_time", "status",
+        "source_partition", "source_offset")
+
+
+def approx_live_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingest(spark, _tables(spark, tables_dir), "product_views")
+    table, checkpoint = f"{paths['work']}/active", f"{paths['work']}/active_checkpoint"
+    live.start_active_customers(_store_stream(spark, paths["store"]), table, checkpoint) \
+        .awaitTermination()
+    return live.latest_restatement(spark, table)
+
+
+def processing_time_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _ingest(spark, _tables(spark, tables_dir), "product_views")
+    table, checkpoint = f"{paths['work']}/arrivals", f"{paths['work']}/arrivals_checkpoint"
+    live.start_processing_time_counts(_store_stream(spark, paths["store"]), table, checkpoint) \
+        .awaitTermination()
+    return live.latest_restatement(spark, table)
+
+
+def refresh_dimension_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest views while enriching each micro-batch from freshly read dimensions."""
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "refresh_dimension_enrichment")
+    raw = ingest.unique_positions(read_topic(spark, TopicStore(path=t.path("view_messages")),
+                                             PRODUCT_VIEWS.topic, starting="earliest"))
+
+    def enrich(batch, shoppers, catalog):
+        parsed = parse_records(batch, PRODUCT_VIEWS).withColumn("reason", reject_reason(PRODUCT_VIEWS))
+        valid = parsed.where(F.col("reason").isNull()).select(
+            "view_id", "customer_id", "product_id", "event_time", "view_duration",
+            "source_partition", "source_offset")
+        return enrich_product_views(valid, shoppers, catalog)
+
+    def load_dims():
+        fresh = ShopTables(spark, tables_dir)
+        return fresh.shoppers, fresh.product_catalog
+
+    ingest.enrich_stream(raw, enrich, load_dims, f"{work}/store", f"{work}/checkpoint") \
+        .awaitTermination()
+    return spark.read.parquet(f"{work}/store").drop("query_id")
+
+
+# Live KPIs, rebuilt from the stored stream with per-record lateness.
+
+def live_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kpis = live.live_sales_replay(_tables(spark, tables_dir).live_purchases)
+    return save_table(kpis, new_work_dir(spark, "live_sales_kpis"))
+
+
+def live_view_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kpis = live.live_views_replay(_tables(spark, tables_dir).live_views)
+    return save_table(kpis, new_work_dir(spark, "live_view_kpis"))
+
+
+def late_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases too late for the live KPIs, written to their own table."""
+    late = live.late_events(_tables(spark, tables_dir).live_purchases, "date_time")
+    report = late.select("source_partition", "source_offset", "transaction_id", "date_time",
+                         "broker_time", "lateness_seconds")
+    return save_table(report, new_work_dir(spark, "late_purchase_report"))
