@@ -74,3 +74,63 @@ def time_to_first_purchase(views: DataFrame, purchases: DataFrame) -> DataFrame:
     hours = (F.unix_micros("first_sale") - F.unix_micros("first_view")) / F.lit(3.6e9)
     return (first_view.join(first_sale, "customer_id", "left")
             .withColumn("hours_to_buy", hours.cast("double")))
+
+
+# Reference SQL (DuckDB dialect), restating each definition over the stored tables.
+_FIRST_SHOPPERS = ("WITH shopper AS (SELECT * FROM shoppers QUALIFY ROW_NUMBER() OVER "
+                   "(PARTITION BY customer_id ORDER BY doc_id) = 1) ")
+
+CUSTOMER_BEHAVIOR_SQL = _FIRST_SHOPPERS + """
+, purchases AS (SELECT DISTINCT * EXCLUDE (doc_id) FROM purchase_history),
+  views AS (SELECT DISTINCT * EXCLUDE (doc_id) FROM view_history),
+  bought AS (SELECT customer_id, COUNT(*) AS sales,
+                    SUM(CAST(price AS DECIMAL(12,2)) * quantity) AS revenue,
+                    MAX(date_time) AS last_sale
+             FROM purchases WHERE status = 'completed' GROUP BY 1),
+  viewed AS (SELECT customer_id, COUNT(*) AS views, COUNT(DISTINCT product_id) AS distinct_products,
+                    AVG(view_duration) AS mean_duration FROM views GROUP BY 1)
+SELECT s.customer_id, s.age, s.gender, COALESCE(b.sales, 0) AS sales,
+       CAST(COALESCE(b.revenue, 0) AS DECIMAL(22,2)) AS revenue, b.last_sale,
+       COALESCE(v.views, 0) AS views, COALESCE(v.distinct_products, 0) AS distinct_products,
+       v.mean_duration
+FROM shopper s LEFT JOIN bought b USING (customer_id) LEFT JOIN viewed v USING (customer_id)
+"""
+
+INACTIVE_CUSTOMERS_SQL = _FIRST_SHOPPERS + """
+SELECT customer_id, name,
+       CASE WHEN regexp_full_match(account_created, '\\d{4}-\\d{2}-\\d{2}')
+            THEN TRY_CAST(account_created AS DATE) END AS account_created
+FROM shopper
+WHERE customer_id NOT IN (SELECT customer_id FROM purchase_history)
+  AND customer_id NOT IN (SELECT customer_id FROM view_history)
+"""
+
+MONTHLY_NEW_SHOPPERS_SQL = _FIRST_SHOPPERS + """
+, months AS (SELECT CAST(date_trunc('month', TRY_CAST(account_created AS DATE)) AS DATE) AS month,
+                    COUNT(*) AS new_accounts
+             FROM shopper WHERE regexp_full_match(account_created, '\\d{4}-\\d{2}-\\d{2}')
+               AND TRY_CAST(account_created AS DATE) IS NOT NULL GROUP BY 1)
+SELECT month, new_accounts, CAST(SUM(new_accounts) OVER (ORDER BY month) AS BIGINT) AS cumulative
+FROM months
+"""
+
+DERIVE_SHOPPER_EMAILS_SQL = """
+WITH parts AS (SELECT doc_id, customer_id, name, email,
+                      COALESCE(string_split(name, ' ')[1], '') || COALESCE(string_split(name, ' ')[2], '')
+                      AS prefix FROM shoppers)
+SELECT doc_id, customer_id,
+       CASE WHEN name IS NOT NULL THEN prefix || CAST(customer_id AS VARCHAR) || '@example.com' END
+       AS derived_email,
+       email AS stored_email,
+       CASE WHEN name IS NOT NULL THEN starts_with(email, prefix) END AS same_local_prefix
+FROM parts
+"""
+
+TIME_TO_FIRST_PURCHASE_SQL = """
+WITH fv AS (SELECT customer_id, MIN(timestamp) AS first_view FROM view_history GROUP BY 1),
+     fs AS (SELECT customer_id, MIN(date_time) AS first_sale FROM purchase_history
+            WHERE status = 'completed' GROUP BY 1)
+SELECT fv.customer_id, first_view, first_sale,
+       (epoch_us(first_sale) - epoch_us(first_view)) / 3600000000.0 AS hours_to_buy
+FROM fv LEFT JOIN fs USING (customer_id)
+"""

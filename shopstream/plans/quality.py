@@ -119,3 +119,58 @@ def region_of_country(history: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(~F.col("region").eqNullSafe(computed)).alias("stored_mismatch"))
             .select("country", region_of("country").alias("region"), "rows", "stored_mismatch"))
+
+
+# Reference SQL (DuckDB dialect), restating each definition over the stored tables.
+DUPLICATE_DIMENSION_KEYS_SQL = """
+SELECT 'shoppers' AS dimension, customer_id AS key_id, COUNT(*) AS documents,
+       MIN(doc_id) AS first_doc_id, MAX(doc_id) AS last_doc_id,
+       COUNT(DISTINCT (name, email, location, age, gender, account_created)) > 1 AS conflicting
+FROM shoppers GROUP BY customer_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'product_catalog', product_id, COUNT(*), MIN(doc_id), MAX(doc_id),
+       COUNT(DISTINCT (name, category, price, supplier, rating)) > 1
+FROM product_catalog GROUP BY product_id HAVING COUNT(*) > 1
+"""
+
+RESTORED_BATCH_DUPLICATES_SQL = """
+WITH groups AS (SELECT processing_time, COUNT(*) AS n FROM purchase_history
+                GROUP BY ALL_COLUMNS_BUT_DOC_ID)
+SELECT processing_time, CAST(SUM(n) AS BIGINT) AS rows, CAST(SUM(n - 1) AS BIGINT) AS surplus
+FROM groups GROUP BY processing_time HAVING MAX(n) >= 2
+""".replace("ALL_COLUMNS_BUT_DOC_ID",
+            "transaction_id, customer_id, product_id, pname, category, price, supplier, quantity, "
+            "date_time, status, payment_method, country, region, processing_time")
+
+REUSED_TRANSACTION_IDS_SQL = """
+WITH versions AS (SELECT DISTINCT * EXCLUDE (doc_id, processing_time) FROM purchase_history)
+SELECT transaction_id, COUNT(*) AS versions, MIN(date_time) AS first_date_time,
+       MAX(date_time) AS last_date_time, COUNT(DISTINCT customer_id) AS customers
+FROM versions GROUP BY transaction_id HAVING COUNT(*) >= 2
+"""
+
+REGION_OF_COUNTRY_SQL = """
+WITH mapped AS (SELECT country, region AS stored,
+                       CASE WHEN country IN ('India', 'Russia', 'China') THEN 'Asia'
+                            WHEN country IN ('Germany', 'France', 'England') THEN 'Europe'
+                            WHEN country IN ('USA', 'Mexico', 'Canada') THEN 'North_America'
+                            ELSE '' END AS region FROM purchase_history)
+SELECT country, ANY_VALUE(region) AS region, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE stored IS DISTINCT FROM region) AS stored_mismatch
+FROM mapped GROUP BY country
+"""
+
+ORPHAN_EVENT_KEYS_SQL = """
+SELECT 'purchase_history' AS source, 'customer' AS kind, customer_id AS key_id, COUNT(*) AS rows,
+       MIN(date_time) AS first_seen, MAX(date_time) AS last_seen
+FROM purchase_history WHERE customer_id NOT IN (SELECT customer_id FROM shoppers) GROUP BY 3
+UNION ALL
+SELECT 'purchase_history', 'product', product_id, COUNT(*), MIN(date_time), MAX(date_time)
+FROM purchase_history WHERE product_id NOT IN (SELECT product_id FROM product_catalog) GROUP BY 3
+UNION ALL
+SELECT 'view_history', 'customer', customer_id, COUNT(*), MIN(timestamp), MAX(timestamp)
+FROM view_history WHERE customer_id NOT IN (SELECT customer_id FROM shoppers) GROUP BY 3
+UNION ALL
+SELECT 'view_history', 'product', product_id, COUNT(*), MIN(timestamp), MAX(timestamp)
+FROM view_history WHERE product_id NOT IN (SELECT product_id FROM product_catalog) GROUP BY 3
+"""

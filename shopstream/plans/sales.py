@@ -22,7 +22,7 @@ MONTHLY_SALES_BY_REGION_SQL = """
 WITH purchases AS (
   SELECT DISTINCT * EXCLUDE (doc_id) FROM purchase_history
 )
-SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, region,
+SELECT CAST(date_trunc('month', timezone('UTC', date_time)) AS DATE) AS month, region,
        COUNT(*) AS sales, CAST(SUM(quantity) AS BIGINT) AS units,
        CAST(SUM(CAST(price AS DECIMAL(12,2)) * quantity) AS DECIMAL(22,2)) AS revenue
 FROM purchases WHERE status = 'completed'
@@ -240,3 +240,131 @@ def order_value_quantiles(tx: DataFrame, accuracy: int = 1000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
             .select("category", "orders", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+# Reference SQL (DuckDB dialect) for the sales KPIs, over the stored tables.
+# Each restates the KPI definition directly, as an independent check.
+_PURCHASES = ("WITH purchases AS (SELECT DISTINCT * EXCLUDE (doc_id) FROM purchase_history), "
+              "sales AS (SELECT *, timezone('UTC', date_time) AS utc_time, "
+              "CAST(price AS DECIMAL(12,2)) * quantity AS line FROM purchases "
+              "WHERE status = 'completed') ")
+
+SALES_BREAKDOWN_ROLLUP_SQL = """
+WITH purchases AS (SELECT DISTINCT * EXCLUDE (doc_id) FROM purchase_history)
+SELECT region, category, payment_method,
+       CAST(GROUPING(region) + GROUPING(category) + GROUPING(payment_method) AS INTEGER) AS level,
+       COUNT(*) AS transactions,
+       COUNT(*) FILTER (WHERE status = 'canceled') AS canceled,
+       COUNT(*) FILTER (WHERE status = 'canceled') / COUNT(*) AS cancellation_rate,
+       CAST(COALESCE(SUM(CAST(price AS DECIMAL(12,2)) * quantity)
+            FILTER (WHERE status = 'completed'), 0) AS DECIMAL(22,2)) AS revenue
+FROM purchases GROUP BY ROLLUP (region, category, payment_method)
+"""
+
+HOURLY_SALES_PROFILE_SQL = _PURCHASES + """
+SELECT CAST(isodow(utc_time) AS INTEGER) AS weekday, CAST(hour(utc_time) AS INTEGER) AS hour,
+       COUNT(*) AS sales, CAST(SUM(line) AS DECIMAL(22,2)) AS revenue
+FROM sales GROUP BY 1, 2
+"""
+
+PAYMENT_METHOD_MIX_SQL = _PURCHASES + """
+, counts AS (SELECT CAST(date_trunc('month', utc_time) AS DATE) AS month, payment_method,
+                    COUNT(*) AS sales FROM sales GROUP BY 1, 2)
+SELECT month, payment_method, sales, sales / SUM(sales) OVER (PARTITION BY month) AS share
+FROM counts
+"""
+
+SUPPLIER_PERFORMANCE_SQL = """
+WITH purchases AS (SELECT DISTINCT * EXCLUDE (doc_id) FROM purchase_history)
+SELECT supplier, COUNT(*) AS transactions,
+       COUNT(*) FILTER (WHERE status = 'completed') AS completed,
+       COUNT(*) FILTER (WHERE status = 'canceled') AS canceled,
+       COUNT(*) FILTER (WHERE status = 'canceled') / COUNT(*) AS cancellation_rate,
+       CAST(COALESCE(SUM(CAST(price AS DECIMAL(12,2)) * quantity)
+            FILTER (WHERE status = 'completed'), 0) AS DECIMAL(22,2)) AS revenue,
+       COUNT(DISTINCT product_id) FILTER (WHERE status = 'completed') AS products
+FROM purchases GROUP BY supplier
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = _PURCHASES + """
+SELECT customer_id, MIN(date_time) AS first_sale, MAX(date_time) AS last_sale,
+       COUNT(*) AS sales, CAST(COALESCE(SUM(line), 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(COALESCE(SUM(line), 0) AS DOUBLE) / NULLIF(COUNT(line), 0) AS avg_order_value
+FROM sales GROUP BY customer_id
+"""
+
+COHORT_RETENTION_SQL = _PURCHASES + """
+, months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', utc_time) AS DATE) AS month
+             FROM sales),
+  cohorts AS (SELECT customer_id, MIN(month) AS cohort FROM months GROUP BY 1),
+  sizes AS (SELECT cohort, COUNT(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, m.month) AS INTEGER) AS months_since,
+       s.cohort_size, COUNT(*) AS active, COUNT(*) / s.cohort_size AS retention
+FROM months m JOIN cohorts c USING (customer_id) JOIN sizes s ON s.cohort = c.cohort
+GROUP BY 1, 2, 3
+"""
+
+REPEAT_PURCHASE_RATE_SQL = _PURCHASES + """
+, months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', utc_time) AS DATE) AS month
+             FROM sales),
+  cohorts AS (SELECT customer_id, MIN(month) AS cohort FROM months GROUP BY 1)
+SELECT month, COUNT(*) AS buyers, COUNT(*) FILTER (WHERE month > cohort) AS repeat_buyers,
+       COUNT(*) FILTER (WHERE month > cohort) / COUNT(*) AS repeat_rate
+FROM months JOIN cohorts USING (customer_id) GROUP BY month
+"""
+
+COUNTRY_SALES_RANKING_SQL = _PURCHASES + """
+, per AS (SELECT country, COUNT(*) AS sales, CAST(SUM(line) AS DECIMAL(22,2)) AS revenue
+          FROM sales GROUP BY country)
+SELECT country, sales, revenue,
+       CAST(DENSE_RANK() OVER (ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS rank FROM per
+"""
+
+TOP_CUSTOMERS_PER_COUNTRY_SQL = _PURCHASES + """
+, per AS (SELECT country, customer_id, COUNT(*) AS sales, CAST(SUM(line) AS DECIMAL(22,2)) AS revenue
+          FROM sales GROUP BY country, customer_id),
+  ranked AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY country
+                     ORDER BY revenue DESC NULLS LAST, customer_id) AS INTEGER) AS rank FROM per)
+SELECT country, rank, customer_id, sales, revenue FROM ranked WHERE rank <= 5
+"""
+
+DAILY_REVENUE_TREND_SQL = _PURCHASES + """
+, daily AS (SELECT CAST(utc_time AS DATE) AS day, COUNT(*) AS sales,
+                   CAST(COALESCE(SUM(line), 0) AS DECIMAL(22,2)) AS revenue FROM sales GROUP BY 1),
+  calendar AS (SELECT CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE)
+               AS day FROM daily),
+  full_days AS (SELECT c.day, COALESCE(d.sales, 0) AS sales,
+                       CAST(COALESCE(d.revenue, 0) AS DECIMAL(22,2)) AS revenue
+                FROM calendar c LEFT JOIN daily d USING (day))
+SELECT day, sales, revenue,
+       AVG(CAST(revenue AS DOUBLE)) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+       AS avg_7d
+FROM full_days
+"""
+
+RFM_SCORES_SQL = _PURCHASES + """
+, per AS (SELECT customer_id, CAST(MAX(utc_time) AS DATE) AS last_day, COUNT(*) AS frequency,
+                 CAST(COALESCE(SUM(line), 0) AS DECIMAL(22,2)) AS monetary
+          FROM sales GROUP BY customer_id),
+  scored AS (SELECT customer_id,
+                    CAST(date_diff('day', last_day, MAX(last_day) OVER ()) AS INTEGER) AS recency_days,
+                    frequency, monetary, COUNT(*) OVER () AS n FROM per)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (ROW_NUMBER() OVER (ORDER BY recency_days DESC, customer_id) - 1) / n)
+            AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (ROW_NUMBER() OVER (ORDER BY frequency, customer_id) - 1) / n)
+            AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (ROW_NUMBER() OVER (ORDER BY monetary, customer_id) - 1) / n)
+            AS INTEGER) AS m_score
+FROM scored
+"""
+
+CATEGORY_MONTHLY_GROWTH_SQL = _PURCHASES + """
+, monthly AS (SELECT category, CAST(date_trunc('month', utc_time) AS DATE) AS month,
+                     CAST(SUM(line) AS DECIMAL(22,2)) AS revenue FROM sales GROUP BY 1, 2)
+SELECT m.category, m.month, m.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
+            ELSE CAST((m.revenue - p.revenue) AS DOUBLE) / CAST(p.revenue AS DOUBLE) END AS growth
+FROM monthly m LEFT JOIN monthly p
+  ON m.category IS NOT DISTINCT FROM p.category AND p.month = m.month - INTERVAL 1 MONTH
+"""
