@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from shopstream.operators import dimensions
 from shopstream.operators.dedupe import compact
@@ -524,3 +524,23 @@ def late_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = late.select("source_partition", "source_offset", "transaction_id", "date_time",
                          "broker_time", "lateness_seconds")
     return save_table(report, new_work_dir(spark, "late_purchase_report"))
+
+
+# Further jobs of the shop's own.
+
+def weekly_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sales, units and revenue per ISO week (its Monday) and category."""
+    return sales.sales_trend(_tables(spark, tables_dir).purchases, "week", ("category",))
+
+
+def live_sales_kpis_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live sales KPI as Structured Streaming computes it: the purchase store
+    read as a stream, a one-hour event-time watermark, hourly windows per
+    category, finished windows appended to a KPI table under a checkpoint."""
+    paths = _ingest(spark, _tables(spark, tables_dir), "transactions")
+    table, checkpoint = f"{paths['work']}/live_sales", f"{paths['work']}/live_sales_checkpoint"
+    live.start_live_kpis(_store_stream(spark, paths["store"]), "date_time", live.SALES_MEASURES,
+                         table, checkpoint, keep=F.col("status") == "completed").awaitTermination()
+    like = live.windowed_kpis(spark.read.parquet(paths["store"]).limit(0), "date_time",
+                              live.SALES_MEASURES)
+    return _read_or_empty(spark, table, like)

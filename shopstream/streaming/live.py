@@ -17,6 +17,7 @@ Two forms of each windowed KPI:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,12 @@ VIEW_MEASURES = {
 }
 
 
+def windowed_kpis(rows: DataFrame, ts: str, measures: dict, window: str = "1 hour",
+                  by=("category",)) -> DataFrame:
+    """Measures per tumbling event-time window and group, without lateness rules."""
+    return _windowed(rows, ts, measures, window, list(by))
+
+
 def _windowed(rows: DataFrame, ts: str, measures: dict, window: str, by) -> DataFrame:
     return (rows.groupBy(F.window(ts, window).alias("w"), *by)
             .agg(*[make().alias(name) for name, make in measures.items()])
@@ -73,10 +80,12 @@ def live_kpis_replay(rows: DataFrame, ts: str, measures: dict, keep=None,
     records). A window is finished when it ends at or before the greatest
     event time minus the allowance.
     """
-    marked = with_lateness(rows, ts, allowance).where(~F.col("late"))
+    scanned = with_lateness(rows, ts, allowance)
+    # The scan reads a written table, so the closing bound costs no second parse.
+    closed = scanned.agg(F.max(ts)).scalar() - _interval(allowance)
+    marked = scanned.where(~F.col("late"))
     if keep is not None:
         marked = marked.where(keep)
-    closed = rows.agg(F.max(ts)).scalar() - _interval(allowance)
     return _windowed(marked, ts, measures, window, list(by)).where(F.col("window_end") <= closed)
 
 
@@ -173,12 +182,10 @@ def start_dedupe(stream: DataFrame, table: str, checkpoint: str, key: str = "tra
     tag = checkpoint_tag(checkpoint)
 
     def transform(batch: DataFrame, batch_id: int) -> DataFrame:
-        seen = None
         try:
-            stored = spark.read.parquet(table)
-            seen = stored.where(F.col("batch_id") < batch_id)
-        except Exception:
-            seen = None  # nothing stored yet
+            seen = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+        except AnalysisException:
+            seen = None  # the first batch: nothing stored yet
         return first_arrivals(batch, seen, key)
 
     return (stream.writeStream.outputMode("append")

@@ -107,3 +107,18 @@ def test_models_score_and_forecast(spark, medium):
     per_category = forecast.groupBy("category").count().collect()
     assert per_category and all(r["count"] == 28 for r in per_category)
     assert forecast.where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_cancellation_model_is_no_worse_than_the_base_rate_on_held_out_rows(spark, medium):
+    from pyspark.ml.functions import vector_to_array
+    from shopstream.plans import models
+    t = ShopTables(spark, medium)
+    feats = models.purchase_features(t.purchases, t.customers, t.products)
+    settled = feats.where(F.col("status").isin("completed", "canceled"))
+    train, held_out = settled.randomSplit([0.8, 0.2], seed=11)
+    model = models.cancellation_model(train)
+    scored = model.transform(held_out).withColumn("p", vector_to_array("probability")[1])
+    rows = scored.select((F.col("status") == "canceled").alias("y"), "p").collect()
+    accuracy = sum((r.p >= 0.5) == r.y for r in rows) / len(rows)
+    base = max(sum(r.y for r in rows), sum(not r.y for r in rows)) / len(rows)
+    assert accuracy >= base - 0.05

@@ -55,7 +55,8 @@ def test_matches_reference_sql(spark, request, name, data):
 
 
 def test_monthly_trend_survives_the_json_wire(spark, medium):
-    """Figures computed after encoding to JSON and parsing back equal the direct ones."""
+    """Figures computed after encoding to JSON and parsing back equal the direct ones
+    (validated by the same required fields, so unknown products drop out of both)."""
     from pyspark.sql import functions as F
     from shopstream.functions import line_revenue, month_start, revenue_total
     from shopstream.operators.enrich import enrich_transactions
@@ -64,8 +65,11 @@ def test_monthly_trend_survives_the_json_wire(spark, medium):
     t = ShopTables(spark, medium)
     wire = jobs.monthly_sales_through_wire(spark, medium)
     bare = feeds.typed_side_feed(t.feed_messages, feeds.BARE_PURCHASES)
+    required = F.lit(True)
+    for c in ("transaction_id", "customer_id", "product_id", "pname", "date_time"):
+        required = required & F.col(c).isNotNull()
     direct = (enrich_transactions(bare, t.product_catalog)
-              .where(F.col("status") == "completed")
+              .where(required & (F.col("status") == "completed"))
               .groupBy(month_start("date_time").alias("month"))
               .agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").cast("bigint").alias("units"),
                    revenue_total(line_revenue()).alias("revenue")))
