@@ -130,3 +130,59 @@ def test_feed_quality_counts_match_a_plain_reading(spark, medium):
             assert (row.positions, row.unparseable, row.late_hour, row.retried) == \
                 (len(mine), unparseable, late, retried), topic
             assert row.records == sum(1 for r in all_rows if r[0] == topic)
+
+
+def arrival_ordered(tables):
+    """Stored purchases (plain reading) in broker time, partition, offset order."""
+    rows = raw_records(tables, "purchase_messages")
+    kept, _ = python_ingest(rows, PURCHASES)
+    broker = {(part, off): ts for _t, part, off, ts, _v in rows}
+    keys = sorted(kept, key=lambda k: (broker[k], k[0], k[1]))
+    return [(k, broker[k], kept[k]) for k in keys]
+
+
+def test_arrival_order_jobs_match_a_plain_scan(spark, medium):
+    from shopstream import jobs
+    ordered = arrival_ordered(medium)
+    mark = duckdb.connect().execute(
+        f"SELECT COALESCE(MAX(transaction_id), 0) FROM '{medium}/purchase_history.parquet'"
+    ).fetchone()[0]
+    ids = {(r.source_partition, r.source_offset): r.new_id
+           for r in jobs.assign_purchase_ids(spark, medium).collect()}
+    assert ids == {k: mark + i + 1 for i, (k, _b, _r) in enumerate(ordered)}
+
+    first = {}
+    for k, _b, rec in ordered:
+        first.setdefault(rec["transaction_id"], k)
+    deduped = {r.transaction_id: (r.source_partition, r.source_offset)
+               for r in jobs.dedupe_purchase_stream(spark, medium).collect()}
+    assert deduped == first
+
+    high, kept_rows, late = None, [], {}
+    for k, _b, rec in ordered:
+        t = rec["date_time"]
+        if high is not None and t < high - dt.timedelta(hours=1):
+            late[k] = int((high - t).total_seconds())
+        else:
+            kept_rows.append(rec)
+        high = t if high is None else max(high, t)
+    report = {(r.source_partition, r.source_offset): r.lateness_seconds
+              for r in jobs.late_purchase_report(spark, medium).collect()}
+    assert report == late
+
+    closed = max(rec["date_time"] for _k, _b, rec in ordered) - dt.timedelta(hours=1)
+    windows = {}
+    for rec in kept_rows:
+        if rec["status"] != "completed":
+            continue
+        start = rec["date_time"].replace(minute=0, second=0, microsecond=0)
+        if start + dt.timedelta(hours=1) > closed:
+            continue
+        w = windows.setdefault((start, rec["category"]), [0, 0, Decimal(0)])
+        w[0] += 1
+        w[1] += rec["quantity"] or 0
+        if rec["price"] is not None and rec["quantity"] is not None:
+            w[2] += rec["price"] * rec["quantity"]
+    got = {(r.window_start, r.category): [r.sales, r.units, r.revenue]
+           for r in jobs.live_sales_kpis(spark, medium).collect()}
+    assert got == windows
