@@ -31,6 +31,17 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
+# Copies at a position share the broker time too, so parsed rows can be
+# de-duplicated on these keys after parsing: the shuffle then carries only the
+# typed columns a job uses (the optimizer prunes the rest), never the payload.
+PARSED_POSITION = ["topic", "source_partition", "source_offset", "broker_time"]
+
+
+def distinct_parsed(parsed: DataFrame) -> DataFrame:
+    """One parsed row per record position."""
+    return parsed.dropDuplicates(PARSED_POSITION)
+
+
 def wire_schema(feed: Feed) -> StructType:
     return StructType([StructField(n, StringType()) for n in feed.names])
 
@@ -92,36 +103,35 @@ def conform_types(df: DataFrame, schema: StructType) -> DataFrame:
 
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """Purchases of topic ``transactions``, one row per record position."""
-    return parse_records(distinct_records(raw), PURCHASES)
+    return distinct_parsed(parse_records(raw, PURCHASES))
 
 
 def parse_product_views(raw: DataFrame) -> DataFrame:
     """Product views of topic ``product_views``, one row per record position."""
-    return parse_records(distinct_records(raw), PRODUCT_VIEWS)
+    return distinct_parsed(parse_records(raw, PRODUCT_VIEWS))
 
 
 def parse_side_feed(raw: DataFrame, kind: str) -> DataFrame:
     """Records of one side topic (``ecommerce_*``), typed by that topic's fields."""
     feed = {f.topic: f for f in SIDE_FEEDS}[kind]
-    return parse_records(distinct_records(raw.where(F.col("topic") == kind)), feed)
+    return distinct_parsed(parse_records(raw.where(F.col("topic") == kind), feed))
 
 
 def _validated(messages: DataFrame, feed: Feed) -> DataFrame:
-    parsed = parse_records(distinct_records(messages), feed)
-    return parsed.withColumn("reason", reject_reason(feed))
+    return parse_records(messages, feed).withColumn("reason", reject_reason(feed))
 
 
 def stored_records(messages: DataFrame, feed: Feed) -> DataFrame:
     """Rows an ingest run stores: valid records, typed, with their location."""
-    return (_validated(messages, feed)
-            .where(F.col("reason").isNull())
+    valid = _validated(messages, feed).where(F.col("reason").isNull())
+    return (distinct_parsed(valid)
             .select(*feed.columns, "source_partition", "source_offset", "broker_time"))
 
 
 def rejected_records(messages: DataFrame, feed: Feed) -> DataFrame:
     """Records an ingest run refuses, with the first failing rule and the raw text."""
-    return (_validated(messages, feed)
-            .where(F.col("reason").isNotNull())
+    refused = _validated(messages, feed).where(F.col("reason").isNotNull())
+    return (distinct_parsed(refused)
             .select("source_partition", "source_offset", "broker_time", "reason", "raw"))
 
 

@@ -33,10 +33,14 @@ def feed_quality_summary(*message_tables: DataFrame) -> DataFrame:
     times = F.from_json(raw, _EVENT_TIME_FIELDS)
     event_time = F.coalesce(iso_timestamp(times["date_time"]), iso_timestamp(times["timestamp"]))
     late = parseable & (event_time < F.col("timestamp") - F.expr("INTERVAL 1 HOUR"))
-    positions = (distinct_records(msgs).groupBy("topic")
+    # Flags are computed before de-duplicating positions, so only they are shuffled.
+    flags = msgs.select("topic", "partition", "offset", "timestamp",
+                        parseable.alias("_ok"), F.coalesce(late, F.lit(False)).alias("_late"))
+    positions = (flags.dropDuplicates(["topic", "partition", "offset", "timestamp"])
+                 .groupBy("topic")
                  .agg(F.count(F.lit(1)).alias("positions"),
-                      F.count_if(~parseable).alias("unparseable"),
-                      F.count_if(F.coalesce(late, F.lit(False))).alias("late_hour")))
+                      F.count_if(~F.col("_ok")).alias("unparseable"),
+                      F.count_if(F.col("_late")).alias("late_hour")))
     # A retry repeats a payload at a later offset of the same partition.
     retried = (distinct_records(msgs).where(F.col("value").isNotNull())
                .groupBy("topic", "partition", "value").agg(F.count(F.lit(1)).alias("_n"))

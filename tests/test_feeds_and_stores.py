@@ -41,7 +41,8 @@ def test_routed_records_parse_back_on_their_own_topic(spark, medium):
         if feed is INTERACTIONS:
             original = original.withColumn("details", feeds.review_details())
         original = original.select(*feed.columns, "source_partition", "source_offset")
-        assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+        assert sorted(map(tuple, back.collect()), key=repr) == \
+            sorted(map(tuple, original.collect()), key=repr)
     assert routed.count() == routed.select("source_partition", "source_offset", "topic") \
         .distinct().count()
 
