@@ -41,24 +41,28 @@ def parse_records(messages: DataFrame, feed: Feed, value: str = "value") -> Data
     Adds the typed fields, ``raw`` (the payload as text), ``parseable`` and the
     record's location ``source_partition``, ``source_offset`` and
     ``broker_time``. Input rows are kept one for one.
+
+    The payload is parsed once per row by ``json_tuple``, a generator: its
+    text outputs are typed above it, and filters on typed fields cannot be
+    pushed beneath it, so the parse is never repeated per field. A payload
+    that is not a JSON object (malformed, empty, an array or a scalar) yields
+    nulls for every field.
     """
-    raw = F.col(value).cast("string")
-    df = (messages
-          .withColumn("raw", raw)
-          .withColumn("_wire", F.from_json(F.col("raw"), wire_schema(feed))))
-    is_object = F.json_object_keys(F.col("raw")).isNotNull()
-    any_known = F.greatest(*[F.col(f"_wire.{n}").isNotNull() for n in feed.names]) \
-        if len(feed.names) > 1 else F.col(f"_wire.{feed.names[0]}").isNotNull()
-    parseable = F.coalesce(is_object & any_known, F.lit(False))
-    typed = [F.when(parseable, _TYPERS[kind](F.col(f"_wire.{name}"))).alias(feed.column(name))
-             for name, kind in feed.fields]
+    wire = [f"_w_{n}" for n in feed.names]
     passthrough = [c for c in messages.columns if c not in ("partition", "offset", "timestamp")]
-    return df.select(
-        *passthrough, "raw", *typed,
-        parseable.alias("parseable"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        F.col("timestamp").alias("broker_time"))
+    df = (messages.withColumn("raw", F.col(value).cast("string"))
+          .select(*passthrough, "raw",
+                  F.col("partition").alias("source_partition"),
+                  F.col("offset").alias("source_offset"),
+                  F.col("timestamp").alias("broker_time"),
+                  F.json_tuple(F.col("raw"), *feed.names).alias(*wire)))
+    any_known = F.greatest(*[F.col(w).isNotNull() for w in wire]) if len(wire) > 1 \
+        else F.col(wire[0]).isNotNull()
+    parseable = F.coalesce(any_known, F.lit(False))
+    typed = [F.when(parseable, _TYPERS[kind](F.col(w))).alias(feed.column(name))
+             for (name, kind), w in zip(feed.fields, wire)]
+    return df.select(*passthrough, "raw", *typed, parseable.alias("parseable"),
+                     "source_partition", "source_offset", "broker_time")
 
 
 def reject_reason(feed: Feed) -> Column:
