@@ -294,9 +294,9 @@ def assign_purchase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New purchases renumbered after the store's high-water mark, in arrival order."""
     t = _tables(spark, tables_dir)
     mark = high_water_mark(t.purchase_history, "transaction_id").select("last_id").scalar()
-    rows = t.live_purchases.select(
+    rows = t.purchase_arrivals.select(
         "transaction_id", "broker_time", "source_partition", "source_offset")
-    numbered = assign_ids(rows, "new_id", live.ARRIVAL_ORDER, mark)
+    numbered = assign_ids(rows, "new_id", live.ARRIVAL_ORDER, mark, distinct=True)
     return numbered.select("source_partition", "source_offset",
                            F.col("transaction_id").alias("sent_id"), "new_id")
 
@@ -509,18 +509,19 @@ def refresh_dimension_enrichment(spark: SparkSession, tables_dir: str) -> DataFr
 # Live KPIs, rebuilt from the stored stream with per-record lateness.
 
 def live_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kpis = live.live_sales_replay(_tables(spark, tables_dir).live_purchases)
+    kpis = live.live_sales_replay(_tables(spark, tables_dir).purchase_arrivals, copies=True)
     return save_table(kpis, new_work_dir(spark, "live_sales_kpis"))
 
 
 def live_view_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kpis = live.live_views_replay(_tables(spark, tables_dir).live_views)
+    kpis = live.live_views_replay(_tables(spark, tables_dir).view_arrivals, copies=True)
     return save_table(kpis, new_work_dir(spark, "live_view_kpis"))
 
 
 def late_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases too late for the live KPIs, written to their own table."""
-    late = live.late_events(_tables(spark, tables_dir).live_purchases, "date_time")
+    late = live.late_events(_tables(spark, tables_dir).purchase_arrivals, "date_time",
+                            copies=True)
     report = late.select("source_partition", "source_offset", "transaction_id", "date_time",
                          "broker_time", "lateness_seconds")
     return save_table(report, new_work_dir(spark, "late_purchase_report"))

@@ -32,13 +32,16 @@ def high_water_mark(df: DataFrame, id_col: str) -> DataFrame:
                   .alias("last_id"))
 
 
-def _ranged(df: DataFrame, order_cols, partitions: int | None) -> DataFrame:
+def _ranged(df: DataFrame, order_cols, partitions: int | None, distinct: bool) -> DataFrame:
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     mid = F.monotonically_increasing_id()
     path = new_work_dir(spark, "ordered")
-    (df.repartitionByRange(n, *order_cols)
-     .sortWithinPartitions(*order_cols)
+    ranged = df.repartitionByRange(n, *order_cols)
+    if distinct:
+        # Rows equal in the order key sit in one range already: no exchange of its own.
+        ranged = ranged.dropDuplicates(list(order_cols))
+    (ranged.sortWithinPartitions(*order_cols)
      .withColumn("_range", F.shiftright(mid, _LOCAL_BITS))
      .withColumn("_local", mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
      .write.parquet(path))
@@ -46,14 +49,17 @@ def _ranged(df: DataFrame, order_cols, partitions: int | None) -> DataFrame:
 
 
 def ordered_scan(df: DataFrame, order_cols, position: str | None = "position",
-                 max_before: tuple | None = None, partitions: int | None = None) -> DataFrame:
+                 max_before: tuple | None = None, partitions: int | None = None,
+                 distinct: bool = False) -> DataFrame:
     """Attach order-dependent values to every row.
 
     ``position`` numbers rows 1..N in the order of ``order_cols`` (which must
     be a total order). ``max_before=(value_col, name)`` adds the greatest
     ``value_col`` over all rows strictly before each row (null for the first).
+    With ``distinct``, rows equal in ``order_cols`` (column names) are copies
+    of one row and count once.
     """
-    ranged = _ranged(df, order_cols, partitions)
+    ranged = _ranged(df, order_cols, partitions, distinct)
     aggs = [F.count(F.lit(1)).alias("_size")]
     if max_before:
         aggs.append(F.max(max_before[0]).alias("_rmax"))
@@ -75,14 +81,15 @@ def ordered_scan(df: DataFrame, order_cols, position: str | None = "position",
     return out.drop("_range", "_local", "_start", "_prior")
 
 
-def assign_ids(df: DataFrame, id_col: str, order_by, start) -> DataFrame:
+def assign_ids(df: DataFrame, id_col: str, order_by, start, distinct: bool = False) -> DataFrame:
     """Number rows ``start+1, start+2, ...`` without gaps, following ``order_by``.
 
     ``start`` is an int or a scalar Column (such as a high-water mark). The ids
-    depend only on the order, not on how the input is partitioned.
+    depend only on the order, not on how the input is partitioned. With
+    ``distinct``, rows equal in ``order_by`` are copies and get one id.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = ordered_scan(df, order_by, position="_pos")
+    numbered = ordered_scan(df, order_by, position="_pos", distinct=distinct)
     return numbered.withColumn(id_col, (start_col + F.col("_pos")).cast("bigint")).drop("_pos")
 
 

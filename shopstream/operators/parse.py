@@ -94,38 +94,56 @@ def conform_types(df: DataFrame, schema: StructType) -> DataFrame:
     return out
 
 
+# Copies at one position also share their broker time. Parsed rows are
+# de-duplicated on these keys after parsing, so an exchange carries only the
+# typed columns a job uses (the optimizer prunes the rest), not the payload.
+POSITION = ["source_partition", "source_offset", "broker_time"]
+
+
+def distinct_parsed(parsed: DataFrame) -> DataFrame:
+    """One parsed row per record position."""
+    return parsed.dropDuplicates(POSITION)
+
+
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """Purchases of topic ``transactions``, one row per record position."""
-    return parse_records(distinct_records(raw), PURCHASES)
+    return parse_records(raw.where(F.col("topic") == PURCHASES.topic), PURCHASES) \
+        .transform(distinct_parsed)
 
 
 def parse_product_views(raw: DataFrame) -> DataFrame:
     """Product views of topic ``product_views``, one row per record position."""
-    return parse_records(distinct_records(raw), PRODUCT_VIEWS)
+    return parse_records(raw.where(F.col("topic") == PRODUCT_VIEWS.topic), PRODUCT_VIEWS) \
+        .transform(distinct_parsed)
 
 
 def parse_side_feed(raw: DataFrame, kind: str) -> DataFrame:
     """Records of one side topic (``ecommerce_*``), typed by that topic's fields."""
     feed = {f.topic: f for f in SIDE_FEEDS}[kind]
-    return parse_records(distinct_records(raw.where(F.col("topic") == kind)), feed)
+    return parse_records(raw.where(F.col("topic") == kind), feed).transform(distinct_parsed)
 
 
 def _validated(messages: DataFrame, feed: Feed) -> DataFrame:
-    parsed = parse_records(distinct_records(messages), feed)
-    return parsed.withColumn("reason", reject_reason(feed))
+    own = messages.where(F.col("topic") == feed.topic)
+    return parse_records(own, feed).withColumn("reason", reject_reason(feed))
+
+
+def valid_records(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Valid records, typed, with their location; copies at a position are kept
+    (for jobs that collapse them during a later exchange on the position)."""
+    return (_validated(messages, feed).where(F.col("reason").isNull())
+            .select(*feed.columns, *POSITION))
 
 
 def stored_records(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Rows an ingest run stores: valid records, typed, with their location."""
-    return (_validated(messages, feed)
-            .where(F.col("reason").isNull())
-            .select(*feed.columns, "source_partition", "source_offset", "broker_time"))
+    """Rows an ingest run stores: valid records, typed, one per position."""
+    return distinct_parsed(valid_records(messages, feed))
 
 
 def rejected_records(messages: DataFrame, feed: Feed) -> DataFrame:
     """Records an ingest run refuses, with the first failing rule and the raw text."""
-    return (_validated(messages, feed)
-            .where(F.col("reason").isNotNull())
+    refused = _validated(messages, feed).where(F.col("reason").isNotNull())
+    return (distinct_parsed(refused)
             .select("source_partition", "source_offset", "broker_time", "reason", "raw"))
 
 

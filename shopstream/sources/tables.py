@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import dimensions
 from shopstream.operators.dedupe import distinct_content
-from shopstream.operators.parse import stored_purchases, stored_views
+from shopstream.operators.parse import stored_purchases, stored_views, valid_records
+from shopstream.schemas import PRODUCT_VIEWS, PURCHASES
 from shopstream.session import configure
 
 
@@ -109,3 +110,13 @@ class ShopTables:
     def live_views(self) -> DataFrame:
         """Rows the view ingest stores from topic product_views."""
         return stored_views(self.view_messages)
+
+    @property
+    def purchase_arrivals(self) -> DataFrame:
+        """Valid purchase records with copies at a position not yet collapsed,
+        for jobs that order by arrival and collapse them in that exchange."""
+        return valid_records(self.purchase_messages, PURCHASES)
+
+    @property
+    def view_arrivals(self) -> DataFrame:
+        return valid_records(self.view_messages, PRODUCT_VIEWS)

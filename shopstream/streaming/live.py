@@ -32,17 +32,21 @@ def _interval(text: str):
     return F.expr(f"INTERVAL {text}")
 
 
-def with_lateness(rows: DataFrame, ts: str, allowance: str = "1 hour") -> DataFrame:
+def with_lateness(rows: DataFrame, ts: str, allowance: str = "1 hour",
+                  copies: bool = False) -> DataFrame:
     """Mark each stored row with ``high_water`` (greatest event time that
-    arrived before it) and ``late``."""
-    scanned = ordered_scan(rows, ARRIVAL_ORDER, position=None, max_before=(ts, "high_water"))
+    arrived before it) and ``late``. With ``copies``, rows may still hold
+    copies of a record at one position; they are collapsed during the scan."""
+    scanned = ordered_scan(rows, ARRIVAL_ORDER, position=None, max_before=(ts, "high_water"),
+                           distinct=copies)
     late = F.coalesce(F.col(ts) < F.col("high_water") - _interval(allowance), F.lit(False))
     return scanned.withColumn("late", late)
 
 
-def late_events(rows: DataFrame, ts: str, allowance: str = "1 hour") -> DataFrame:
+def late_events(rows: DataFrame, ts: str, allowance: str = "1 hour",
+                copies: bool = False) -> DataFrame:
     """Rows that arrive later than the allowance, with their lateness in seconds."""
-    marked = with_lateness(rows, ts, allowance).where(F.col("late"))
+    marked = with_lateness(rows, ts, allowance, copies).where(F.col("late"))
     seconds = F.floor((F.unix_micros("high_water") - F.unix_micros(ts)) / F.lit(1_000_000))
     return marked.withColumn("lateness_seconds", seconds.cast("bigint"))
 
@@ -73,14 +77,15 @@ def _windowed(rows: DataFrame, ts: str, measures: dict, window: str, by) -> Data
 
 
 def live_kpis_replay(rows: DataFrame, ts: str, measures: dict, keep=None,
-                     window: str = "1 hour", allowance: str = "1 hour", by=("category",)) -> DataFrame:
+                     window: str = "1 hour", allowance: str = "1 hour", by=("category",),
+                     copies: bool = False) -> DataFrame:
     """Finished windows of a stored stream, with late records dropped.
 
     ``keep`` filters the records that count (after lateness is judged on all
     records). A window is finished when it ends at or before the greatest
     event time minus the allowance.
     """
-    scanned = with_lateness(rows, ts, allowance)
+    scanned = with_lateness(rows, ts, allowance, copies)
     # The scan reads a written table, so the closing bound costs no second parse.
     closed = scanned.agg(F.max(ts)).scalar() - _interval(allowance)
     marked = scanned.where(~F.col("late"))
@@ -89,13 +94,13 @@ def live_kpis_replay(rows: DataFrame, ts: str, measures: dict, keep=None,
     return _windowed(marked, ts, measures, window, list(by)).where(F.col("window_end") <= closed)
 
 
-def live_sales_replay(purchases: DataFrame) -> DataFrame:
+def live_sales_replay(purchases: DataFrame, copies: bool = False) -> DataFrame:
     return live_kpis_replay(purchases, "date_time", SALES_MEASURES,
-                            keep=F.col("status") == "completed")
+                            keep=F.col("status") == "completed", copies=copies)
 
 
-def live_views_replay(views: DataFrame) -> DataFrame:
-    return live_kpis_replay(views, "event_time", VIEW_MEASURES)
+def live_views_replay(views: DataFrame, copies: bool = False) -> DataFrame:
+    return live_kpis_replay(views, "event_time", VIEW_MEASURES, copies=copies)
 
 
 def start_live_kpis(stream: DataFrame, ts: str, measures: dict, kpi_path: str, checkpoint: str,
