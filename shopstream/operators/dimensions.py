@@ -59,3 +59,32 @@ def project_keys(dim: DataFrame, key: str) -> DataFrame:
 def lookup(dim: DataFrame, key: str, value, columns) -> DataFrame:
     """Rows of ``dim`` whose key equals ``value``, with the chosen columns."""
     return dim.where(F.col(key) == F.lit(value)).select(*columns)
+
+
+# Reference SQL (DuckDB dialect) for the dimension jobs, over the stored collections.
+CONFORM_SHOPPERS_SQL = """
+SELECT customer_id, name, email, location, age, gender,
+       CASE WHEN regexp_full_match(account_created, '\\d{4}-\\d{2}-\\d{2}')
+            THEN TRY_CAST(account_created AS DATE) END AS account_created,
+       COUNT(*) OVER (PARTITION BY customer_id) AS duplicates
+FROM shoppers
+QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY doc_id) = 1
+"""
+
+CONFORM_PRODUCT_CATALOG_SQL = """
+SELECT product_id,
+       array_to_string(list_transform(string_split(lower(name), ' '),
+                                      lambda w: upper(w[1]) || w[2:]), ' ') AS name,
+       category, CAST(price AS DECIMAL(12,2)) AS price, supplier,
+       CAST(rating AS DECIMAL(2,1)) AS rating,
+       COUNT(*) OVER (PARTITION BY product_id) AS duplicates
+FROM product_catalog
+QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY doc_id) = 1
+"""
+
+PRODUCT_KEYS_SQL = "SELECT DISTINCT product_id FROM product_catalog"
+
+PRODUCT_LOOKUP_SQL = """
+SELECT doc_id, product_id, name, category, price, supplier FROM product_catalog
+WHERE product_id = 7
+"""

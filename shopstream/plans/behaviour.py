@@ -104,3 +104,37 @@ def view_to_purchase_attribution(purchases: DataFrame, views: DataFrame,
             .withColumn("attributed", F.col("last_view_time").isNotNull())
             .select("source_partition", "source_offset", "transaction_id", "customer_id",
                     "product_id", "attributed", "last_view_time", "views_in_hour"))
+
+
+# Reference SQL (DuckDB dialect), restating each definition over the stored tables.
+VIEW_SESSIONS_SQL = """
+WITH views AS (SELECT DISTINCT * EXCLUDE (doc_id) FROM view_history),
+     gaps AS (SELECT *, CASE WHEN LAG(timestamp) OVER w IS NULL
+                              OR timestamp - LAG(timestamp) OVER w >= INTERVAL 30 MINUTE
+                         THEN 1 ELSE 0 END AS starts
+              FROM views WINDOW w AS (PARTITION BY customer_id ORDER BY timestamp)),
+     numbered AS (SELECT *, SUM(starts) OVER (PARTITION BY customer_id ORDER BY timestamp
+                                              ROWS UNBOUNDED PRECEDING) AS session FROM gaps)
+SELECT customer_id, MIN(timestamp) AS session_start,
+       MAX(timestamp) + INTERVAL 30 MINUTE AS session_end, COUNT(*) AS views,
+       COUNT(DISTINCT product_id) AS distinct_products,
+       CAST(SUM(view_duration) AS BIGINT) AS total_duration
+FROM numbered GROUP BY customer_id, session
+"""
+
+BROWSE_ABANDONMENT_SQL = """
+WITH views AS (SELECT DISTINCT * EXCLUDE (doc_id) FROM view_history),
+     sales AS (SELECT DISTINCT customer_id, product_id, date_time FROM purchase_history
+               WHERE status = 'completed'),
+     abandoned AS (SELECT v.customer_id, v.product_id, v.timestamp FROM views v
+                   WHERE NOT EXISTS (SELECT 1 FROM sales s
+                                     WHERE s.customer_id = v.customer_id
+                                       AND s.product_id = v.product_id
+                                       AND s.date_time BETWEEN v.timestamp
+                                           AND v.timestamp + INTERVAL 24 HOUR))
+SELECT a.customer_id, a.product_id, COUNT(*) AS abandoned_views,
+       MAX(a.timestamp) AS last_abandoned,
+       EXISTS (SELECT 1 FROM sales s WHERE s.customer_id = a.customer_id
+                                       AND s.product_id = a.product_id) AS ever_bought
+FROM abandoned a GROUP BY a.customer_id, a.product_id
+"""

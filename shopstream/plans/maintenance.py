@@ -45,3 +45,33 @@ def merge_purchases(history: DataFrame, messages: DataFrame) -> DataFrame:
               .where(F.col("_rank") == 1).drop("_rank"))
     return merged.select(*fields, "from_messages", "broker_time", "source_partition",
                          "source_offset", "doc_id")
+
+
+# Reference SQL (DuckDB dialect) for the store jobs, over the stored tables.
+COMPACT_PURCHASE_STORE_SQL = """
+SELECT MIN(doc_id) AS doc_id, transaction_id, customer_id, product_id, pname, category, price,
+       supplier, quantity, date_time, status, payment_method, country, region, processing_time
+FROM purchase_history
+GROUP BY ALL
+"""
+
+COMPACT_VIEW_STORE_SQL = """
+SELECT MIN(doc_id) AS doc_id, view_id, customer_id, product_id, cname, pname, category, price,
+       supplier, timestamp, view_duration, processing_time
+FROM view_history
+GROUP BY ALL
+"""
+
+RESUME_PURCHASE_IDS_SQL = """
+SELECT COUNT(*) AS row_count, COALESCE(MAX(transaction_id), 0) AS last_id FROM purchase_history
+"""
+
+RESUME_VIEW_IDS_SQL = """
+SELECT COUNT(*) AS row_count, COALESCE(MAX(view_id), 0) AS last_id FROM view_history
+"""
+
+LATEST_PURCHASES_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY transaction_id DESC, doc_id DESC) AS INTEGER) AS position,
+       doc_id, transaction_id, customer_id, product_id, date_time, status
+FROM purchase_history ORDER BY transaction_id DESC, doc_id DESC LIMIT 10
+"""
