@@ -110,3 +110,18 @@ def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, rank: str = "
     final = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return (candidates.withColumn(rank, F.row_number().over(final))
             .where(F.col(rank) <= k))
+
+
+def _assign_purchase_ids_sql() -> str:
+    from shopstream.operators.parse import STORED_PURCHASES_SQL
+    return "WITH" + STORED_PURCHASES_SQL + """,
+mark AS (SELECT COALESCE(MAX(transaction_id), 0) AS last_id FROM purchase_history)
+SELECT source_partition, source_offset, transaction_id AS sent_id,
+       last_id + ROW_NUMBER() OVER (ORDER BY broker_time, source_partition, source_offset)
+       AS new_id
+FROM parsed, mark WHERE reason IS NULL
+"""
+
+
+# Reference SQL (DuckDB dialect) for renumbering ingested purchases.
+ASSIGN_PURCHASE_IDS_SQL = _assign_purchase_ids_sql()

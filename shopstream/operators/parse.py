@@ -153,3 +153,58 @@ def stored_purchases(messages: DataFrame) -> DataFrame:
 
 def stored_views(messages: DataFrame) -> DataFrame:
     return stored_records(messages, PRODUCT_VIEWS)
+
+
+# Reference SQL (DuckDB dialect) for the parsing rules: the records of a feed's
+# table typed as the ingest types them, one row per position, with a reason
+# (null when valid). Other reference queries build on these as a CTE.
+_SQL_TYPERS = {
+    "long": "CASE WHEN regexp_full_match({w}, '-?\\d+') THEN TRY_CAST({w} AS BIGINT) END",
+    "int": "CASE WHEN regexp_full_match({w}, '-?\\d+') THEN TRY_CAST({w} AS INTEGER) END",
+    "money": "CASE WHEN regexp_full_match({w}, '-?\\d+(\\.\\d+)?') "
+             "THEN TRY_CAST({w} AS DECIMAL(12,2)) END",
+    "time": "CASE WHEN regexp_full_match({w}, "
+            "'\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z?') "
+            "THEN TRY_CAST(replace(rtrim({w}, 'Z'), 'T', ' ') AS TIMESTAMP) END",
+    "text": "{w}",
+}
+
+
+def parsed_records_sql(table: str, feed: Feed, name: str = "parsed") -> str:
+    """SQL CTEs ending in ``name``: the typed records of ``table`` (one per
+    position) with ``reason`` (null when the record is valid)."""
+    extract = ", ".join(f"json_extract_string(j, '$.{n}') AS w_{n}" for n in feed.names)
+    typed = ", ".join(_SQL_TYPERS[k].format(w=f"w_{n}") + f" AS {feed.column(n)}"
+                      for n, k in feed.fields)
+    known = " OR ".join(f"w_{n} IS NOT NULL" for n in feed.names)
+    reason = " ".join(f"WHEN {feed.column(n)} IS NULL THEN 'missing_{n}'" for n in feed.required)
+    return f"""
+{name}_positions AS (
+  SELECT DISTINCT ON (partition, "offset") partition AS source_partition,
+         "offset" AS source_offset, timestamp AS broker_time, value
+  FROM {table} WHERE topic = '{feed.topic}'),
+{name}_objects AS (
+  SELECT *, TRY(decode(value)) AS raw,
+         CASE WHEN json_valid(TRY(decode(value))) AND json_type(TRY(decode(value))) = 'OBJECT'
+              THEN TRY(decode(value)) END AS j
+  FROM {name}_positions),
+{name}_fields AS (SELECT *, {extract} FROM {name}_objects),
+{name}_typed AS (SELECT source_partition, source_offset, broker_time, raw,
+                 COALESCE({known}, FALSE) AS parseable, {typed} FROM {name}_fields),
+{name} AS (
+  SELECT *, CASE WHEN NOT parseable THEN 'unparseable' {reason} END AS reason
+  FROM {name}_typed)"""
+
+
+STORED_PURCHASES_SQL = parsed_records_sql("purchase_messages", PURCHASES)
+STORED_VIEWS_SQL = parsed_records_sql("view_messages", PRODUCT_VIEWS)
+
+PURCHASE_REJECTS_SQL = "WITH" + STORED_PURCHASES_SQL + """
+SELECT source_partition, source_offset, broker_time, reason, raw FROM parsed
+WHERE reason IS NOT NULL
+"""
+
+VIEW_REJECTS_SQL = "WITH" + STORED_VIEWS_SQL + """
+SELECT source_partition, source_offset, broker_time, reason, raw FROM parsed
+WHERE reason IS NOT NULL
+"""

@@ -138,3 +138,22 @@ SELECT a.customer_id, a.product_id, COUNT(*) AS abandoned_views,
                                        AND s.product_id = a.product_id) AS ever_bought
 FROM abandoned a GROUP BY a.customer_id, a.product_id
 """
+
+
+def _attribution_sql() -> str:
+    from shopstream.operators.parse import PRODUCT_VIEWS, PURCHASES, parsed_records_sql
+    return ("WITH" + parsed_records_sql("purchase_messages", PURCHASES, "purchases") + ","
+            + parsed_records_sql("view_messages", PRODUCT_VIEWS, "views") + """
+SELECT p.source_partition, p.source_offset, p.transaction_id, p.customer_id, p.product_id,
+       COUNT(v.event_time) > 0 AS attributed, MAX(v.event_time) AS last_view_time,
+       COUNT(v.event_time) AS views_in_hour
+FROM purchases p
+LEFT JOIN views v ON v.reason IS NULL AND v.customer_id = p.customer_id
+ AND v.product_id = p.product_id
+ AND v.event_time BETWEEN p.date_time - INTERVAL 1 HOUR AND p.date_time
+WHERE p.reason IS NULL
+GROUP BY 1, 2, 3, 4, 5
+""")
+
+
+VIEW_TO_PURCHASE_ATTRIBUTION_SQL = _attribution_sql()

@@ -197,3 +197,52 @@ def start_dedupe(stream: DataFrame, table: str, checkpoint: str, key: str = "tra
             .foreachBatch(batch_writer(table, transform=transform, tag=tag))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+# Reference SQL (DuckDB dialect): the same results stated over the raw topic
+# tables, with the parsing rules as a CTE and the arrival order as a window.
+def _arrivals_sql(cte: str, ts: str) -> str:
+    return cte + f""",
+arrivals AS (
+  SELECT *, MAX({ts}) OVER (ORDER BY broker_time, source_partition, source_offset
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM parsed WHERE reason IS NULL)"""
+
+
+def _live_kpis_sql(cte: str, ts: str, measures: str, keep: str) -> str:
+    return "WITH" + _arrivals_sql(cte, ts) + f""",
+closing AS (SELECT MAX({ts}) - INTERVAL 1 HOUR AS closed FROM arrivals),
+windows AS (
+  SELECT date_trunc('hour', {ts}) AS window_start,
+         date_trunc('hour', {ts}) + INTERVAL 1 HOUR AS window_end, category, {measures}
+  FROM arrivals
+  WHERE NOT COALESCE({ts} < high_water - INTERVAL 1 HOUR, FALSE) AND {keep}
+  GROUP BY 1, 2, 3)
+SELECT windows.* FROM windows, closing WHERE window_end <= closed
+"""
+
+
+def _reference_sql():
+    from shopstream.operators.parse import STORED_PURCHASES_SQL, STORED_VIEWS_SQL
+    sales = ("COUNT(*) AS sales, CAST(SUM(quantity) AS BIGINT) AS units, "
+             "CAST(SUM(price * quantity) AS DECIMAL(22,2)) AS revenue")
+    views = "COUNT(*) AS views, AVG(view_duration) AS mean_duration"
+    late = "WITH" + _arrivals_sql(STORED_PURCHASES_SQL, "date_time") + """
+SELECT source_partition, source_offset, transaction_id, date_time, broker_time,
+       CAST(floor((epoch_us(high_water) - epoch_us(date_time)) / 1000000) AS BIGINT)
+       AS lateness_seconds
+FROM arrivals WHERE date_time < high_water - INTERVAL 1 HOUR
+"""
+    dedupe = "WITH" + STORED_PURCHASES_SQL + """
+SELECT transaction_id, customer_id, product_id, price, quantity, date_time, status,
+       source_partition, source_offset
+FROM parsed WHERE reason IS NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY transaction_id
+                           ORDER BY broker_time, source_partition, source_offset) = 1
+"""
+    return (_live_kpis_sql(STORED_PURCHASES_SQL, "date_time", sales, "status = 'completed'"),
+            _live_kpis_sql(STORED_VIEWS_SQL, "event_time", views, "TRUE"), late, dedupe)
+
+
+LIVE_SALES_KPIS_SQL, LIVE_VIEW_KPIS_SQL, LATE_PURCHASE_REPORT_SQL, DEDUPE_PURCHASE_STREAM_SQL = \
+    _reference_sql()
