@@ -75,3 +75,31 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY transaction_id DESC, doc_id DESC) AS INT
        doc_id, transaction_id, customer_id, product_id, date_time, status
 FROM purchase_history ORDER BY transaction_id DESC, doc_id DESC LIMIT 10
 """
+
+
+def _merge_sql() -> str:
+    from shopstream.operators.parse import STORED_PURCHASES_SQL
+    cols = ("transaction_id, customer_id, product_id, pname, category, price, supplier, quantity, "
+            "date_time, status, payment_method, country, region")
+    return "WITH" + STORED_PURCHASES_SQL + f""",
+candidates AS (
+  SELECT transaction_id, customer_id, product_id, pname, category,
+         CAST(price AS DECIMAL(12,2)) AS price, supplier, quantity, date_time, status,
+         payment_method, country, region, FALSE AS from_messages,
+         NULL::TIMESTAMPTZ AS broker_time, NULL::INTEGER AS source_partition,
+         NULL::BIGINT AS source_offset, doc_id
+  FROM purchase_history
+  UNION ALL
+  SELECT transaction_id, customer_id, product_id, pname, category, price, supplier, quantity,
+         timezone('UTC', date_time), status, payment_method, country, region, TRUE,
+         broker_time, source_partition, source_offset, NULL
+  FROM parsed WHERE reason IS NULL)
+SELECT {cols}, from_messages FROM candidates
+QUALIFY ROW_NUMBER() OVER (PARTITION BY transaction_id, date_time
+                           ORDER BY from_messages DESC, broker_time DESC NULLS LAST,
+                                    source_partition DESC NULLS LAST,
+                                    source_offset DESC NULLS LAST, doc_id DESC NULLS LAST) = 1
+"""
+
+
+MERGE_PURCHASES_INTO_HISTORY_SQL = _merge_sql()

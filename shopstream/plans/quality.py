@@ -174,3 +174,44 @@ UNION ALL
 SELECT 'view_history', 'product', product_id, COUNT(*), MIN(timestamp), MAX(timestamp)
 FROM view_history WHERE product_id NOT IN (SELECT product_id FROM product_catalog) GROUP BY 3
 """
+
+
+def _feed_quality_sql() -> str:
+    from shopstream.operators.parse import _SQL_TYPERS
+    when = _SQL_TYPERS["time"]
+    return """
+WITH msgs AS (
+  SELECT topic, partition, "offset", timestamp, value FROM purchase_messages
+  UNION ALL SELECT topic, partition, "offset", timestamp, value FROM view_messages
+  UNION ALL SELECT topic, partition, "offset", timestamp, value FROM feed_messages),
+totals AS (SELECT topic, COUNT(*) AS records, MIN(timestamp) AS min_broker,
+                  MAX(timestamp) AS max_broker FROM msgs GROUP BY topic),
+positions AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM msgs),
+flagged AS (
+  SELECT *, TRY(decode(value)) AS raw FROM positions),
+objects AS (
+  SELECT *, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS j
+  FROM flagged),
+checked AS (
+  SELECT *, COALESCE(len(json_keys(j)) > 0, FALSE) AS ok FROM objects),
+timed AS (
+  SELECT *, COALESCE(""" + when.format(w="json_extract_string(j, '$.date_time')") + """,
+                     """ + when.format(w="json_extract_string(j, '$.timestamp')") + """)
+            AS event_time FROM checked),
+per_topic AS (
+  SELECT topic, COUNT(*) AS positions, COUNT(*) FILTER (WHERE NOT ok) AS unparseable,
+         COUNT(*) FILTER (WHERE ok AND timezone('UTC', event_time)
+                                        < timestamp - INTERVAL 1 HOUR) AS late_hour
+  FROM timed GROUP BY topic),
+retries AS (
+  SELECT topic, CAST(SUM(n - 1) AS BIGINT) AS retried
+  FROM (SELECT topic, partition, value, COUNT(*) AS n FROM positions
+        WHERE value IS NOT NULL GROUP BY ALL) GROUP BY topic)
+SELECT t.topic, records, positions, records - positions AS replayed,
+       COALESCE(retried, 0) AS retried, unparseable, late_hour, min_broker, max_broker
+FROM totals t JOIN per_topic USING (topic) LEFT JOIN retries USING (topic)
+"""
+
+
+# Reference SQL (DuckDB dialect) for the per-topic quality counts.
+FEED_QUALITY_SUMMARY_SQL = _feed_quality_sql()

@@ -368,3 +368,9 @@ SELECT m.category, m.month, m.revenue, p.revenue AS prev_revenue,
 FROM monthly m LEFT JOIN monthly p
   ON m.category IS NOT DISTINCT FROM p.category AND p.month = m.month - INTERVAL 1 MONTH
 """
+
+WEEKLY_CATEGORY_TREND_SQL = _PURCHASES + """
+SELECT CAST(date_trunc('week', utc_time) AS DATE) AS week, category, COUNT(*) AS sales,
+       CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(line) AS DECIMAL(22,2)) AS revenue
+FROM sales GROUP BY 1, 2
+"""

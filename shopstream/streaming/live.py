@@ -246,3 +246,15 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY transaction_id
 
 LIVE_SALES_KPIS_SQL, LIVE_VIEW_KPIS_SQL, LATE_PURCHASE_REPORT_SQL, DEDUPE_PURCHASE_STREAM_SQL = \
     _reference_sql()
+
+
+def _region_totals_sql() -> str:
+    from shopstream.operators.parse import STORED_PURCHASES_SQL
+    return "WITH" + STORED_PURCHASES_SQL + """
+SELECT region, status, COUNT(*) AS transactions, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(price * quantity), 0) AS DECIMAL(22,2)) AS amount
+FROM parsed WHERE reason IS NULL GROUP BY region, status
+"""
+
+
+LIVE_REGION_TOTALS_SQL = _region_totals_sql()
