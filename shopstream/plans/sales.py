@@ -374,3 +374,17 @@ SELECT CAST(date_trunc('week', utc_time) AS DATE) AS week, category, COUNT(*) AS
        CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(line) AS DECIMAL(22,2)) AS revenue
 FROM sales GROUP BY 1, 2
 """
+
+DEMOGRAPHIC_SALES_SQL = _PURCHASES + """
+, shopper AS (SELECT customer_id, age, gender FROM shoppers
+              QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY doc_id) = 1),
+  banded AS (SELECT s.customer_id, p.gender, s.line,
+                    CASE WHEN p.age IS NULL THEN 'unknown' WHEN p.age < 25 THEN '18-24'
+                         WHEN p.age < 35 THEN '25-34' WHEN p.age < 45 THEN '35-44'
+                         WHEN p.age < 55 THEN '45-54' WHEN p.age < 65 THEN '55-64'
+                         ELSE '65+' END AS age_band
+             FROM sales s LEFT JOIN shopper p USING (customer_id))
+SELECT age_band, gender, COUNT(DISTINCT customer_id) AS buyers, COUNT(*) AS sales,
+       CAST(SUM(line) AS DECIMAL(22,2)) AS revenue
+FROM banded GROUP BY age_band, gender
+"""

@@ -75,6 +75,7 @@ REFERENCE_SQL = {
     "weekly_category_trend": sales.WEEKLY_CATEGORY_TREND_SQL,
     "rating_sales_correlation": products.RATING_SALES_CORRELATION_SQL,
     "live_region_totals": live.LIVE_REGION_TOTALS_SQL,
+    "demographic_sales": sales.DEMOGRAPHIC_SALES_SQL,
 }
 
 
