@@ -29,10 +29,11 @@ def _check_missing(enriched: DataFrame, marker: str, on_missing: str) -> DataFra
     if on_missing == "drop":
         return enriched.where(F.col(marker).isNotNull())
     if on_missing == "error":
-        return enriched.withColumn(
-            "_missing", F.when(F.col(marker).isNull(),
-                               F.raise_error(F.lit("event refers to an unknown dimension key"))))\
-            .drop("_missing")
+        # A filter is always evaluated, so the check cannot be pruned away.
+        known = F.when(F.col(marker).isNull(),
+                       F.raise_error(F.lit("event refers to an unknown dimension key"))) \
+            .otherwise(F.lit(True))
+        return enriched.where(known)
     raise ValueError(f"on_missing must be keep, drop or error, not {on_missing!r}")
 
 
