@@ -17,7 +17,6 @@ Two forms of each windowed KPI:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -169,32 +168,38 @@ def start_processing_time_counts(stream: DataFrame, table: str, checkpoint: str,
     return _restate(result, table, checkpoint, trigger)
 
 
-def first_arrivals(batch: DataFrame, seen: DataFrame | None, key: str = "transaction_id") -> DataFrame:
-    """Rows of a micro-batch whose key is new: the first arrival of each key in
-    the batch, minus keys stored by earlier batches."""
-    first = Window.partitionBy(key).orderBy(*ARRIVAL_ORDER)
-    fresh = batch.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
-    if seen is not None:
-        fresh = fresh.join(seen.select(key), key, "left_anti")
-    return fresh
+def _first_arrival(key, chunks, state):
+    """Keep a key's first arrival, once: ``state`` remembers keys already kept.
+
+    Chunks of one key are reduced one at a time to their earliest row, so a
+    key with very many rows never has to fit in memory at once.
+    """
+    best = None
+    for chunk in chunks:
+        if state.exists or chunk.empty:
+            continue
+        first = chunk.sort_values(ARRIVAL_ORDER, kind="stable").head(1)
+        if best is None or tuple(first[ARRIVAL_ORDER].iloc[0]) < tuple(best[ARRIVAL_ORDER].iloc[0]):
+            best = first
+    if best is not None:
+        state.update((True,))
+        yield best
 
 
 def start_dedupe(stream: DataFrame, table: str, checkpoint: str, key: str = "transaction_id",
                  trigger: dict | None = None):
-    """Stream each key's first arrival into ``table``; keys seen in earlier
-    batches (read back from the table, so they survive restarts) are skipped."""
-    spark = stream.sparkSession
-    tag = checkpoint_tag(checkpoint)
-
-    def transform(batch: DataFrame, batch_id: int) -> DataFrame:
-        try:
-            seen = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            seen = None  # the first batch: nothing stored yet
-        return first_arrivals(batch, seen, key)
-
-    return (stream.writeStream.outputMode("append")
-            .foreachBatch(batch_writer(table, transform=transform, tag=tag))
+    """Stream each key's first arrival (broker time, partition, offset) into ``table``.
+
+    A custom stateful operator: rows are grouped by key in each micro-batch,
+    the state store remembers which keys were already kept (so it survives
+    restarts through the checkpoint), and each batch costs work in proportion
+    to the batch, not to the history.
+    """
+    kept = stream.groupBy(key).applyInPandasWithState(
+        _first_arrival, outputStructType=stream.schema, stateStructType="kept boolean",
+        outputMode="append", timeoutConf="NoTimeout")
+    return (kept.writeStream.outputMode("append")
+            .foreachBatch(batch_writer(table, tag=checkpoint_tag(checkpoint)))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 

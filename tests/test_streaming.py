@@ -106,3 +106,26 @@ def test_watermark_drops_a_months_old_event_in_a_later_batch(spark, workdir):
     assert dt.datetime(2026, 1, 1, 10, 0) not in windows
     replay = live.live_views_replay(stored)
     assert dt.datetime(2026, 1, 1, 10, 0) not in {r.window_start for r in replay.collect()}
+
+
+def test_stream_dedupe_remembers_keys_across_restarts(spark, workdir):
+    feed, table, ck = f"{workdir}/feed", f"{workdir}/deduped", f"{workdir}/ck"
+    t0 = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    schema = ("transaction_id bigint, broker_time timestamp, source_partition int, "
+              "source_offset bigint, status string")
+
+    def add(rows, name):
+        spark.createDataFrame(rows, schema).write.parquet(f"{feed}/{name}")
+
+    def run():
+        stream = spark.readStream.schema(spark.read.parquet(f"{feed}/*").schema) \
+            .parquet(f"{feed}/*")
+        live.start_dedupe(stream, table, ck).awaitTermination()
+        return {r.transaction_id: (r.source_partition, r.source_offset, r.status)
+                for r in spark.read.parquet(table).collect()}
+
+    later = t0 + dt.timedelta(seconds=5)
+    add([(1, later, 0, 7, "retry"), (1, t0, 1, 3, "first"), (2, t0, 0, 1, "first")], "a")
+    assert run() == {1: (1, 3, "first"), 2: (0, 1, "first")}
+    add([(2, later, 0, 9, "reused"), (3, later, 0, 10, "first")], "b")
+    assert run() == {1: (1, 3, "first"), 2: (0, 1, "first"), 3: (0, 10, "first")}
