@@ -506,16 +506,28 @@ def refresh_dimension_enrichment(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(f"{work}/store").drop("query_id")
 
 
-# Live KPIs, rebuilt from the stored stream with per-record lateness.
+# Live KPIs: the stored stream, read as a stream, with per-record lateness.
+
+def _live_kpis(spark: SparkSession, tables_dir: str, feed: str, ts: str, partials: dict,
+               finals: dict, keep=None) -> DataFrame:
+    paths = _ingest(spark, _tables(spark, tables_dir), feed)
+    work = paths["work"]
+    live.start_exact_live_kpis(_store_stream(spark, paths["store"]), ts, partials,
+                               f"{work}/kpis", f"{work}/kpi_state", f"{work}/kpi_checkpoint",
+                               keep=keep).awaitTermination()
+    return live.finished_windows(spark, f"{work}/kpis", finals)
+
 
 def live_sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kpis = live.live_sales_replay(_tables(spark, tables_dir).purchase_arrivals, copies=True)
-    return save_table(kpis, new_work_dir(spark, "live_sales_kpis"))
+    """Completed sales per hour and category from the purchase stream, late events dropped."""
+    return _live_kpis(spark, tables_dir, "transactions", "date_time", live.SALES_PARTIALS,
+                      live.SALES_FINALS, keep=F.col("status") == "completed")
 
 
 def live_view_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kpis = live.live_views_replay(_tables(spark, tables_dir).view_arrivals, copies=True)
-    return save_table(kpis, new_work_dir(spark, "live_view_kpis"))
+    """Views and mean view duration per hour and category from the view stream."""
+    return _live_kpis(spark, tables_dir, "product_views", "event_time", live.VIEW_PARTIALS,
+                      live.VIEW_FINALS)
 
 
 def late_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:

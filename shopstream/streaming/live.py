@@ -17,6 +17,7 @@ Two forms of each windowed KPI:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,6 +120,98 @@ def start_live_kpis(stream: DataFrame, ts: str, measures: dict, kpi_path: str, c
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+# Mergeable partial aggregates per window, and the KPI columns made from them.
+SALES_PARTIALS = {
+    "sales": lambda: F.count(F.lit(1)),
+    "units": lambda: F.sum("quantity").cast("bigint"),
+    "revenue": lambda: F.sum(line_revenue()).cast("decimal(22,2)"),
+}
+SALES_FINALS = {"sales": lambda: F.col("sales"), "units": lambda: F.col("units"),
+                "revenue": lambda: F.col("revenue")}
+
+VIEW_PARTIALS = {
+    "views": lambda: F.count(F.lit(1)),
+    "_duration_sum": lambda: F.sum("view_duration").cast("bigint"),
+    "_duration_n": lambda: F.count("view_duration"),
+}
+VIEW_FINALS = {"views": lambda: F.col("views"),
+               "mean_duration": lambda: F.when(F.col("_duration_n") > 0,
+                                               F.col("_duration_sum") / F.col("_duration_n"))}
+
+
+def _previous(spark: SparkSession, path: str, batch_id: int):
+    """The state a previous micro-batch left at ``path``, or None before the first."""
+    try:
+        return (spark.read.parquet(path).where(F.col("batch_id") == batch_id - 1)
+                .drop("query_id", "batch_id"))
+    except AnalysisException:
+        return None
+
+
+def start_exact_live_kpis(stream: DataFrame, ts: str, partials: dict, kpi_path: str,
+                          state_path: str, checkpoint: str, keep=None, window: str = "1 hour",
+                          allowance: str = "1 hour", by=("category",),
+                          trigger: dict | None = None):
+    """Stream finished windows into ``kpi_path`` with per-record lateness.
+
+    Each micro-batch judges lateness in arrival order, starting from the
+    high-water mark the previous batches left, so the result does not depend
+    on how the stream is cut into batches (given batches arrive in order).
+    Open windows are kept as mergeable partial aggregates; a window is
+    appended once it ends at or before the high-water mark minus the
+    allowance. State is versioned by batch id under ``state_path``, so a
+    replayed batch rewrites exactly what it wrote before.
+    """
+    spark = stream.sparkSession
+    tag = checkpoint_tag(checkpoint)
+    groups = ["window_start", "window_end", *by]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prior_high = _previous(spark, f"{state_path}/high", batch_id)
+        prior = (prior_high.select("high").scalar() if prior_high is not None
+                 else F.lit(None).cast("timestamp"))
+        scanned = ordered_scan(batch, ARRIVAL_ORDER, position=None, max_before=(ts, "_h"))
+        high_before = F.greatest(F.col("_h"), prior)
+        on_time = scanned.where(~F.coalesce(F.col(ts) < high_before - _interval(allowance),
+                                            F.lit(False)))
+        if keep is not None:
+            on_time = on_time.where(keep)
+        fresh = (on_time.groupBy(F.window(ts, window).alias("w"), *by)
+                 .agg(*[make().alias(name) for name, make in partials.items()])
+                 .select(F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), *by, *partials))
+        still_open = _previous(spark, f"{state_path}/open", batch_id)
+        merged = fresh if still_open is None else fresh.unionByName(still_open)
+        # Sums are cast back so every batch's state has the same column types.
+        types = {f.name: f.dataType for f in fresh.schema.fields}
+        merged = merged.groupBy(*groups).agg(*[F.sum(c).cast(types[c]).alias(c)
+                                               for c in partials])
+        high = scanned.agg(F.greatest(F.max(ts), prior).alias("high"))
+        write_high = batch_writer(f"{state_path}/high", tag=tag)
+        write_high(high, batch_id)
+        closed = (spark.read.parquet(f"{state_path}/high").where(F.col("batch_id") == batch_id)
+                  .select("high").scalar() - _interval(allowance))
+        flagged = merged.withColumn("_closed", F.coalesce(F.col("window_end") <= closed,
+                                                          F.lit(False)))
+        batch_writer(f"{state_path}/windows", tag=tag)(flagged, batch_id)
+        windows = (spark.read.parquet(f"{state_path}/windows")
+                   .where(F.col("batch_id") == batch_id).drop("query_id", "batch_id"))
+        batch_writer(f"{state_path}/open", tag=tag)(
+            windows.where(~F.col("_closed")).drop("_closed"), batch_id)
+        batch_writer(kpi_path, tag=tag)(windows.where(F.col("_closed")).drop("_closed"), batch_id)
+
+    return (stream.writeStream.outputMode("append").foreachBatch(process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def finished_windows(spark: SparkSession, kpi_path: str, finals: dict, by=("category",)):
+    """The KPI table appended by ``start_exact_live_kpis``, as KPI columns."""
+    rows = spark.read.parquet(kpi_path)
+    return rows.select("window_start", "window_end", *by,
+                       *[make().alias(name) for name, make in finals.items()])
+
+
 def start_running_totals(stream: DataFrame, table: str, checkpoint: str, by=("region", "status"),
                          trigger: dict | None = None):
     """Running totals per group over a purchase stream; the whole result table

@@ -129,3 +129,26 @@ def test_stream_dedupe_remembers_keys_across_restarts(spark, workdir):
     assert run() == {1: (1, 3, "first"), 2: (0, 1, "first")}
     add([(2, later, 0, 9, "reused"), (3, later, 0, 10, "first")], "b")
     assert run() == {1: (1, 3, "first"), 2: (0, 1, "first"), 3: (0, 10, "first")}
+
+
+def test_exact_live_kpis_do_not_depend_on_the_batch_cut(spark, medium, workdir):
+    import time
+    from shopstream.sources.tables import ShopTables
+    stored = ShopTables(spark, medium).live_purchases
+    expected = sorted(live.live_sales_replay(stored).collect())
+    # Four chunks in arrival order, each its own file set, fed one per micro-batch.
+    ordered = stored.withColumn("_chunk", F.ntile(4).over(
+        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(*live.ARRIVAL_ORDER)))
+    for chunk in range(1, 5):
+        ordered.where(F.col("_chunk") == chunk).drop("_chunk").coalesce(1) \
+            .write.parquet(f"{workdir}/feed/c{chunk}")
+        time.sleep(1.1)
+    stream = (spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", 1)
+              .parquet(f"{workdir}/feed/*"))
+    live.start_exact_live_kpis(stream, "date_time", live.SALES_PARTIALS, f"{workdir}/kpis",
+                               f"{workdir}/state", f"{workdir}/ck",
+                               keep=F.col("status") == "completed").awaitTermination()
+    batches = spark.read.parquet(f"{workdir}/state/high").select("batch_id").distinct().count()
+    assert batches == 4
+    got = sorted(live.finished_windows(spark, f"{workdir}/kpis", live.SALES_FINALS).collect())
+    assert got == expected
