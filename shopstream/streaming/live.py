@@ -261,38 +261,29 @@ def start_processing_time_counts(stream: DataFrame, table: str, checkpoint: str,
     return _restate(result, table, checkpoint, trigger)
 
 
-def _first_arrival(key, chunks, state):
-    """Keep a key's first arrival, once: ``state`` remembers keys already kept.
-
-    Chunks of one key are reduced one at a time to their earliest row, so a
-    key with very many rows never has to fit in memory at once.
-    """
-    best = None
-    for chunk in chunks:
-        if state.exists or chunk.empty:
-            continue
-        first = chunk.sort_values(ARRIVAL_ORDER, kind="stable").head(1)
-        if best is None or tuple(first[ARRIVAL_ORDER].iloc[0]) < tuple(best[ARRIVAL_ORDER].iloc[0]):
-            best = first
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
 def start_dedupe(stream: DataFrame, table: str, checkpoint: str, key: str = "transaction_id",
                  trigger: dict | None = None):
     """Stream each key's first arrival (broker time, partition, offset) into ``table``.
 
-    A custom stateful operator: rows are grouped by key in each micro-batch,
-    the state store remembers which keys were already kept (so it survives
-    restarts through the checkpoint), and each batch costs work in proportion
-    to the batch, not to the history.
+    A streaming aggregation keyed by ``key`` keeps the earliest row of every
+    key in the state store (so it survives restarts through the checkpoint),
+    and each batch costs work in proportion to the batch, not to the history.
+    In update mode a batch reports every key it touched; a key is new when the
+    first batch that saw it is this one (its first and last batch times are
+    equal), and only those rows are appended.
     """
-    kept = stream.groupBy(key).applyInPandasWithState(
-        _first_arrival, outputStructType=stream.schema, stateStructType="kept boolean",
-        outputMode="append", timeoutConf="NoTimeout")
-    return (kept.writeStream.outputMode("append")
-            .foreachBatch(batch_writer(table, tag=checkpoint_tag(checkpoint)))
+    columns = [c for c in stream.columns if c != key]
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    firsts = (stream.withColumn("_seen", F.current_timestamp())
+              .groupBy(key)
+              .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), arrival).alias("_first"),
+                   F.min("_seen").alias("_since"), F.max("_seen").alias("_last")))
+    write = batch_writer(table, tag=checkpoint_tag(checkpoint))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        write(batch.where(F.col("_since") == F.col("_last")).select(key, "_first.*"), batch_id)
+
+    return (firsts.writeStream.outputMode("update").foreachBatch(append_new)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
