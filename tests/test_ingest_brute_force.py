@@ -76,11 +76,13 @@ def python_ingest(rows, feed):
     return kept, rejected
 
 
+@pytest.mark.parametrize("data", ["medium", "odd"])
 @pytest.mark.parametrize("table,feed", [("purchase_messages", PURCHASES),
                                         ("view_messages", PRODUCT_VIEWS)])
-def test_ingest_matches_a_plain_reading(spark, medium, table, feed):
-    t = ShopTables(spark, medium)
-    kept, rejected = python_ingest(raw_records(medium, table), feed)
+def test_ingest_matches_a_plain_reading(spark, request, data, table, feed):
+    tables = request.getfixturevalue(data)
+    t = ShopTables(spark, tables)
+    kept, rejected = python_ingest(raw_records(tables, table), feed)
     stored = {(r.source_partition, r.source_offset): r for r in
               stored_records(t.read(table), feed).collect()}
     refused = {(r.source_partition, r.source_offset): r.reason for r in
