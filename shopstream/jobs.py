@@ -48,88 +48,110 @@ def monthly_sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_breakdown_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, cancellation rate and completed revenue with subtotals over
+    region, category and payment method."""
     return sales.sales_breakdown(_tables(spark, tables_dir).purchases)
 
 
 def category_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month completed revenue growth per product category."""
     return sales.category_monthly_growth(_tables(spark, tables_dir).purchases)
 
 
 def country_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue per country text as sent, dense-ranked."""
     return sales.country_sales_ranking(_tables(spark, tables_dir).purchases)
 
 
 def daily_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily completed revenue over the whole span with a trailing seven-day mean."""
     return sales.daily_revenue_trend(_tables(spark, tables_dir).purchases)
 
 
 def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sales and revenue by ISO weekday and hour of day."""
     return sales.hourly_sales_profile(_tables(spark, tables_dir).purchases)
 
 
 def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment method's share of a month's completed sales."""
     return sales.payment_method_mix(_tables(spark, tables_dir).purchases)
 
 
 def supplier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: transactions, completions, cancellations, revenue and products sold."""
     return sales.supplier_performance(_tables(spark, tables_dir).purchases)
 
 
 def top_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five customers with the highest completed revenue in each country."""
     return sales.top_customers_per_country(_tables(spark, tables_dir).purchases)
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buyer: first and last sale, sales, revenue and average order value."""
     return sales.customer_lifetime_value(_tables(spark, tables_dir).purchases)
 
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 for every buyer."""
     return sales.rfm_scores(_tables(spark, tables_dir).purchases)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention of buyer cohorts by month of first sale."""
     return sales.cohort_retention(_tables(spark, tables_dir).purchases)
 
 
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the share of buyers who had bought in an earlier month."""
     return sales.repeat_purchase_rate(_tables(spark, tables_dir).purchases)
 
 
 def demographic_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers, sales and revenue by customer age band and gender."""
     t = _tables(spark, tables_dir)
     return sales.demographic_sales(t.purchases, t.customers)
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed order value per category."""
     return sales.order_value_quantiles(_tables(spark, tables_dir).purchases)
 
 
 # Customers.
 
 def customer_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: sales, revenue, last sale, views, distinct products viewed
+    and mean view duration."""
     t = _tables(spark, tables_dir)
     return customers.customer_behavior(t.customers, t.purchases, t.views)
 
 
 def inactive_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered customers with no stored purchase and no stored view."""
     t = _tables(spark, tables_dir)
     return customers.inactive_customers(t.customers, t.purchase_history, t.view_history)
 
 
 def monthly_new_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New accounts per creation month with the running total."""
     return customers.monthly_new_shoppers(_tables(spark, tables_dir).customers)
 
 
 def derive_shopper_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shopper document's address by the shop's e-mail rule, next to the stored one."""
     return customers.derive_shopper_emails(_tables(spark, tables_dir).shoppers)
 
 
 def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from each customer's first product view to their first completed purchase."""
     t = _tables(spark, tables_dir)
     return customers.time_to_first_purchase(t.view_history, t.purchase_history)
 
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means behaviour segments over recency, frequency, monetary value and views."""
     t = _tables(spark, tables_dir)
     return models.customer_segments(models.customer_features(t.customers, t.purchases, t.views))
 
@@ -137,79 +159,96 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Products.
 
 def product_popularity_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products per category with views, revenue, rating and sales per view."""
     t = _tables(spark, tables_dir)
     return products.product_popularity(t.products, t.purchases, t.views, k=10)
 
 
 def catalog_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog overview per category: products, suppliers, price range and means."""
     return products.catalog_category_stats(_tables(spark, tables_dir).products)
 
 
 def rating_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of product rating with units sold, per category."""
     t = _tables(spark, tables_dir)
     return products.rating_sales_correlation(t.products, t.purchases)
 
 
 def product_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the share of viewing customers who also completed a purchase of it."""
     t = _tables(spark, tables_dir)
     return products.product_conversion_rate(t.views, t.purchases)
 
 
 def view_duration_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View count, mean and lower-median view duration per category."""
     return products.view_duration_by_category(_tables(spark, tables_dir).views)
 
 
 def price_drift_vs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, purchase messages whose price differs from the catalog price."""
     t = _tables(spark, tables_dir)
     return products.price_drift(t.live_purchases, t.products)
 
 
 def co_viewed_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs viewed by one customer on one day, in at least two such baskets."""
     return products.co_viewed_pairs(_tables(spark, tables_dir).views)
 
 
 def bought_together_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Association rules over daily purchase baskets, with support and confidence."""
     return products.bought_together(_tables(spark, tables_dir).purchases)
 
 
 def trending_products_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most viewed products in each one-hour window sliding every fifteen minutes."""
     return products.trending_products(_tables(spark, tables_dir).live_views)
 
 
 def heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least one percent of all live views."""
     return products.heavy_hitters(_tables(spark, tables_dir).live_views)
 
 
 def approx_distinct_viewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and estimated distinct viewers per product."""
     return products.distinct_viewers(_tables(spark, tables_dir).view_history)
 
 
 def stratified_view_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of stored views in every category."""
     return products.stratified_sample(_tables(spark, tables_dir).view_history)
 
 
 def cancellation_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation probability of open purchases from a model trained on settled ones."""
     t = _tables(spark, tables_dir)
     feats = models.purchase_features(t.purchases, t.customers, t.products)
     return models.open_purchase_scores(feats)
 
 
 def category_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed units per category for the next four weeks."""
     return models.demand_forecast(_tables(spark, tables_dir).purchases)
 
 
 # Behaviour over time.
 
 def view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Browsing sessions: a customer's views less than 30 minutes apart."""
     return behaviour.view_sessions(_tables(spark, tables_dir).views)
 
 
 def browse_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views not followed by a completed purchase of the product within 24 hours."""
     t = _tables(spark, tables_dir)
     return behaviour.browse_abandonment(t.views, t.purchases)
 
 
 def view_to_purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each purchase's latest view of the product by the same customer within the hour before."""
     t = _tables(spark, tables_dir)
     return behaviour.view_to_purchase_attribution(t.live_purchases, t.live_views)
 
@@ -217,30 +256,36 @@ def view_to_purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFr
 # Data quality and store checks.
 
 def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: records, replays, retries, unparseable payloads and late arrivals."""
     t = _tables(spark, tables_dir)
     return quality.feed_quality_summary(t.purchase_messages, t.view_messages, t.feed_messages)
 
 
 def orphan_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events whose customer or product is missing from the dimensions."""
     t = _tables(spark, tables_dir)
     return quality.orphan_event_keys(t.purchase_history, t.view_history, t.shoppers,
                                      t.product_catalog)
 
 
 def duplicate_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension ids inserted more than once, and whether their documents disagree."""
     t = _tables(spark, tables_dir)
     return quality.duplicate_dimension_keys(t.shoppers, t.product_catalog)
 
 
 def restored_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Micro-batches stored twice in the purchase store, with their surplus rows."""
     return quality.restored_batch_duplicates(_tables(spark, tables_dir).purchase_history)
 
 
 def reused_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids stored for more than one different purchase."""
     return quality.reused_transaction_ids(_tables(spark, tables_dir).purchase_history)
 
 
 def region_of_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored country text with its sales region and stored-region mismatches."""
     return quality.region_of_country(_tables(spark, tables_dir).purchase_history)
 
 
@@ -259,6 +304,7 @@ def conform_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct product ids a producer may draw from."""
     return dimensions.project_keys(_tables(spark, tables_dir).product_catalog, "product_id")
 
 
@@ -266,16 +312,19 @@ PRODUCT_LOOKUP_ID = 7
 
 
 def product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog document of one product id, as a producer's lookup returns them."""
     return dimensions.lookup(_tables(spark, tables_dir).product_catalog, "product_id",
                              PRODUCT_LOOKUP_ID,
                              ["doc_id", "product_id", "name", "category", "price", "supplier"])
 
 
 def resume_purchase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and last transaction id of the purchase store."""
     return high_water_mark(_tables(spark, tables_dir).purchase_history, "transaction_id")
 
 
 def resume_view_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and last view id of the view store."""
     return high_water_mark(_tables(spark, tables_dir).view_history, "view_id")
 
 
@@ -304,31 +353,40 @@ def assign_purchase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Side feeds and publishing.
 
 def parse_user_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user-interaction feed typed into rows, review text kept only on reviews."""
     return feeds.parse_user_interactions(_tables(spark, tables_dir).feed_messages)
 
 
 def parse_system_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The system-log feed typed into rows."""
     return feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages)
 
 
 def interaction_summary_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: wish-list additions, reviews, ratings and mean rating."""
     return feeds.interaction_summary(_tables(spark, tables_dir).feed_messages)
 
 
 def error_log_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.error_rate_per_hour(feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages))
+    """Log lines per level and the error share per hour."""
+    logs = feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages)
+    return feeds.error_rate_per_hour(logs)
 
 
 def error_spike_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.error_spike_hours(feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages))
+    """Hours whose error count exceeds the mean by three standard deviations."""
+    logs = feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages)
+    return feeds.error_spike_hours(logs)
 
 
 def traceback_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracebacks in the system log grouped by their final exception line."""
     return feeds.traceback_signatures(
         feeds.parse_system_logs(_tables(spark, tables_dir).feed_messages))
 
 
 def funnel_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers who viewed, wish-listed and bought, per category."""
     t = _tables(spark, tables_dir)
     return feeds.funnel_by_category(t.feed_messages, t.products)
 
@@ -355,6 +413,7 @@ def publish_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_sales_through_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly completed sales after publishing purchases as JSON and parsing them back."""
     return feeds.monthly_sales_through_wire(publish_enriched_purchases(spark, tables_dir))
 
 
@@ -379,6 +438,7 @@ def compact_purchase_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_view_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the view store into this run's catalog and compact it in place."""
     t = _tables(spark, tables_dir)
     return _compact_in_place(spark, "compact_view_store", t.view_history)
 
@@ -426,6 +486,7 @@ def ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_product_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream topic product_views into a view store and return the store."""
     paths = _ingest(spark, _tables(spark, tables_dir), "product_views")
     return read_store(spark, paths["store"], VIEW_STORE_COLUMNS)
 
@@ -439,6 +500,7 @@ def purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the view ingest and return its rejects table."""
     t = _tables(spark, tables_dir)
     paths = _ingest(spark, t, "product_views")
     like = rejected_records(t.view_messages, PRODUCT_VIEWS)
@@ -451,6 +513,7 @@ def _store_stream(spark: SparkSession, store: str) -> DataFrame:
 
 
 def live_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals per region and status over the purchase stream, restated each batch."""
     paths = _ingest(spark, _tables(spark, tables_dir), "transactions")
     table, checkpoint = f"{paths['work']}/region_totals", f"{paths['work']}/totals_checkpoint"
     live.start_running_totals(_store_stream(spark, paths["store"]), table, checkpoint) \
@@ -459,6 +522,7 @@ def live_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction id's first arrival from the purchase stream."""
     paths = _ingest(spark, _tables(spark, tables_dir), "transactions")
     table, checkpoint = f"{paths['work']}/deduped", f"{paths['work']}/dedupe_checkpoint"
     live.start_dedupe(_store_stream(spark, paths["store"]), table, checkpoint).awaitTermination()
@@ -468,6 +532,7 @@ def dedupe_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_live_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers and views per hour on the view stream."""
     paths = _ingest(spark, _tables(spark, tables_dir), "product_views")
     table, checkpoint = f"{paths['work']}/active", f"{paths['work']}/active_checkpoint"
     live.start_active_customers(_store_stream(spark, paths["store"]), table, checkpoint) \
@@ -476,6 +541,7 @@ def approx_live_active_customers(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def processing_time_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per window of arrival time, watermarked on arrival time."""
     paths = _ingest(spark, _tables(spark, tables_dir), "product_views")
     table, checkpoint = f"{paths['work']}/arrivals", f"{paths['work']}/arrivals_checkpoint"
     live.start_processing_time_counts(_store_stream(spark, paths["store"]), table, checkpoint) \
