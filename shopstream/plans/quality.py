@@ -10,7 +10,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstream.functions import iso_timestamp, region_of
 from shopstream.operators.dedupe import content_columns
-from shopstream.operators.parse import distinct_records
 
 _EVENT_TIME_FIELDS = StructType([StructField("date_time", StringType()),
                                  StructField("timestamp", StringType())])
@@ -19,13 +18,17 @@ _EVENT_TIME_FIELDS = StructType([StructField("date_time", StringType()),
 def feed_quality_summary(*message_tables: DataFrame) -> DataFrame:
     """Per topic: records, distinct positions, replays, retries, unparseable
     payloads, events more than an hour older than their broker time, and the
-    broker-time span."""
+    broker-time span.
+
+    One aggregate per record position carries everything the counts need: the
+    number of copies, the parse flags and a SHA-256 digest of the payload, so
+    payloads are never shuffled and the message tables are scanned once;
+    retries are positions whose digest already occurred at a smaller offset of
+    the same partition.
+    """
     msgs = reduce(lambda a, b: a.unionByName(b),
                   [m.select("topic", "partition", "offset", "timestamp", "value")
                    for m in message_tables])
-    totals = msgs.groupBy("topic").agg(F.count(F.lit(1)).alias("records"),
-                                       F.min("timestamp").alias("min_broker"),
-                                       F.max("timestamp").alias("max_broker"))
     raw = F.col("value").cast("string")
     keys = F.json_object_keys(raw)
     parseable = F.coalesce(F.col("value").isNotNull() & F.is_valid_utf8(raw)
@@ -33,19 +36,25 @@ def feed_quality_summary(*message_tables: DataFrame) -> DataFrame:
     times = F.from_json(raw, _EVENT_TIME_FIELDS)
     event_time = F.coalesce(iso_timestamp(times["date_time"]), iso_timestamp(times["timestamp"]))
     late = parseable & (event_time < F.col("timestamp") - F.expr("INTERVAL 1 HOUR"))
-    positions = (distinct_records(msgs).groupBy("topic")
-                 .agg(F.count(F.lit(1)).alias("positions"),
-                      F.count_if(~parseable).alias("unparseable"),
-                      F.count_if(F.coalesce(late, F.lit(False))).alias("late_hour")))
-    # A retry repeats a payload at a later offset of the same partition.
-    retried = (distinct_records(msgs).where(F.col("value").isNotNull())
-               .groupBy("topic", "partition", "value").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("topic").agg(F.sum(F.col("_n") - 1).alias("retried")))
-    return (totals.join(positions, "topic").join(retried, "topic", "left")
-            .select("topic", "records", "positions",
-                    (F.col("records") - F.col("positions")).alias("replayed"),
-                    F.coalesce("retried", F.lit(0)).cast("bigint").alias("retried"),
-                    "unparseable", "late_hour", "min_broker", "max_broker"))
+    positions = (msgs.select("topic", "partition", "offset", "timestamp",
+                             parseable.alias("_ok"), F.coalesce(late, F.lit(False)).alias("_late"),
+                             F.sha2(F.col("value"), 256).alias("_digest"))
+                 .groupBy("topic", "partition", "offset", "timestamp")
+                 .agg(F.count(F.lit(1)).alias("_copies"), F.first("_ok").alias("_ok"),
+                      F.first("_late").alias("_late"), F.first("_digest").alias("_digest")))
+    # Positions with a payload, minus distinct (partition, payload) pairs, are the
+    # positions repeating a payload seen at a smaller offset of their partition.
+    retried = F.count(F.col("_digest")) - F.count_distinct(F.col("partition"), F.col("_digest"))
+    return (positions.groupBy("topic")
+            .agg(F.sum("_copies").alias("records"), F.count(F.lit(1)).alias("positions"),
+                 retried.alias("retried"),
+                 F.count_if(~F.col("_ok")).alias("unparseable"),
+                 F.count_if(F.col("_late")).alias("late_hour"),
+                 F.min("timestamp").alias("min_broker"), F.max("timestamp").alias("max_broker"))
+            .select("topic", F.col("records").cast("bigint"), "positions",
+                    (F.col("records") - F.col("positions")).cast("bigint").alias("replayed"),
+                    F.col("retried").cast("bigint"), "unparseable", "late_hour",
+                    "min_broker", "max_broker"))
 
 
 def orphan_event_keys(purchase_history: DataFrame, view_history: DataFrame,
