@@ -59,26 +59,33 @@ def feed_quality_summary(*message_tables: DataFrame) -> DataFrame:
 
 def orphan_event_keys(purchase_history: DataFrame, view_history: DataFrame,
                       shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Stored events whose customer or product is missing from the dimensions."""
-    customer_ids = shoppers.select("customer_id").distinct()
-    product_ids = catalog.select("product_id").distinct()
-
-    def orphans(events, source, ts, kind, key, known):
-        return (events.select(key, ts).join(known, key, "left_anti")
-                .groupBy(key).agg(F.count(F.lit(1)).alias("rows"),
-                                  F.min(ts).alias("first_seen"), F.max(ts).alias("last_seen"))
-                .select(F.lit(source).alias("source"), F.lit(kind).alias("kind"),
-                        F.col(key).alias("key_id"), "rows", "first_seen", "last_seen"))
-
-    parts = [orphans(purchase_history, "purchase_history", "date_time", "customer", "customer_id",
-                     customer_ids),
-             orphans(purchase_history, "purchase_history", "date_time", "product", "product_id",
-                     product_ids),
-             orphans(view_history, "view_history", "timestamp", "customer", "customer_id",
-                     customer_ids),
-             orphans(view_history, "view_history", "timestamp", "product", "product_id",
-                     product_ids)]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Stored events whose customer or product is missing from the dimensions.
+
+    Each store is scanned once: both keys are checked against the (distinct)
+    dimension keys with left joins, and the missing ones are grouped by
+    (kind, key).
+    """
+    customer_ids = shoppers.select(F.col("customer_id").alias("_known_customer")).distinct()
+    product_ids = catalog.select(F.col("product_id").alias("_known_product")).distinct()
+
+    def orphans(events, source, ts):
+        checked = (events.select("customer_id", "product_id", F.col(ts).alias("_ts"))
+                   .join(customer_ids, F.col("customer_id") == F.col("_known_customer"), "left")
+                   .join(product_ids, F.col("product_id") == F.col("_known_product"), "left"))
+        missing = F.array_compact(F.array(
+            F.when(F.col("_known_customer").isNull(),
+                   F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("key_id"))),
+            F.when(F.col("_known_product").isNull(),
+                   F.struct(F.lit("product").alias("kind"), F.col("product_id").alias("key_id")))))
+        return (checked.select(F.explode(missing).alias("_m"), "_ts")
+                .groupBy("_m.kind", "_m.key_id")
+                .agg(F.count(F.lit(1)).alias("rows"), F.min("_ts").alias("first_seen"),
+                     F.max("_ts").alias("last_seen"))
+                .select(F.lit(source).alias("source"), "kind", "key_id", "rows", "first_seen",
+                        "last_seen"))
+
+    return orphans(purchase_history, "purchase_history", "date_time").unionByName(
+        orphans(view_history, "view_history", "timestamp"))
 
 
 def duplicate_keys(docs: DataFrame, key: str, dimension: str) -> DataFrame:
