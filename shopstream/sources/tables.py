@@ -34,11 +34,17 @@ def read_collection(spark: SparkSession, store: str, name: str, fmt: str = "parq
 
 
 class ShopTables:
-    """The collections of one data set in ``folder``, read lazily."""
+    """The collections of one data set in ``folder``, read lazily.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``compacted`` says the purchase and view stores were already rewritten
+    without retried-batch copies (the store compaction jobs), so the derived
+    views skip their own de-duplication and its shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compacted: bool = False):
         self.spark = configure(spark)
         self.folder = folder.rstrip("/")
+        self.compacted = compacted
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -89,6 +95,8 @@ class ShopTables:
     @property
     def purchases(self) -> DataFrame:
         """Stored purchases with retried-batch copies collapsed (no doc_id)."""
+        if self.compacted:
+            return self.purchase_history.drop("doc_id")
         return distinct_content(self.purchase_history)
 
     @property
@@ -99,6 +107,8 @@ class ShopTables:
     @property
     def views(self) -> DataFrame:
         """Stored views with retried-batch copies collapsed (no doc_id)."""
+        if self.compacted:
+            return self.view_history.drop("doc_id")
         return distinct_content(self.view_history)
 
     @property

@@ -116,3 +116,14 @@ def test_processing_time_watermark_on_a_stream(spark, workdir):
          .option("checkpointLocation", f"{workdir}/ck").trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.read.parquet(f"{workdir}/out").count() == 1
+
+
+def test_compacted_stores_skip_de_duplication_with_the_same_result(spark, medium, workdir):
+    from shopstream.operators.dedupe import compact
+    from shopstream.plans.sales import monthly_sales_by_region
+    from shopstream.sources.tables import ShopTables
+    raw = ShopTables(spark, medium)
+    compact(raw.purchase_history).write.parquet(f"{workdir}/purchase_history.parquet")
+    compacted = ShopTables(spark, workdir, compacted=True)
+    assert sorted(monthly_sales_by_region(compacted.purchases).collect()) == \
+        sorted(monthly_sales_by_region(raw.purchases).collect())
