@@ -623,3 +623,8 @@ def live_sales_kpis_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     like = live.windowed_kpis(spark.read.parquet(paths["store"]).limit(0), "date_time",
                               live.SALES_MEASURES)
     return _read_or_empty(spark, table, like)
+
+
+def customer_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers silent for more than three times their own median gap between sales."""
+    return behaviour.churn_flags(_tables(spark, tables_dir).purchases)

@@ -157,3 +157,47 @@ GROUP BY 1, 2, 3, 4, 5
 
 
 VIEW_TO_PURCHASE_ATTRIBUTION_SQL = _attribution_sql()
+
+
+def sale_gaps(purchases: DataFrame, bucket: str = "month") -> DataFrame:
+    """Days between each completed sale and the customer's previous one.
+
+    Gaps are taken within (customer, ``bucket``) and, for each bucket's first
+    sale, from the last sale of the customer's previous non-empty bucket, so
+    no customer's whole history has to sit in one task.
+    """
+    sales = completed(purchases).select("customer_id", F.col("date_time").alias("t")) \
+        .withColumn("_bucket", F.date_trunc(bucket, "t"))
+    in_bucket = Window.partitionBy("customer_id", "_bucket").orderBy("t")
+    days = F.lit(86_400_000_000.0)
+    inner = (sales.withColumn("_prev", F.lag("t").over(in_bucket))
+             .where(F.col("_prev").isNotNull())
+             .select("customer_id", ((F.unix_micros("t") - F.unix_micros("_prev")) / days)
+                     .alias("gap_days")))
+    edges = sales.groupBy("customer_id", "_bucket").agg(F.min("t").alias("_first"),
+                                                        F.max("t").alias("_last"))
+    by_bucket = Window.partitionBy("customer_id").orderBy("_bucket")
+    across = (edges.withColumn("_prev", F.lag("_last").over(by_bucket))
+              .where(F.col("_prev").isNotNull())
+              .select("customer_id", ((F.unix_micros("_first") - F.unix_micros("_prev")) / days)
+                      .alias("gap_days")))
+    return inner.unionByName(across)
+
+
+def churn_flags(purchases: DataFrame, factor: float = 3.0, accuracy: int = 10000) -> DataFrame:
+    """Buyers whose time since their last sale exceeds ``factor`` times their
+    own median gap between sales (buyers with one sale have no gap and are
+    not flagged). The median is approximate, from a bounded sketch per
+    customer, with rank error at most ``1/accuracy`` of the customer's gaps."""
+    per_customer = (completed(purchases).groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("sales"), F.max("date_time").alias("last_sale")))
+    latest = completed(purchases).agg(F.max("date_time")).scalar()
+    medians = sale_gaps(purchases).groupBy("customer_id").agg(
+        F.percentile_approx("gap_days", 0.5, accuracy).alias("median_gap_days"))
+    since = ((F.unix_micros(latest) - F.unix_micros("last_sale")) / F.lit(86_400_000_000.0))
+    return (per_customer.join(medians, "customer_id", "left")
+            .withColumn("days_since_last", since)
+            .withColumn("churn_risk", F.coalesce(
+                F.col("days_since_last") > F.lit(factor) * F.col("median_gap_days"), F.lit(False)))
+            .select("customer_id", "sales", "last_sale", "median_gap_days", "days_since_last",
+                    "churn_risk"))

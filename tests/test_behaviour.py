@@ -83,3 +83,34 @@ def test_late_events_follow_the_arrival_order(spark):
             expected[off] = int((high - t).total_seconds())
         high = t if high is None else max(high, t)
     assert got == expected
+
+
+def test_sale_gaps_and_churn_flags_match_brute_force(spark):
+    rnd = random.Random(12)
+    rows = []
+    for c in range(1, 6):
+        t = T0
+        for _ in range(rnd.randint(1, 40) if c != 1 else 300):  # customer 1 is hot
+            t += dt.timedelta(hours=rnd.choice((1, 5, 30, 200, 900)))
+            rows.append((c, t, "completed"))
+    rows.append((9, T0, "canceled"))
+    df = spark.createDataFrame(rows, "customer_id bigint, date_time timestamp, status string")
+    got = sorted((r.customer_id, round(r.gap_days, 9))
+                 for r in behaviour.sale_gaps(df).collect())
+    expected = []
+    for c in range(1, 6):
+        times = sorted(t for cc, t, s in rows if cc == c and s == "completed")
+        expected += [(c, round((b - a).total_seconds() / 86400, 9)) for a, b in zip(times, times[1:])]
+    assert got == sorted(expected)
+    flags = {r.customer_id: r for r in behaviour.churn_flags(df).collect()}
+    latest = max(t for _, t, s in rows if s == "completed")
+    assert 9 not in flags
+    for c, r in flags.items():
+        gaps = sorted(g for cc, g in expected if cc == c)
+        assert r.sales == len(gaps) + 1
+        if not gaps:
+            assert r.median_gap_days is None and r.churn_risk is False
+            continue
+        assert round(r.median_gap_days, 9) in gaps
+        since = (latest - r.last_sale).total_seconds() / 86400
+        assert r.churn_risk == (since > 3 * r.median_gap_days)
