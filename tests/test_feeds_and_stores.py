@@ -123,3 +123,13 @@ def test_cancellation_model_is_no_worse_than_the_base_rate_on_held_out_rows(spar
     accuracy = sum((r.p >= 0.5) == r.y for r in rows) / len(rows)
     base = max(sum(r.y for r in rows), sum(not r.y for r in rows)) / len(rows)
     assert accuracy >= base - 0.05
+
+
+def test_published_views_parse_back_to_their_columns(spark, medium):
+    from shopstream.schemas import PRODUCT_VIEWS
+    published = jobs.publish_enriched_views(spark, medium)
+    back = parse_records(feeds.as_messages(published), PRODUCT_VIEWS)
+    cols = PRODUCT_VIEWS.columns + ["source_partition", "source_offset"]
+    left = sorted(map(tuple, published.select(*cols).collect()), key=repr)
+    right = sorted(map(tuple, back.select(*cols).collect()), key=repr)
+    assert left == right
