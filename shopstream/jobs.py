@@ -557,7 +557,8 @@ def refresh_dimension_enrichment(spark: SparkSession, tables_dir: str) -> DataFr
                                              PRODUCT_VIEWS.topic, starting="earliest"))
 
     def enrich(batch, shoppers, catalog):
-        parsed = parse_records(batch, PRODUCT_VIEWS).withColumn("reason", reject_reason(PRODUCT_VIEWS))
+        parsed = parse_records(batch, PRODUCT_VIEWS) \
+            .withColumn("reason", reject_reason(PRODUCT_VIEWS))
         valid = parsed.where(F.col("reason").isNull()).select(
             "view_id", "customer_id", "product_id", "event_time", "view_duration",
             "source_partition", "source_offset")
