@@ -34,7 +34,8 @@ def completed(tx: DataFrame) -> DataFrame:
     return tx.where(F.col("status") == COMPLETED)
 
 
-def sales_trend(tx: DataFrame, grain: str = "month", by=("region",), ts: str = "date_time") -> DataFrame:
+def sales_trend(tx: DataFrame, grain: str = "month", by=("region",),
+                ts: str = "date_time") -> DataFrame:
     """Sales count, units and revenue per period (``day``, ``week``, ``month``,
     ``quarter`` or ``year``, as a date) and group."""
     period = F.date_trunc(grain, F.col(ts)).cast("date").alias(grain)
@@ -75,8 +76,9 @@ def category_monthly_growth(tx: DataFrame) -> DataFrame:
                            F.col("revenue").alias("prev_revenue"))
     joined = monthly.join(prior, monthly["category"].eqNullSafe(prior["_category"])
                           & (monthly["month"] == prior["_month"]), "left")
+    change = (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue")
     growth = F.when(F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), None) \
-        .otherwise(((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue")).cast("double"))
+        .otherwise(change.cast("double"))
     return joined.select("category", "month", "revenue", "prev_revenue", growth.alias("growth"))
 
 
@@ -130,7 +132,8 @@ def supplier_performance(tx: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.count_if(is_done).alias("completed"),
                  F.count_if(F.col("status") == CANCELED).alias("canceled"),
-                 revenue_total(F.when(is_done, line_revenue()), zero_if_empty=True).alias("revenue"),
+                 revenue_total(F.when(is_done, line_revenue()), zero_if_empty=True)
+                 .alias("revenue"),
                  F.count_distinct(F.when(is_done, F.col("product_id"))).alias("products"))
             .withColumn("cancellation_rate", F.col("canceled") / F.col("transactions"))
             .select("supplier", "transactions", "completed", "canceled", "cancellation_rate",
@@ -174,16 +177,15 @@ def rfm_scores(tx: DataFrame) -> DataFrame:
     buyers = per_customer.agg(F.count(F.lit(1))).scalar()
     base = per_customer.withColumn("recency_days", F.datediff(latest, F.col("_last")).cast("int"))
 
-    def score(df, order, name):
-        scanned = ordered_scan(df.select("customer_id", *[c for c in ("recency_days", "frequency",
-                                                                       "monetary") if c in df.columns]),
+    def score(order, name):
+        scanned = ordered_scan(base.select("customer_id", "recency_days", "frequency", "monetary"),
                                order, position="_p")
-        return scanned.select("customer_id", (F.floor(F.lit(5) * (F.col("_p") - 1) / buyers) + 1)
-                              .cast("int").alias(name))
+        position_score = F.floor(F.lit(5) * (F.col("_p") - 1) / buyers) + 1
+        return scanned.select("customer_id", position_score.cast("int").alias(name))
 
-    r = score(base, [F.col("recency_days").desc(), F.col("customer_id").asc()], "r_score")
-    f = score(base, [F.col("frequency").asc(), F.col("customer_id").asc()], "f_score")
-    m = score(base, [F.col("monetary").asc(), F.col("customer_id").asc()], "m_score")
+    r = score([F.col("recency_days").desc(), F.col("customer_id").asc()], "r_score")
+    f = score([F.col("frequency").asc(), F.col("customer_id").asc()], "f_score")
+    m = score([F.col("monetary").asc(), F.col("customer_id").asc()], "m_score")
     return (base.join(r, "customer_id").join(f, "customer_id").join(m, "customer_id")
             .select("customer_id", "recency_days", "frequency", "monetary",
                     "r_score", "f_score", "m_score"))
@@ -321,7 +323,8 @@ SELECT country, sales, revenue,
 """
 
 TOP_CUSTOMERS_PER_COUNTRY_SQL = _PURCHASES + """
-, per AS (SELECT country, customer_id, COUNT(*) AS sales, CAST(SUM(line) AS DECIMAL(22,2)) AS revenue
+, per AS (SELECT country, customer_id, COUNT(*) AS sales,
+                 CAST(SUM(line) AS DECIMAL(22,2)) AS revenue
           FROM sales GROUP BY country, customer_id),
   ranked AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY country
                      ORDER BY revenue DESC NULLS LAST, customer_id) AS INTEGER) AS rank FROM per)
