@@ -32,11 +32,12 @@ def high_water_mark(df: DataFrame, id_col: str) -> DataFrame:
                   .alias("last_id"))
 
 
-def _ranged(df: DataFrame, order_cols, partitions: int | None, distinct: bool) -> DataFrame:
+def _ranged(df: DataFrame, order_cols, partitions: int | None, distinct: bool,
+            path: str | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     mid = F.monotonically_increasing_id()
-    path = new_work_dir(spark, "ordered")
+    path = path or new_work_dir(spark, "ordered")
     ranged = df.repartitionByRange(n, *order_cols)
     if distinct:
         # Rows equal in the order key sit in one range already: no exchange of its own.
@@ -50,16 +51,17 @@ def _ranged(df: DataFrame, order_cols, partitions: int | None, distinct: bool) -
 
 def ordered_scan(df: DataFrame, order_cols, position: str | None = "position",
                  max_before: tuple | None = None, partitions: int | None = None,
-                 distinct: bool = False) -> DataFrame:
+                 distinct: bool = False, path: str | None = None) -> DataFrame:
     """Attach order-dependent values to every row.
 
     ``position`` numbers rows 1..N in the order of ``order_cols`` (which must
     be a total order). ``max_before=(value_col, name)`` adds the greatest
     ``value_col`` over all rows strictly before each row (null for the first).
     With ``distinct``, rows equal in ``order_cols`` (column names) are copies
-    of one row and count once.
+    of one row and count once. ``path`` is a new folder for the ranged rows
+    (a fresh one under the checkpoint folder by default).
     """
-    ranged = _ranged(df, order_cols, partitions, distinct)
+    ranged = _ranged(df, order_cols, partitions, distinct, path)
     aggs = [F.count(F.lit(1)).alias("_size")]
     if max_before:
         aggs.append(F.max(max_before[0]).alias("_rmax"))

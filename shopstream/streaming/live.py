@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions import line_revenue, revenue_total, stamp_processing_time
 from shopstream.operators.ordering import ordered_scan
+from shopstream.session import new_work_dir, remove_own_folder
 from shopstream.sources.stores import batch_writer, checkpoint_tag
 
 ARRIVAL_ORDER = ["broker_time", "source_partition", "source_offset"]
@@ -170,7 +171,10 @@ def start_exact_live_kpis(stream: DataFrame, ts: str, partials: dict, kpi_path:
         prior_high = _previous(spark, f"{state_path}/high", batch_id)
         prior = (prior_high.select("high").scalar() if prior_high is not None
                  else F.lit(None).cast("timestamp"))
-        scanned = ordered_scan(batch, ARRIVAL_ORDER, position=None, max_before=(ts, "_h"))
+        # The ranged rows live in a folder of this attempt, removed once the batch is done.
+        scan_dir = new_work_dir(spark, "live_kpis_scan")
+        scanned = ordered_scan(batch, ARRIVAL_ORDER, position=None, max_before=(ts, "_h"),
+                               path=scan_dir)
         high_before = F.greatest(F.col("_h"), prior)
         on_time = scanned.where(~F.coalesce(F.col(ts) < high_before - _interval(allowance),
                                             F.lit(False)))
@@ -199,6 +203,7 @@ def start_exact_live_kpis(stream: DataFrame, ts: str, partials: dict, kpi_path:
         batch_writer(f"{state_path}/open", tag=tag)(
             windows.where(~F.col("_closed")).drop("_closed"), batch_id)
         batch_writer(kpi_path, tag=tag)(windows.where(F.col("_closed")).drop("_closed"), batch_id)
+        remove_own_folder(spark, scan_dir)
 
     return (stream.writeStream.outputMode("append").foreachBatch(process)
             .option("checkpointLocation", checkpoint)

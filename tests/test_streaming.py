@@ -152,3 +152,8 @@ def test_exact_live_kpis_do_not_depend_on_the_batch_cut(spark, medium, workdir):
     assert batches == 4
     got = sorted(live.finished_windows(spark, f"{workdir}/kpis", live.SALES_FINALS).collect())
     assert got == expected
+    # Each batch removed the folder of its own ordered scan.
+    import os
+    from shopstream.session import checkpoint_root
+    scans = checkpoint_root(spark).replace("file:", "") + "/shopstream/live_kpis_scan"
+    assert not os.path.isdir(scans) or os.listdir(scans) == []
