@@ -120,6 +120,7 @@ def json_long(text) -> Column:
 
 
 def json_int(text) -> Column:
+    """A JSON number or digit string as int; null for other text or overflow."""
     t = _col(text)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 

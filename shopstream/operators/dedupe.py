@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 def content_columns(df: DataFrame, ignore=("doc_id",)) -> list:
+    """Every column except the ignored ones (the document id by default)."""
     return [c for c in df.columns if c not in ignore]
 
 

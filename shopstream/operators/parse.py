@@ -32,6 +32,7 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 
 def wire_schema(feed: Feed) -> StructType:
+    """The feed's payload fields, all read as text."""
     return StructType([StructField(n, StringType()) for n in feed.names])
 
 
@@ -148,10 +149,12 @@ def rejected_records(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def stored_purchases(messages: DataFrame) -> DataFrame:
+    """Purchase rows an ingest run stores from topic ``transactions``."""
     return stored_records(messages, PURCHASES)
 
 
 def stored_views(messages: DataFrame) -> DataFrame:
+    """View rows an ingest run stores from topic ``product_views``."""
     return stored_records(messages, PRODUCT_VIEWS)
 
 

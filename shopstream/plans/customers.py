@@ -68,6 +68,8 @@ def derive_shopper_emails(shoppers: DataFrame, domain: str = "example.com") -> D
 
 
 def time_to_first_purchase(views: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per viewing customer: first view, first completed purchase and the hours between them
+    (negative when the sale came first)."""
     first_view = views.groupBy("customer_id").agg(F.min("timestamp").alias("first_view"))
     first_sale = completed(purchases).groupBy("customer_id").agg(
         F.min("date_time").alias("first_sale"))

@@ -92,6 +92,7 @@ def open_purchase_scores(features: DataFrame) -> DataFrame:
 
 
 def daily_units(purchases: DataFrame) -> DataFrame:
+    """Completed units per category and day (a missing category counts as 'unknown')."""
     category = F.coalesce(F.col("category"), F.lit("unknown")).alias("category")
     return (completed(purchases).groupBy(category, F.to_date("date_time").alias("day"))
             .agg(F.sum("quantity").cast("double").alias("units")))

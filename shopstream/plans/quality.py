@@ -101,6 +101,7 @@ def duplicate_keys(docs: DataFrame, key: str, dimension: str) -> DataFrame:
 
 
 def duplicate_dimension_keys(shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Reused ids of both dimensions, labelled by dimension."""
     return duplicate_keys(shoppers, "customer_id", "shoppers").unionByName(
         duplicate_keys(catalog, "product_id", "product_catalog"))
 

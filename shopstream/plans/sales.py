@@ -31,6 +31,7 @@ GROUP BY 1, 2
 
 
 def completed(tx: DataFrame) -> DataFrame:
+    """Purchases with status exactly 'completed' (the sales)."""
     return tx.where(F.col("status") == COMPLETED)
 
 
@@ -46,6 +47,7 @@ def sales_trend(tx: DataFrame, grain: str = "month", by=("region",),
 
 
 def monthly_sales_by_region(tx: DataFrame) -> DataFrame:
+    """Completed sales, units and revenue per calendar month and region."""
     return sales_trend(tx, "month", ("region",))
 
 
@@ -127,6 +129,7 @@ def payment_method_mix(tx: DataFrame) -> DataFrame:
 
 
 def supplier_performance(tx: DataFrame) -> DataFrame:
+    """Per supplier text: transactions, completions, cancellations, revenue and products sold."""
     is_done = F.col("status") == COMPLETED
     return (tx.groupBy("supplier")
             .agg(F.count(F.lit(1)).alias("transactions"),
@@ -141,6 +144,7 @@ def supplier_performance(tx: DataFrame) -> DataFrame:
 
 
 def top_customers_per_country(tx: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` customers with the highest completed revenue per country text."""
     per_customer = (completed(tx).groupBy("country", "customer_id")
                     .agg(F.count(F.lit(1)).alias("sales"),
                          revenue_total(line_revenue()).alias("revenue")))
@@ -151,6 +155,7 @@ def top_customers_per_country(tx: DataFrame, k: int = 5) -> DataFrame:
 
 
 def customer_lifetime_value(tx: DataFrame) -> DataFrame:
+    """Per buyer: first and last sale, sales, revenue and average order value."""
     priced = F.col("price").isNotNull() & F.col("quantity").isNotNull()
     return (completed(tx).groupBy("customer_id")
             .agg(F.min("date_time").alias("first_sale"),
@@ -198,6 +203,7 @@ def _customer_months(tx: DataFrame) -> DataFrame:
 
 
 def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Active members of each first-sale-month cohort in every later month."""
     cm = _customer_months(tx)
     sizes = cm.groupBy("cohort").agg(F.count_distinct("customer_id").alias("cohort_size"))
     active = (cm.withColumn("months_since",
@@ -209,6 +215,7 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_rate(tx: DataFrame) -> DataFrame:
+    """Per month, buyers and those who had bought in an earlier month."""
     cm = _customer_months(tx)
     return (cm.groupBy("month")
             .agg(F.count(F.lit(1)).alias("buyers"),
@@ -217,6 +224,7 @@ def repeat_purchase_rate(tx: DataFrame) -> DataFrame:
 
 
 def age_band(age) -> F.Column:
+    """Age band label of an age column; 'unknown' when null."""
     a = F.col(age) if isinstance(age, str) else age
     return (F.when(a.isNull(), "unknown").when(a < 25, "18-24").when(a < 35, "25-34")
             .when(a < 45, "35-44").when(a < 55, "45-54").when(a < 65, "55-64").otherwise("65+"))

@@ -48,6 +48,7 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 

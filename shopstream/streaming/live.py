@@ -96,11 +96,13 @@ def live_kpis_replay(rows: DataFrame, ts: str, measures: dict, keep=None,
 
 
 def live_sales_replay(purchases: DataFrame, copies: bool = False) -> DataFrame:
+    """Finished hourly sales windows per category, late purchases dropped."""
     return live_kpis_replay(purchases, "date_time", SALES_MEASURES,
                             keep=F.col("status") == "completed", copies=copies)
 
 
 def live_views_replay(views: DataFrame, copies: bool = False) -> DataFrame:
+    """Finished hourly view windows per category, late views dropped."""
     return live_kpis_replay(views, "event_time", VIEW_MEASURES, copies=copies)
 
 
