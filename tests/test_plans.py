@@ -34,3 +34,19 @@ def test_plan_has_no_python_evaluation_or_cartesian_product(spark, small, name):
     df = getattr(jobs, name)(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in FORBIDDEN if node in plan]
+
+
+def test_sales_filter_reaches_the_parquet_scan(spark, small):
+    from shopstream.plans import sales
+    from shopstream.sources.tables import ShopTables
+    df = sales.hourly_sales_profile(ShopTables(spark, small).purchases)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(status,completed)" in plan
+
+
+def test_scans_read_only_the_columns_a_job_uses(spark, small):
+    from shopstream.operators.dimensions import project_keys
+    from shopstream.sources.tables import ShopTables
+    df = project_keys(ShopTables(spark, small).product_catalog, "product_id")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<product_id:bigint>" in plan
