@@ -201,3 +201,25 @@ def churn_flags(purchases: DataFrame, factor: float = 3.0, accuracy: int = 10000
                 F.col("days_since_last") > F.lit(factor) * F.col("median_gap_days"), F.lit(False)))
             .select("customer_id", "sales", "last_sale", "median_gap_days", "days_since_last",
                     "churn_risk"))
+
+# Reference SQL (DuckDB dialect) for the churn flags; the lower median it states
+# is what the sketch returns when a customer has fewer gaps than its accuracy.
+CUSTOMER_CHURN_FLAGS_SQL = """
+WITH sales AS (SELECT DISTINCT * EXCLUDE (doc_id) FROM purchase_history
+               WHERE status = 'completed'),
+     gaps AS (SELECT customer_id,
+                     (epoch_us(date_time) - epoch_us(LAG(date_time) OVER (
+                         PARTITION BY customer_id ORDER BY date_time))) / 86400000000.0
+                     AS gap_days
+              FROM sales),
+     medians AS (SELECT customer_id, quantile_disc(gap_days, 0.5) AS median_gap_days
+                 FROM gaps WHERE gap_days IS NOT NULL GROUP BY 1),
+     per AS (SELECT customer_id, COUNT(*) AS sales, MAX(date_time) AS last_sale
+             FROM sales GROUP BY 1),
+     latest AS (SELECT MAX(date_time) AS t FROM sales)
+SELECT per.customer_id, sales, last_sale, median_gap_days,
+       (epoch_us(latest.t) - epoch_us(last_sale)) / 86400000000.0 AS days_since_last,
+       COALESCE((epoch_us(latest.t) - epoch_us(last_sale)) / 86400000000.0
+                > 3 * median_gap_days, FALSE) AS churn_risk
+FROM per LEFT JOIN medians USING (customer_id), latest
+"""

@@ -76,6 +76,7 @@ REFERENCE_SQL = {
     "rating_sales_correlation": products.RATING_SALES_CORRELATION_SQL,
     "live_region_totals": live.LIVE_REGION_TOTALS_SQL,
     "demographic_sales": sales.DEMOGRAPHIC_SALES_SQL,
+    "customer_churn_flags": behaviour.CUSTOMER_CHURN_FLAGS_SQL,
 }
 
 
