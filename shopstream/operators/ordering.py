@@ -19,7 +19,8 @@ from shopstream.session import new_work_dir, shuffle_partitions
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def latest_records(df: DataFrame, id_col: str, n: int = 1, tie_break: str | None = None) -> DataFrame:
+def latest_records(df: DataFrame, id_col: str, n: int = 1,
+                   tie_break: str | None = None) -> DataFrame:
     """The ``n`` rows with the greatest ``id_col`` (then greatest ``tie_break``)."""
     order = [F.col(id_col).desc()] + ([F.col(tie_break).desc()] if tie_break else [])
     return df.orderBy(*order).limit(n)

@@ -88,7 +88,8 @@ def view_to_purchase_attribution(purchases: DataFrame, views: DataFrame,
     customer within ``minutes`` before it, and how many such views there are."""
     width = minutes * 60_000_000
     p = purchases.select("source_partition", "source_offset", "transaction_id", "customer_id",
-                         "product_id", "date_time").withColumn("_bucket", _bucket("date_time", width))
+                         "product_id", "date_time") \
+        .withColumn("_bucket", _bucket("date_time", width))
     v = (views.select(F.col("customer_id").alias("_c"), F.col("product_id").alias("_p"),
                       "event_time")
          .withColumn("_own", _bucket("event_time", width))

@@ -115,7 +115,8 @@ def demand_forecast(purchases: DataFrame, horizon_days: int = 28) -> DataFrame:
               .withColumn("t", F.unix_date("day").cast("double"))
               .withColumn("dow", F.dayofweek("day")))
     trend = series.groupBy("category").agg(
-        F.regr_slope("units", "t").alias("slope"), F.regr_intercept("units", "t").alias("intercept"),
+        F.regr_slope("units", "t").alias("slope"),
+        F.regr_intercept("units", "t").alias("intercept"),
         F.avg("units").alias("_mean"))
     weekly = (series.groupBy("category", "dow").agg(F.avg("units").alias("_dow_mean"))
               .join(trend.select("category", "_mean"), "category")

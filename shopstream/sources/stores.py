@@ -43,7 +43,8 @@ def run_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def replace_table_contents(spark: SparkSession, table: str, df: DataFrame, staging: str) -> DataFrame:
+def replace_table_contents(spark: SparkSession, table: str, df: DataFrame,
+                           staging: str) -> DataFrame:
     """Replace a catalog table's rows with ``df``, which may read that same table.
 
     The new rows are first written to ``staging`` (cutting the lineage to the
