@@ -67,7 +67,8 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20,
 
 
 def offsets(strings: pa.Array) -> np.ndarray:
-    """Byte offsets of the values of a string or binary array, starting from 0."""
+    """Byte offsets of the values of a string or binary array, starting from 0; a
+    null spans no bytes."""
     wide = pa.types.is_large_string(strings.type) or pa.types.is_large_binary(strings.type)
     found = np.frombuffer(strings.buffers()[1], dtype=np.int64 if wide else np.int32)
     found = found[strings.offset:strings.offset + len(strings) + 1].astype(np.int64)

@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import documents, language, packing, token_files, tokens
+from shopstream.llm import (
+    contamination,
+    documents,
+    language,
+    near_duplicates,
+    packing,
+    repeated_spans,
+    token_files,
+    tokens,
+)
 from shopstream.session import new_work_dir
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
@@ -36,3 +45,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the tokenised corpus into sequences of 2,048 tokens."""
     docs = documents.read(spark, tables_dir)
     return packing.pack(packing.token_pieces(docs, tokens.default_file()))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without 100-byte strings that occur earlier."""
+    return repeated_spans.without_repeats(documents.read(spark, tables_dir)).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates; the smallest id of a group is kept."""
+    found = near_duplicates.near_duplicates(documents.read(spark, tables_dir))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, whole or in reordered parts."""
+    return contamination.find_leaks(documents.read(spark, tables_dir),
+                                    documents.read(spark, tables_dir, "benchmark"))

@@ -58,7 +58,7 @@ class _Known(dict):
 class Encoder:
     """Encodes texts with one tokenizer; special tokens in a text are ordinary text."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
