@@ -45,6 +45,13 @@ def texts(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("text"), F.lit("")).alias("text")))
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """``texts`` without repeated ids: of rows that share one, the least text counts."""
+    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows
+    return rows.groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
 def fold(modulus: int) -> Column:
     """The document's fold: crc32 of its id as text, modulo ``modulus``."""
     return F.crc32(F.col("doc_id").cast("bigint").cast("string")) % modulus

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from shopstream.llm import (
     contamination,
     documents,
+    fingerprints,
     language,
+    licenses,
     near_duplicates,
     packing,
     repeated_spans,
@@ -62,3 +64,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, whole or in reordered parts."""
     return contamination.find_leaks(documents.read(spark, tables_dir),
                                     documents.read(spark, tables_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Additive fingerprints of each document and of a copy with its end replaced."""
+    return fingerprints.edited_fingerprints(documents.read(spark, tables_dir))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices found in the documents."""
+    return licenses.find_licenses(documents.read(spark, tables_dir))

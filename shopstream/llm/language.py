@@ -171,3 +171,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     was learned, are ``und`` with score 0 and no languages.
     """
     return documents.texts(docs).mapInArrow(_identify(model), _FOUND)
+
+
+def identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
+    """The documents, all columns as they are, of which one language has at least
+    ``least_share``; texts without letters go."""
+    documents.ship_package(docs.sparkSession.sparkContext.applicationId)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in documents.slices(batches, 1 << 20):
+            shares = model.predict(part.column("text").fill_null(""))
+            yield part.filter(pa.array(shares.max(axis=0, initial=0.0) >= least_share))
+
+    return docs.mapInArrow(run, docs.schema)

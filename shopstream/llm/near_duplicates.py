@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     for side in ("u", "v"):
         near = near.join(leaders.select(F.col("doc_id").alias(side),
                                         F.col("minima").alias(f"minima_{side}")), side)
-    texts = texts.dropDuplicates(["doc_id"]) if _repeats(signed) else texts
+    texts = documents.one_per_id(texts)
     links = _links(near.mapInArrow(_alike, "u bigint, v bigint"), texts, percent)
     found = connected_components(links)
 
@@ -219,6 +219,3 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return signed.select("doc_id", "n_shingles").join(classes, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
-
-def _repeats(signed: DataFrame) -> bool:
-    return not signed.groupBy("doc_id").count().where("count > 1").isEmpty()
