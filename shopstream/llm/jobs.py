@@ -11,9 +11,11 @@ from shopstream.llm import (
     documents,
     fingerprints,
     language,
+    language_model,
     licenses,
     near_duplicates,
     packing,
+    quality,
     repeated_spans,
     token_files,
     tokens,
@@ -21,6 +23,9 @@ from shopstream.llm import (
 from shopstream.session import new_work_dir
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
+QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
+MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
+QUALITY_BAR = 0.3
 
 
 def train_language_model(docs: DataFrame) -> language.LanguageModel:
@@ -74,3 +79,23 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices found in the documents."""
     return licenses.find_licenses(documents.read(spark, tables_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels outside one fold."""
+    docs = documents.read(spark, tables_dir)
+    held_out = documents.fold(QUALITY_FOLDS) == QUALITY_HELD_OUT
+    machine = quality.train(docs, documents.read(spark, tables_dir, "labels").where(~held_out))
+    return quality.score(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of each text, by a model of the documents outside one fold."""
+    docs = documents.read(spark, tables_dir)
+    held_out = documents.fold(MODEL_FOLDS) == MODEL_HELD_OUT
+    trie, counts = language_model.train(documents.texts(docs).where(~held_out))
+    found = language_model.score(docs, trie, counts)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
