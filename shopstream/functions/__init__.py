@@ -9,9 +9,12 @@ from shopstream.functions.scalars import (
     iso_date,
     iso_format,
     iso_timestamp,
+    json_alone,
+    json_field,
     json_int,
     json_long,
     json_money,
+    json_payload,
     line_revenue,
     money,
     month_start,

@@ -132,8 +132,30 @@ def json_money(text) -> Column:
 
 
 def encode_json(*cols) -> Column:
-    """Serialise columns to one UTF-8 JSON object per row, writing nulls as null."""
-    return F.encode(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), "UTF-8")
+    """Serialise columns to one UTF-8 JSON object per row, writing nulls as null and
+    times as zone-less ISO text with microseconds."""
+    options = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS}
+    return F.encode(F.to_json(F.struct(*cols), options), "UTF-8")
+
+
+def json_payload(value) -> Column:
+    """A payload's JSON text, parsed as an element of an array so that nothing may follow
+    it; null for null, empty, malformed or badly encoded text.
+
+    Read fields with ``json_field``; ``json_alone`` tells whether it was one value.
+    """
+    text = F.try_validate_utf8(_col(value).cast("string"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def json_alone(payload) -> Column:
+    """Whether a ``json_payload`` holds no second value after a comma."""
+    return F.try_variant_get(_col(payload), "$[1]", "variant").isNull()
+
+
+def json_field(payload, name: str) -> Column:
+    """One field of a ``json_payload`` as text, numbers in plain notation."""
+    return F.try_variant_get(_col(payload), f"$[0].{name}", "string")
 
 
 def stamp_processing_time(df: DataFrame, at=None, name: str = "processing_time") -> DataFrame:

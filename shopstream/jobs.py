@@ -537,7 +537,7 @@ def approx_live_active_customers(spark: SparkSession, tables_dir: str) -> DataFr
     table, checkpoint = f"{paths['work']}/active", f"{paths['work']}/active_checkpoint"
     live.start_active_customers(_store_stream(spark, paths["store"]), table, checkpoint) \
         .awaitTermination()
-    return live.latest_restatement(spark, table)
+    return live.latest_windows(spark, table, ["window_start"])
 
 
 def processing_time_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -546,15 +546,15 @@ def processing_time_view_counts(spark: SparkSession, tables_dir: str) -> DataFra
     table, checkpoint = f"{paths['work']}/arrivals", f"{paths['work']}/arrivals_checkpoint"
     live.start_processing_time_counts(_store_stream(spark, paths["store"]), table, checkpoint) \
         .awaitTermination()
-    return live.latest_restatement(spark, table)
+    return live.latest_windows(spark, table, ["window_start", "window_end"])
 
 
 def refresh_dimension_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest views while enriching each micro-batch from freshly read dimensions."""
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "refresh_dimension_enrichment")
-    raw = ingest.unique_positions(read_topic(spark, TopicStore(path=t.path("view_messages")),
-                                             PRODUCT_VIEWS.topic, starting="earliest"))
+    raw = read_topic(spark, TopicStore(path=t.path("view_messages")), PRODUCT_VIEWS.topic,
+                     starting="earliest")
 
     def enrich(batch, shoppers, catalog):
         parsed = parse_records(batch, PRODUCT_VIEWS) \

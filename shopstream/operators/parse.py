@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shopstream.functions import iso_timestamp, json_int, json_long, json_money
+from shopstream.functions import (
+    iso_timestamp,
+    json_alone,
+    json_field,
+    json_int,
+    json_long,
+    json_money,
+    json_payload,
+)
 from shopstream.schemas import PRODUCT_VIEWS, PURCHASES, SIDE_FEEDS, Feed
 
 _TYPERS = {
@@ -43,23 +51,27 @@ def parse_records(messages: DataFrame, feed: Feed, value: str = "value") -> Data
     record's location ``source_partition``, ``source_offset`` and
     ``broker_time``. Input rows are kept one for one.
 
-    The payload is parsed once per row by ``json_tuple``, a generator: its
-    text outputs are typed above it, and filters on typed fields cannot be
-    pushed beneath it, so the parse is never repeated per field. A payload
+    The payload is parsed once per row and its fields are read once, each inside a
+    generator: filters on typed fields cannot be pushed beneath one, so neither
+    step is repeated for the many expressions above. A payload
     that is not a JSON object (malformed, empty, an array or a scalar) yields
     nulls for every field.
     """
     wire = [f"_w_{n}" for n in feed.names]
     passthrough = [c for c in messages.columns if c not in ("partition", "offset", "timestamp")]
-    df = (messages.withColumn("raw", F.col(value).cast("string"))
-          .select(*passthrough, "raw",
-                  F.col("partition").alias("source_partition"),
-                  F.col("offset").alias("source_offset"),
-                  F.col("timestamp").alias("broker_time"),
-                  F.json_tuple(F.col("raw"), *feed.names).alias(*wire)))
+    located = ["raw", "source_partition", "source_offset", "broker_time"]
+    df = (messages.select(*passthrough, F.col(value).cast("string").alias("raw"),
+                          F.col("partition").alias("source_partition"),
+                          F.col("offset").alias("source_offset"),
+                          F.col("timestamp").alias("broker_time"),
+                          F.explode_outer(F.array(json_payload(value))).alias("_payload"))
+          .select(*passthrough, *located, F.inline_outer(F.array(F.struct(
+              json_alone("_payload").alias("_alone"),
+              *(json_field("_payload", n).alias(w)
+                for n, w in zip(feed.names, wire, strict=True)))))))
     any_known = F.greatest(*[F.col(w).isNotNull() for w in wire]) if len(wire) > 1 \
         else F.col(wire[0]).isNotNull()
-    parseable = F.coalesce(any_known, F.lit(False))
+    parseable = F.coalesce(any_known & F.col("_alone"), F.lit(False))
     typed = [F.when(parseable, _TYPERS[kind](F.col(w))).alias(feed.column(name))
              for (name, kind), w in zip(feed.fields, wire)]
     return df.select(*passthrough, "raw", *typed, parseable.alias("parseable"),

@@ -6,14 +6,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from shopstream.functions import iso_timestamp, region_of
+from shopstream.functions import iso_timestamp, json_alone, json_field, json_payload, region_of
 from shopstream.operators.dedupe import content_columns
 
-_EVENT_TIME_FIELDS = StructType([StructField("date_time", StringType()),
-                                 StructField("timestamp", StringType())])
-
 
 def feed_quality_summary(*message_tables: DataFrame) -> DataFrame:
     """Per topic: records, distinct positions, replays, retries, unparseable
@@ -27,14 +23,13 @@ def feed_quality_summary(*message_tables: DataFrame) -> DataFrame:
     the same partition.
     """
     msgs = reduce(lambda a, b: a.unionByName(b),
-                  [m.select("topic", "partition", "offset", "timestamp", "value")
+                  [m.select("topic", "partition", "offset", "timestamp", "value",
+                            F.explode_outer(F.array(json_payload("value"))).alias("_payload"))
                    for m in message_tables])
-    raw = F.col("value").cast("string")
-    keys = F.json_object_keys(raw)
-    parseable = F.coalesce(F.col("value").isNotNull() & F.is_valid_utf8(raw)
-                           & keys.isNotNull() & (F.size(keys) > 0), F.lit(False))
-    times = F.from_json(raw, _EVENT_TIME_FIELDS)
-    event_time = F.coalesce(iso_timestamp(times["date_time"]), iso_timestamp(times["timestamp"]))
+    fields = F.try_variant_get("_payload", "$[0]", "map<string,variant>")
+    parseable = F.coalesce((F.size(fields) > 0) & json_alone("_payload"), F.lit(False))
+    event_time = F.coalesce(*(iso_timestamp(json_field("_payload", name))
+                              for name in ("date_time", "timestamp")))
     late = parseable & (event_time < F.col("timestamp") - F.expr("INTERVAL 1 HOUR"))
     positions = (msgs.select("topic", "partition", "offset", "timestamp",
                              parseable.alias("_ok"), F.coalesce(late, F.lit(False)).alias("_late"),

@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC and let adaptive execution re-plan joins and skew."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A JSON object may repeat a key; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -52,6 +54,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on any storage that Spark reads."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(jvm_path) and files.getFileStatus(jvm_path).isDirectory()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (through Hadoop's file system, so any
     shared storage works). Only for folders from ``new_work_dir`` in this run."""

@@ -9,13 +9,13 @@ depend on the transport.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import encode_json
+from shopstream.session import is_folder
 from shopstream.schemas import MESSAGE_SCHEMA
 
 
@@ -30,9 +30,9 @@ class TopicStore:
     options: dict = field(default_factory=dict)
 
 
-def _stream_path(path: str) -> str:
+def _stream_path(spark: SparkSession, path: str) -> str:
     """A file stream needs a folder or a glob; a single file becomes a one-file glob."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -56,7 +56,7 @@ def read_topic(spark: SparkSession, source: TopicStore, topic: str, starting: st
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**source.options)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(_stream_path(source.path)).where(F.col("topic") == topic)
+    return reader.parquet(_stream_path(spark, source.path)).where(F.col("topic") == topic)
 
 
 def kafka_options(bootstrap_servers: str, **extra) -> dict:

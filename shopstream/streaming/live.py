@@ -17,13 +17,12 @@ Two forms of each windowed KPI:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions import line_revenue, revenue_total, stamp_processing_time
+from shopstream.functions import line_revenue, revenue_total
 from shopstream.operators.ordering import ordered_scan
-from shopstream.session import new_work_dir, remove_own_folder
+from shopstream.session import new_work_dir, path_exists, remove_own_folder
 from shopstream.sources.stores import batch_writer, checkpoint_tag
 
 ARRIVAL_ORDER = ["broker_time", "source_partition", "source_offset"]
@@ -142,13 +141,19 @@ VIEW_FINALS = {"views": lambda: F.col("views"),
                                                F.col("_duration_sum") / F.col("_duration_n"))}
 
 
-def _previous(spark: SparkSession, path: str, batch_id: int):
-    """The state a previous micro-batch left at ``path``, or None before the first."""
-    try:
-        return (spark.read.parquet(path).where(F.col("batch_id") == batch_id - 1)
-                .drop("query_id", "batch_id"))
-    except AnalysisException:
+def _previous(spark: SparkSession, path: str, batch_id: int, schema=None):
+    """The state that the previous micro-batch left at ``path``, or None before the first.
+
+    Only that batch's folder is read. Without ``schema``, a missing folder is an
+    error: state that was lost must not pass for a fresh start. With it, the folder
+    may be absent, for a batch that left no rows.
+    """
+    if batch_id == 0:
         return None
+    folder = f"{path}/batch_id={batch_id - 1}"
+    if schema is None or path_exists(spark, folder):
+        return spark.read.parquet(folder)
+    return spark.createDataFrame([], schema)
 
 
 def start_exact_live_kpis(stream: DataFrame, ts: str, partials: dict, kpi_path: str,
@@ -167,10 +172,11 @@ def start_exact_live_kpis(stream: DataFrame, ts: str, partials: dict, kpi_path:
     """
     spark = stream.sparkSession
     tag = checkpoint_tag(checkpoint)
+    written: list[int] = []  # batches whose state this run wrote
     groups = ["window_start", "window_end", *by]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior_high = _previous(spark, f"{state_path}/high", batch_id)
+        prior_high = _previous(spark, f"{state_path}/high/query_id={tag}", batch_id)
         prior = (prior_high.select("high").scalar() if prior_high is not None
                  else F.lit(None).cast("timestamp"))
         # The ranged rows live in a folder of this attempt, removed once the batch is done.
@@ -186,7 +192,7 @@ def start_exact_live_kpis(stream: DataFrame, ts: str, partials: dict, kpi_path:
                  .agg(*[make().alias(name) for name, make in partials.items()])
                  .select(F.col("w.start").alias("window_start"),
                          F.col("w.end").alias("window_end"), *by, *partials))
-        still_open = _previous(spark, f"{state_path}/open", batch_id)
+        still_open = _previous(spark, f"{state_path}/open/query_id={tag}", batch_id, fresh.schema)
         merged = fresh if still_open is None else fresh.unionByName(still_open)
         # Sums are cast back so every batch's state has the same column types.
         types = {f.name: f.dataType for f in fresh.schema.fields}
@@ -195,17 +201,23 @@ def start_exact_live_kpis(stream: DataFrame, ts: str, partials: dict, kpi_path:
         high = scanned.agg(F.greatest(F.max(ts), prior).alias("high"))
         write_high = batch_writer(f"{state_path}/high", tag=tag)
         write_high(high, batch_id)
-        closed = (spark.read.parquet(f"{state_path}/high").where(F.col("batch_id") == batch_id)
-                  .select("high").scalar() - _interval(allowance))
+        own = f"query_id={tag}/batch_id={batch_id}"
+        closed = (spark.read.parquet(f"{state_path}/high/{own}").select("high").scalar() - _interval(allowance))
         flagged = merged.withColumn("_closed", F.coalesce(F.col("window_end") <= closed,
                                                           F.lit(False)))
         batch_writer(f"{state_path}/windows", tag=tag)(flagged, batch_id)
-        windows = (spark.read.parquet(f"{state_path}/windows")
-                   .where(F.col("batch_id") == batch_id).drop("query_id", "batch_id"))
+        windows = _previous(spark, f"{state_path}/windows/query_id={tag}", batch_id + 1,
+                            flagged.schema)
         batch_writer(f"{state_path}/open", tag=tag)(
             windows.where(~F.col("_closed")).drop("_closed"), batch_id)
         batch_writer(kpi_path, tag=tag)(windows.where(F.col("_closed")).drop("_closed"), batch_id)
         remove_own_folder(spark, scan_dir)
+        # A retry needs the state of the batch before; what this run wrote earlier can go.
+        for old in [b for b in written if b < batch_id - 1]:
+            written.remove(old)
+            for name in ("high", "open", "windows"):
+                remove_own_folder(spark, f"{state_path}/{name}/query_id={tag}/batch_id={old}")
+        written.append(batch_id)
 
     return (stream.writeStream.outputMode("append").foreachBatch(process)
             .option("checkpointLocation", checkpoint)
@@ -246,6 +258,22 @@ def latest_restatement(spark: SparkSession, table: str) -> DataFrame:
     return written.where(F.col("batch_id") == last).drop("query_id", "batch_id")
 
 
+def _write_changes(result: DataFrame, table: str, checkpoint: str, trigger):
+    """Write the windows that each micro-batch changed; ``latest_windows`` reads them."""
+    return (result.writeStream.outputMode("update")
+            .foreachBatch(batch_writer(table, tag=checkpoint_tag(checkpoint)))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def latest_windows(spark: SparkSession, table: str, window: list[str]) -> DataFrame:
+    """Each window as the last micro-batch that changed it left it."""
+    written = spark.read.parquet(table)
+    values = [c for c in written.columns if c not in (*window, "query_id", "batch_id")]
+    return (written.groupBy(*window).agg(F.max_by(F.struct(*values), "batch_id").alias("_last"))
+            .select(*window, "_last.*"))
+
+
 def start_active_customers(stream: DataFrame, table: str, checkpoint: str, window: str = "1 hour",
                            rsd: float = 0.01, trigger: dict | None = None):
     """Approximate distinct customers and exact views per event-time window."""
@@ -253,19 +281,20 @@ def start_active_customers(stream: DataFrame, table: str, checkpoint: str, windo
               .agg(F.approx_count_distinct("customer_id", rsd).alias("active_customers"),
                    F.count(F.lit(1)).alias("views"))
               .select(F.col("w.start").alias("window_start"), "active_customers", "views"))
-    return _restate(result, table, checkpoint, trigger)
+    return _write_changes(result, table, checkpoint, trigger)
 
 
 def start_processing_time_counts(stream: DataFrame, table: str, checkpoint: str,
                                  window: str = "1 minute", delay: str = "2 hours",
                                  trigger: dict | None = None):
-    """Views per window of arrival (processing) time, watermarked on arrival time."""
-    stamped = stamp_processing_time(stream).withWatermark("processing_time", delay)
-    result = (stamped.groupBy(F.window("processing_time", window).alias("w"))
+    """Views per window of the arrival time that the ingest stored, watermarked on it,
+    so that the state of past windows is dropped."""
+    result = (stream.withWatermark("processing_time", delay)
+              .groupBy(F.window("processing_time", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("views"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "views"))
-    return _restate(result, table, checkpoint, trigger)
+    return _write_changes(result, table, checkpoint, trigger)
 
 
 def start_dedupe(stream: DataFrame, table: str, checkpoint: str, key: str = "transaction_id",

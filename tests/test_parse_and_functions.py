@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shopstream.functions import derive_email, encode_json, iso_format, region_of, title_case
 from shopstream.operators.parse import (distinct_records, parse_records, rejected_records,
                                         stored_records)
-from shopstream.schemas import PRODUCT_VIEWS, PURCHASES
+from shopstream.plans.quality import feed_quality_summary
+from shopstream.schemas import MESSAGE_SCHEMA, PRODUCT_VIEWS, PURCHASES
 from shopstream.sources.tables import ShopTables
 
 BROKER = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -95,3 +96,31 @@ def test_json_encoding_round_trips_nulls_and_microseconds(spark):
     value = df.select(encode_json(F.col("view_id"), F.col("cname"),
                                   iso_format("t").alias("timestamp")).alias("v")).first().v
     assert value.decode() == '{"view_id":1,"cname":null,"timestamp":"2024-03-01T09:58:00.123456"}'
+
+
+def test_payload_rules_for_prices_and_malformed_text(spark):
+    # Made-up payloads, some of them deliberately broken.
+    payloads = {
+        b'{"customer_id": 7, "price": 12345678.90}': ("7", "12345678.90"),
+        b'{"customer_id": 7, "price": 10000000.00}': ("7", "10000000.00"),
+        b'{"customer_id": "7", "price": 0.0001}': ("7", "0.00"),
+        b'{"customer_id": 7} junk': None, b'{"customer_id": 7}}': None,
+        b"{'customer_id': 7}": None, b'[{"customer_id": 7}]': None, b'{"customer_id": 7},{}': None,
+        b'{"customer_id": 7, "pname": "\xff"}': None, b"": None, b"{}": None,
+    }
+    rows = [("transactions", 0, i, dt.datetime(2026, 1, 1), value)
+            for i, value in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    found = parse_records(messages, PURCHASES).orderBy("source_offset").collect()
+    for row, wanted in zip(found, payloads.values(), strict=True):
+        assert row.parseable == (wanted is not None), row.raw
+        if wanted:
+            assert (str(row.customer_id), str(row.price)) == wanted
+    unparseable = feed_quality_summary(messages).first().unparseable
+    assert unparseable == sum(wanted is None for wanted in payloads.values())
+
+
+def test_encoding_a_raw_timestamp_keeps_microseconds(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 9, 58, 0, 123456),)], "t timestamp")
+    assert df.select(encode_json(F.col("t")).alias("v")).first().v.decode() == \
+        '{"t":"2024-03-01T09:58:00.123456"}'

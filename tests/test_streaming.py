@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopstream.operators.enrich import enrich_transactions
@@ -145,11 +147,14 @@ def test_exact_live_kpis_do_not_depend_on_the_batch_cut(spark, medium, workdir):
         time.sleep(1.1)
     stream = (spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", 1)
               .parquet(f"{workdir}/feed/*"))
-    live.start_exact_live_kpis(stream, "date_time", live.SALES_PARTIALS, f"{workdir}/kpis",
-                               f"{workdir}/state", f"{workdir}/ck",
-                               keep=F.col("status") == "completed").awaitTermination()
-    batches = spark.read.parquet(f"{workdir}/state/high").select("batch_id").distinct().count()
-    assert batches == 4
+    query = live.start_exact_live_kpis(stream, "date_time", live.SALES_PARTIALS, f"{workdir}/kpis",
+                                       f"{workdir}/state", f"{workdir}/ck",
+                                       keep=F.col("status") == "completed")
+    query.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 4
+    # Only the versions that a retry of the last batch needs are left.
+    kept = spark.read.parquet(f"{workdir}/state/high").select("batch_id").distinct().collect()
+    assert sorted(r.batch_id for r in kept) == [2, 3]
     got = sorted(live.finished_windows(spark, f"{workdir}/kpis", live.SALES_FINALS).collect())
     assert got == expected
     # Each batch removed the folder of its own ordered scan.
@@ -157,3 +162,54 @@ def test_exact_live_kpis_do_not_depend_on_the_batch_cut(spark, medium, workdir):
     from shopstream.session import checkpoint_root
     scans = checkpoint_root(spark).replace("file:", "") + "/shopstream/live_kpis_scan"
     assert not os.path.isdir(scans) or os.listdir(scans) == []
+
+
+def test_records_weeks_apart_are_each_stored_or_refused_once(spark, workdir):
+    topics, ck = f"{workdir}/topics", f"{workdir}/ck"
+    store, rejects = f"{workdir}/store", f"{workdir}/rejects"
+    late, early = (dt.datetime(2026, 3, day, tzinfo=UTC) for day in (20, 1))
+    refused = {**view(9, early), "customer_id": None}
+    files = [[("product_views", 0, 0, late, view(1, late))],
+             [("product_views", 0, 1, late, view(2, late)), ("product_views", 0, 0, late, view(1, late))],
+             [("product_views", 1, 0, early, view(3, early)), ("product_views", 1, 1, early, refused)],
+             [("product_views", 1, 2, early, view(4, early)), ("product_views", 1, 1, early, refused)]]
+
+    def run():
+        ingest.run_ingest(spark, "product_views", TopicStore(path=topics), store, ck,
+                          rejects=rejects, max_per_trigger=1).awaitTermination()
+
+    for i, records in enumerate(files):
+        write_messages(spark, topics, records)
+        if i in (1, 3):  # two files a run, with a restart in between
+            run()
+    assert sorted(r.view_id for r in spark.read.parquet(store).collect()) == [1, 2, 3, 4]
+    assert [(r.source_partition, r.source_offset, r.reason)
+            for r in spark.read.parquet(rejects).collect()] == [(1, 1, "missing_customer_id")]
+
+
+def test_arrival_counts_use_the_stored_arrival_time(spark, workdir):
+    store = f"{workdir}/store"
+    for minute, n in ((0, 2), (30, 3)):
+        (spark.range(n).withColumn("processing_time", F.lit(dt.datetime(2026, 1, 1, 8, minute)))
+         .write.mode("append").parquet(store))
+    stream = spark.readStream.schema(spark.read.parquet(store).schema).parquet(store)
+    live.start_processing_time_counts(stream, f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    found = live.latest_windows(spark, f"{workdir}/out", ["window_start", "window_end"]).collect()
+    assert sorted((r.window_start.minute, r.views) for r in found) == [(0, 2), (30, 3)]
+
+
+def test_lost_live_state_is_an_error(spark, workdir):
+    with pytest.raises(AnalysisException):
+        live._previous(spark, f"{workdir}/high", 3)
+    assert live._previous(spark, f"{workdir}/high", 0) is None
+
+
+def test_active_customers_are_within_five_percent(spark, workdir):
+    store = f"{workdir}/store"
+    start = F.lit(dt.datetime(2026, 1, 1, 8))
+    (spark.range(20000).select((F.col("id") % 4000).alias("customer_id"), start.alias("event_time"))
+     .write.parquet(store))
+    stream = spark.readStream.schema(spark.read.parquet(store).schema).parquet(store)
+    live.start_active_customers(stream, f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    found = live.latest_windows(spark, f"{workdir}/out", ["window_start"]).first()
+    assert found.views == 20000 and abs(found.active_customers - 4000) <= 200
