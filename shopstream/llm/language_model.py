@@ -179,8 +179,9 @@ def train(texts: DataFrame, order: int = 3, frequent: int = 1 << 15,
         .groupBy("key").agg(F.sum("n").alias("n")), new_work_dir(spark, "word_counts"))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     top = counts.orderBy(F.desc("n"), "key").limit(frequent).toPandas()
-    if END.view(np.int64) not in set(top["key"]):  # only where there was no text
-        top.loc[len(top)] = (int(END), 0)
+    if int(END) not in set(top["key"]):  # the end has an id, however seldom it is
+        ends = counts.where(F.col("key") == int(END)).first()
+        top.loc[len(top)] = (int(END), ends.n if ends else 0)
     words = top["key"].to_numpy(dtype=np.int64).view(np.uint64)
     known = np.r_[totals.n - top["n"].sum(), top["n"]].astype(np.int64)
     by_hash = np.argsort(words)

@@ -77,7 +77,7 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray,
     keep = place <= (counts - length)[text]
     rolled = np.zeros(len(words), dtype=np.uint64)
     for step in range(size):
-        rolled[:len(words) - step] = (rolled[:len(words) - step] * _SPREAD
-                                      + np.where(step < length[text], np.roll(words, -step),
-                                                 np.uint64(1))[:len(words) - step])
+        # What wraps around at the end lies beyond the text and is not used.
+        rolled = rolled * _SPREAD + np.where(step < length[text], np.roll(words, -step),
+                                             np.uint64(1))
     return mix(rolled[keep]), np.where(counts > 0, counts - length + 1, 0)
