@@ -216,11 +216,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "start", "stop", "string_a", "string_b"])
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int = 8 << 20):
+def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int = 2 << 20):
     """Sorted contexts in runs of about ``size`` bytes that never part one anchor's shard."""
     held: list[pa.RecordBatch] = []
     total = 0
-    for part in documents.slices(batches, 1 << 20, "bytes"):
+    for part in documents.slices(batches, 1 << 19, "bytes"):
         if total >= size:
             key = part.column("shard_key").to_numpy()
             cut = int(np.searchsorted(key != held[-1].column("shard_key")[-1].as_py(), True))
