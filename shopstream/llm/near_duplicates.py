@@ -94,18 +94,28 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["u", "v"]).filter(pa.array(same))
 
 
-def _across(cell_rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one cell whose components differ and whose signatures agree."""
-    ids, parts, blocks, minima, (low, high) = cell_rows
+def _across(ids, parts, blocks, minima, low: int, high: int, best_only: bool):
+    """Pairs of one cell whose components differ and whose signatures agree, as two
+    arrays of ids; with ``best_only``, the most alike pair of any two components."""
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    rows = [np.zeros((3, 0), dtype=np.int64)]
     for i in left:
         others = right[(parts[right] != parts[i]) & ((low != high) | (right > i))]
         if len(others):
-            others = others[(minima[others] == minima[i]).sum(axis=1) >= LEAST_AGREEMENT]
-            yield np.minimum(ids[i], ids[others]), np.maximum(ids[i], ids[others])
-
-
-def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            agreed = (minima[others] == minima[i]).sum(axis=1)
+            others, agreed = others[agreed >= LEAST_AGREEMENT], agreed[agreed >= LEAST_AGREEMENT]
+            rows.append(np.stack([np.full(len(others), i), others, agreed]))
+    a, b, agreed = np.concatenate(rows, axis=1)
+    if best_only and len(a):
+        one, two = np.minimum(parts[a], parts[b]), np.maximum(parts[a], parts[b])
+        order = np.lexsort((-agreed, two, one))
+        first = np.r_[True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)]
+        a, b = a[order][first], b[order][first]
+    return np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
+
+
+def _compare_cells(batches: Iterator[pa.RecordBatch],
+                   best_only: bool) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted by cell; a cell may go on in the next batch."""
     held = None
     for batch in _with_end(batches):
@@ -123,9 +133,10 @@ def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found = []
         for start, stop in zip(cuts, ends, strict=True):
             rows = table.slice(start, stop - start)
-            found += _across((rows.column("id").to_numpy(), rows.column("component").to_numpy(),
-                              rows.column("block").to_numpy(), _minima(rows.column("minima")),
-                              keys[start][1:]))
+            found.append(_across(
+                rows.column("id").to_numpy(), rows.column("component").to_numpy(),
+                rows.column("block").to_numpy(), _minima(rows.column("minima")),
+                *keys[start][1:], best_only))
         if found:
             u, v = (np.concatenate(side) for side in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
@@ -161,6 +172,25 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                       new_work_dir(pairs.sparkSession, "links"))
 
 
+def _cells(shared: DataFrame, found: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, dealt into sorted cells:
+    each block of a bucket meets each other block, and itself, in one cell."""
+    placed = shared.select("bucket", "id", "n").join(
+        found.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("a"),
+                                          F.max("component").alias("b")).where("a != b"))
+    blocks = F.ceil(F.col("n") / CELL).cast("int")
+    return (placed.join(mixed.select("bucket"), "bucket")
+            .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("bucket", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high"), "block", "id", "component")
+            .join(leaders.withColumnRenamed("doc_id", "id"), "id")
+            .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+            .select("bucket", "low", "high", "block", "id", "component", "minima"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest id that links of at least ``percent`` Jaccard similarity reach.
@@ -195,25 +225,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = _links(near.mapInArrow(_alike, "u bigint, v bigint"), texts, percent)
     found = connected_components(links)
 
-    placed = shared.select("bucket", "id", "n").join(
-        found.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("a"),
-                                          F.max("component").alias("b")).where("a != b"))
-    blocks = F.ceil(F.col("n") / CELL).cast("int")
-    cells = (placed.join(mixed.select("bucket"), "bucket")
-             .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("bucket", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"), "block", "id", "component")
-             .join(leaders.withColumnRenamed("doc_id", "id"), "id"))
-    more = (cells.repartition("bucket", "low", "high")
-            .sortWithinPartitions("bucket", "low", "high")
-            .select("bucket", "low", "high", "block", "id", "component", "minima")
-            .mapInArrow(_compare_cells, "u bigint, v bigint").distinct())
-    more = save_table(more.join(tested, ["u", "v"], "left_anti"), new_work_dir(spark, "pairs"))
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(_links(more, texts, percent)))
+    # First the most alike pair of any two components, which joins most that belong
+    # together; then every pair that is still between components.
+    for best_only in (True, False):
+        def compare(batches, best_only=best_only):
+            return _compare_cells(batches, best_only)
+
+        more = _cells(shared, found, leaders).mapInArrow(compare, "u bigint, v bigint").distinct()
+        more = save_table(more.join(tested, ["u", "v"], "left_anti"), new_work_dir(spark, "pairs"))
+        if not more.isEmpty():
+            links = links.unionByName(_links(more, texts, percent))
+            tested = tested.unionByName(more)
+            found = connected_components(links)
     classes = members.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component_id")).distinct()
     return signed.select("doc_id", "n_shingles").join(classes, "doc_id", "left").select(
