@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import documents
 from shopstream.llm.components import connected_components
-from shopstream.llm.words import mix, shingle_hashes, word_hashes
+from shopstream.llm.words import mix, shingle_hashes, sums, word_hashes
 from shopstream.session import new_work_dir
 from shopstream.sources.stores import save_table
 
 BANDS, ROWS = 32, 4  # a pair at 0.75 shares a band but once in 190,000 times
 PERCENT = 75
 LEAST_AGREEMENT = 72  # of 128 minima; five deviations below 0.75
+SKETCH = 512  # least shingle hashes that tell a text's similarity to others closely
 CELL = 1000  # members of a bucket that one task compares with as many others
 
 _SIGNED = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, minima binary"
@@ -72,15 +73,20 @@ def _minima(column: pa.Array) -> np.ndarray:
     return documents.joined_bytes(column).view(np.uint32).reshape(-1, BANDS * ROWS)
 
 
+def _band_keys(minima: np.ndarray) -> np.ndarray:
+    """The bucket of each signature in each band: one row per signature."""
+    rows = minima.astype(np.uint64).reshape(-1, BANDS, ROWS)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
+    for i in range(ROWS):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
+    return keys.view(np.int64)
+
+
 def _band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            rows = _minima(batch.column("minima")).astype(np.uint64).reshape(-1, BANDS, ROWS)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-            for i in range(ROWS):
-                keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, i])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)),
+                [pa.array(_band_keys(_minima(batch.column("minima"))).ravel()),
                  pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS))],
                 names=["bucket", "id"])
 
@@ -94,9 +100,74 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["u", "v"]).filter(pa.array(same))
 
 
-def _across(ids, parts, blocks, minima, low: int, high: int, best_only: bool):
-    """Pairs of one cell whose components differ and whose signatures agree, as two
-    arrays of ids; with ``best_only``, the most alike pair of any two components."""
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in documents.slices(batches, 2 << 20):
+        sets, counts = shingle_sets(part.column("text"))
+        short = np.split((sets >> np.uint64(32)).astype(np.uint32), np.cumsum(counts)[:-1])
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array([s[:SKETCH].tobytes() for s in short], pa.binary())],
+            names=["doc_id", "sketch"])
+
+
+def possible_links(sketch: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sketches may belong to sets similar enough to this one's.
+
+    A sketch holds the ``SKETCH`` least hashes of a set, in order. Both sets are known up
+    to the lower end of their sketches: exactly, if they are small, and else as a sample
+    of their union, which is given five deviations.
+    """
+    if not len(sketch):
+        return np.zeros(len(others), dtype=bool)
+    whole = np.iinfo(np.uint32).max
+    ends = np.array([s[-1] if len(s) == SKETCH else whole for s in others], dtype=np.uint32)
+    if len(sketch) == SKETCH:
+        ends = np.minimum(ends, sketch[-1])
+    counts = np.array([len(s) for s in others])
+    values = np.concatenate(others)
+    known = values <= np.repeat(ends, counts)
+    at = np.minimum(np.searchsorted(sketch, values), len(sketch) - 1)
+    shared = sums((known & (sketch[at] == values)).astype(np.int64), counts)
+    union = (sums(known.astype(np.int64), counts)
+             + np.searchsorted(sketch, ends, side="right") - shared)
+    slack = np.where(ends < whole, 5 * np.sqrt(percent * (100 - percent) / np.maximum(union, 1)), 0)
+    return 100 * shared >= (percent - slack) * union
+
+
+def _best_across(ids, parts, blocks, minima, low: int, high: int):
+    """The most alike pair of each component of a cell with another one, as two arrays
+    of ids, if their signatures agree."""
+    a, b, agreed = _agreeing(parts, blocks, minima, low, high)
+    if len(a):
+        part = np.concatenate([parts[a], parts[b]])
+        order = np.lexsort((-np.tile(agreed, 2), part))
+        best = np.unique(order[np.r_[True, np.diff(part[order]) != 0]] % len(a))
+        a, b = a[best], b[best]
+    return np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
+
+
+def _all_across(ids, parts, blocks, minima, sketches, bucket: int, low: int, high: int,
+                percent: int):
+    """All pairs of a cell that may link two components, as two arrays of ids. A pair
+    counts in the first bucket that it shares."""
+    a, b, _ = _agreeing(parts, blocks, minima, low, high)
+    keys = _band_keys(minima)
+    first = np.zeros(len(a), dtype=bool)
+    for i in range(0, len(a), 1 << 16):
+        same = keys[a[i:i + (1 << 16)]] == keys[b[i:i + (1 << 16)]]
+        first[i:i + (1 << 16)] = keys[a[i:i + (1 << 16)], same.argmax(axis=1)] == bucket
+    a, b = a[first], b[first]
+    keep = np.zeros(len(a), dtype=bool)
+    cuts = np.flatnonzero(np.diff(a, prepend=-1, append=-1))
+    for start, stop in zip(cuts, cuts[1:], strict=False):
+        keep[start:stop] = possible_links(sketches[a[start]],
+                                          [sketches[j] for j in b[start:stop]], percent)
+    a, b = a[keep], b[keep]
+    return np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
+
+
+def _agreeing(parts, blocks, minima, low: int, high: int) -> np.ndarray:
+    """Rows of a cell whose components differ and whose signatures agree, with the number
+    of equal minima."""
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     rows = [np.zeros((3, 0), dtype=np.int64)]
     for i in left:
@@ -105,18 +176,12 @@ def _across(ids, parts, blocks, minima, low: int, high: int, best_only: bool):
             agreed = (minima[others] == minima[i]).sum(axis=1)
             others, agreed = others[agreed >= LEAST_AGREEMENT], agreed[agreed >= LEAST_AGREEMENT]
             rows.append(np.stack([np.full(len(others), i), others, agreed]))
-    a, b, agreed = np.concatenate(rows, axis=1)
-    if best_only and len(a):
-        one, two = np.minimum(parts[a], parts[b]), np.maximum(parts[a], parts[b])
-        order = np.lexsort((-agreed, two, one))
-        first = np.r_[True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)]
-        a, b = a[order][first], b[order][first]
-    return np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])
+    return np.concatenate(rows, axis=1)
 
 
-def _compare_cells(batches: Iterator[pa.RecordBatch],
-                   best_only: bool) -> Iterator[pa.RecordBatch]:
-    """Rows arrive sorted by cell; a cell may go on in the next batch."""
+def _compare_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows arrive sorted by cell; a cell may go on in the next batch. Without sketches,
+    only the most alike pairs count."""
     held = None
     for batch in _with_end(batches):
         table = batch if held is None else pa.Table.from_batches(
@@ -133,10 +198,13 @@ def _compare_cells(batches: Iterator[pa.RecordBatch],
         found = []
         for start, stop in zip(cuts, ends, strict=True):
             rows = table.slice(start, stop - start)
-            found.append(_across(
-                rows.column("id").to_numpy(), rows.column("component").to_numpy(),
-                rows.column("block").to_numpy(), _minima(rows.column("minima")),
-                *keys[start][1:], best_only))
+            cell = (rows.column("id").to_numpy(), rows.column("component").to_numpy(),
+                    rows.column("block").to_numpy(), _minima(rows.column("minima")))
+            if "sketch" in rows.schema.names:
+                sketches = [np.frombuffer(s, np.uint32) for s in rows.column("sketch").to_pylist()]
+                found.append(_all_across(*cell, sketches, *keys[start], percent))
+            else:
+                found.append(_best_across(*cell, *keys[start][1:]))
         if found:
             u, v = (np.concatenate(side) for side in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
@@ -157,7 +225,8 @@ def _confirm(percent: int):
             keep = []
             for a, b in zip(*sides, strict=True):
                 shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+                keep.append(shared > 0 and
+                            100 * shared >= percent * (len(a) + len(b) - shared))
             yield part.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
     return run
 
@@ -172,23 +241,28 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                       new_work_dir(pairs.sparkSession, "links"))
 
 
-def _cells(shared: DataFrame, found: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, dealt into sorted cells:
-    each block of a bucket meets each other block, and itself, in one cell."""
+def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components, written out."""
     placed = shared.select("bucket", "id", "n").join(
         found.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("a"),
                                           F.max("component").alias("b")).where("a != b"))
+    return save_table(placed.join(mixed.select("bucket"), "bucket"),
+                      new_work_dir(shared.sparkSession, "mixed"))
+
+
+def _cells(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """Deal the members of buckets into sorted cells, with the columns of ``signed``:
+    each block of a bucket meets each other block, and itself, in one cell."""
     blocks = F.ceil(F.col("n") / CELL).cast("int")
-    return (placed.join(mixed.select("bucket"), "bucket")
-            .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    return (members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("bucket", F.least("block", "other").alias("low"),
                     F.greatest("block", "other").alias("high"), "block", "id", "component")
-            .join(leaders.withColumnRenamed("doc_id", "id"), "id")
+            .join(signed.withColumnRenamed("doc_id", "id"), "id")
             .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-            .select("bucket", "low", "high", "block", "id", "component", "minima"))
+            .select("bucket", "low", "high", "block", "id", "component", *signed.columns[1:]))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -225,13 +299,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = _links(near.mapInArrow(_alike, "u bigint, v bigint"), texts, percent)
     found = connected_components(links)
 
-    # First the most alike pair of any two components, which joins most that belong
+    # First the most alike pair of each component, which joins most that belong
     # together; then every pair that is still between components.
     for best_only in (True, False):
-        def compare(batches, best_only=best_only):
-            return _compare_cells(batches, best_only)
-
-        more = _cells(shared, found, leaders).mapInArrow(compare, "u bigint, v bigint").distinct()
+        mixed, signs = _mixed(shared, found), leaders
+        if not best_only:
+            needed = mixed.select(F.col("id").alias("doc_id")).distinct()
+            signs = leaders.join(texts.join(needed, "doc_id", "left_semi").mapInArrow(
+                _sketch, "doc_id bigint, sketch binary"), "doc_id")
+        more = _cells(mixed, signs).mapInArrow(
+            lambda batches: _compare_cells(batches, percent), "u bigint, v bigint").distinct()
         more = save_table(more.join(tested, ["u", "v"], "left_anti"), new_work_dir(spark, "pairs"))
         if not more.isEmpty():
             links = links.unionByName(_links(more, texts, percent))
