@@ -83,11 +83,14 @@ class FactorisationMachine:
     @classmethod
     def fit(cls, rows: list[np.ndarray], labels: np.ndarray, size: int, rank: int = 8,
             epochs: int = 12, rate: float = 0.1, decay: float = 1e-4):
-        """AdaGrad on the logistic loss over mini-batches of ``rows`` of feature numbers."""
+        """AdaGrad on the logistic loss over mini-batches of ``rows`` of feature numbers.
+        Both labels weigh the same in all, however rare one is."""
         random = np.random.default_rng(7)
         machine = cls(0.0, np.zeros(size), random.normal(0, 0.01, (size, rank)))
         if not len(rows):
             return machine
+        share = np.bincount(labels.astype(np.int64), minlength=2) / len(rows)
+        weight = 0.5 / np.maximum(share, 0.01)[labels.astype(np.int64)]
         seen_w, seen_v, seen_b = np.full(size, 1e-6), np.full((size, rank), 1e-6), 1e-6
         for _ in range(epochs):
             for batch in np.array_split(random.permutation(len(rows)), -(-len(rows) // 64)):
@@ -97,7 +100,8 @@ class FactorisationMachine:
                 text = np.repeat(np.arange(len(batch)), counts)
                 value = np.where(word, 1 / np.sqrt(np.maximum(np.bincount(text, word), 1))[text], 1)
                 margin, total = machine.margin(number, value, counts)
-                error = (1 / (1 + np.exp(-margin)) - labels[batch])[text] / len(batch)
+                error = (1 / (1 + np.exp(-margin)) - labels[batch]) * weight[batch] / len(batch)
+                error = error[text]
                 used, slot = np.unique(number, return_inverse=True)
                 step = np.bincount(slot, error * value) + decay * machine.weights[used]
                 pull = (error * value)[:, None] * (total[text]
