@@ -19,9 +19,10 @@ from shopstream.operators import dimensions
 from shopstream.operators.dedupe import compact
 from shopstream.operators.enrich import enrich_product_views
 from shopstream.operators.ordering import assign_ids, high_water_mark, latest_records
-from shopstream.operators.parse import parse_records, reject_reason, rejected_records
+from shopstream.operators.parse import (parse_records, refused_purchases, reject_reason,
+                                        rejected_records)
 from shopstream.plans import (behaviour, customers, feeds, maintenance, models, products, quality,
-                              sales)
+                              repairs, sales)
 from shopstream.schemas import (PRODUCT_VIEWS, PURCHASE_STORE_COLUMNS, PURCHASES,
                                 VIEW_STORE_COLUMNS)
 from shopstream.session import new_work_dir
@@ -458,6 +459,39 @@ def merge_purchases_into_history(spark: SparkSession, tables_dir: str) -> DataFr
     return stored.select(*PURCHASES.columns, "from_messages")
 
 
+def repair_lost_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the purchase store with its lost prices restored; return each row's price."""
+    t = _tables(spark, tables_dir)
+    repaired = repairs.repair_prices(t.purchase_history, t.view_history, t.product_catalog)
+    stored = save_table(repaired, new_work_dir(spark, "repair_lost_prices"))
+    return stored.select("doc_id", "product_id", "price", "price_source")
+
+
+def replay_rejected_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name refused purchases that lack only the product name and publish them again;
+    the others stay in a quarantine table."""
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "replay_rejected_purchases")
+    refused = save_table(refused_purchases(t.purchase_messages), f"{work}/refused")
+    judged = save_table(repairs.name_refused(refused, t.product_catalog), f"{work}/judged")
+    repairs.publish_once(judged.where("republished"), TopicStore(path=f"{work}/topics"),
+                         PURCHASES.topic, f"{work}/published")
+    save_table(refused.join(judged.where("republished"), repairs.POSITION, "left_anti"),
+               f"{work}/quarantine")
+    return judged
+
+
+def restate_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge newly arrived purchases into the history, written as a table, and restate
+    daily sales for the days they touch."""
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "restate_daily_sales")
+    merged = save_table(maintenance.merge_purchases(t.purchase_history, t.live_purchases),
+                        f"{work}/store")
+    before = maintenance.merge_purchases(t.purchase_history, t.live_purchases.limit(0))
+    return save_table(repairs.restated_days(before, merged), f"{work}/daily_sales")
+
+
 # Streams. Each job runs the stream to completion (availableNow) in a fresh
 # work folder under the checkpoint root and returns what it stored.
 

@@ -160,6 +160,12 @@ def rejected_records(messages: DataFrame, feed: Feed) -> DataFrame:
             .select("source_partition", "source_offset", "broker_time", "reason", "raw"))
 
 
+def refused_purchases(messages: DataFrame) -> DataFrame:
+    """Purchase records an ingest run refuses, with the fields that could be typed."""
+    refused = _validated(messages, PURCHASES).where(F.col("reason").isNotNull())
+    return distinct_parsed(refused).select(*PURCHASES.columns, *POSITION, "reason", "raw")
+
+
 def stored_purchases(messages: DataFrame) -> DataFrame:
     """Purchase rows an ingest run stores from topic ``transactions``."""
     return stored_records(messages, PURCHASES)

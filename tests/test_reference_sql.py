@@ -7,7 +7,8 @@ import pytest
 from compare import duckdb_rows, mismatches
 from shopstream import jobs
 from shopstream.operators import dimensions, ordering, parse
-from shopstream.plans import behaviour, customers, feeds, maintenance, products, quality, sales
+from shopstream.plans import (behaviour, customers, feeds, maintenance, products, quality, repairs,
+                              sales)
 from shopstream.streaming import live
 
 REFERENCE_SQL = {
@@ -77,6 +78,8 @@ REFERENCE_SQL = {
     "live_region_totals": live.LIVE_REGION_TOTALS_SQL,
     "demographic_sales": sales.DEMOGRAPHIC_SALES_SQL,
     "customer_churn_flags": behaviour.CUSTOMER_CHURN_FLAGS_SQL,
+    "repair_lost_prices": repairs.REPAIR_LOST_PRICES_SQL,
+    "restate_daily_sales": repairs.RESTATE_DAILY_SALES_SQL,
 }
 
 
