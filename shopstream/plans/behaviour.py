@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.plans.sales import completed
+from shopstream.sources.stores import computed_once
 
 _HOUR_US = 3_600_000_000
 _DAY_US = 24 * _HOUR_US
@@ -190,9 +191,11 @@ def churn_flags(purchases: DataFrame, factor: float = 3.0, accuracy: int = 10000
     own median gap between sales (buyers with one sale have no gap and are
     not flagged). The median is approximate, from a bounded sketch per
     customer, with rank error at most ``1/accuracy`` of the customer's gaps."""
-    per_customer = (completed(purchases).groupBy("customer_id")
+    purchases = computed_once(completed(purchases).select("customer_id", "date_time", "status"),
+                              "completed_sales")
+    per_customer = (purchases.groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("sales"), F.max("date_time").alias("last_sale")))
-    latest = completed(purchases).agg(F.max("date_time")).scalar()
+    latest = per_customer.agg(F.max("last_sale")).scalar()
     medians = sale_gaps(purchases).groupBy("customer_id").agg(
         F.percentile_approx("gap_days", 0.5, accuracy).alias("median_gap_days"))
     since = ((F.unix_micros(latest) - F.unix_micros("last_sale")) / F.lit(86_400_000_000.0))

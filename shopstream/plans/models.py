@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions import line_revenue
 from shopstream.plans.sales import completed
+from shopstream.sources.stores import computed_once
 
 
 def customer_features(customers: DataFrame, purchases: DataFrame, views: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def demand_forecast(purchases: DataFrame, horizon_days: int = 28) -> DataFrame:
     count 0) is scaled by a day-of-week factor. Both are aggregates, so the
     fit is one distributed pass per category, never a collected series.
     """
-    daily = daily_units(purchases)
+    daily = computed_once(daily_units(purchases), "daily_units")
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
     cats = daily.select("category").distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions import line_revenue, month_start, revenue_total
 from shopstream.operators.ordering import ordered_scan, top_k_per_group
+from shopstream.sources.stores import computed_once
 
 COMPLETED = "completed"
 CANCELED = "canceled"
@@ -178,6 +179,7 @@ def rfm_scores(tx: DataFrame) -> DataFrame:
                     .agg(F.to_date(F.max("date_time")).alias("_last"),
                          F.count(F.lit(1)).alias("frequency"),
                          revenue_total(line_revenue(), zero_if_empty=True).alias("monetary")))
+    per_customer = computed_once(per_customer, "buyers")
     latest = per_customer.agg(F.max("_last")).scalar()
     buyers = per_customer.agg(F.count(F.lit(1))).scalar()
     base = per_customer.withColumn("recency_days", F.datediff(latest, F.col("_last")).cast("int"))

@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.session import checkpoint_root
+from shopstream.session import checkpoint_root, new_work_dir
+
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 def append_collection(df: DataFrame, store: str, name: str, fmt: str = "parquet",
@@ -35,6 +37,12 @@ def save_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def computed_once(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result that a plan uses several times, so that what it comes
+    from is read once."""
+    return save_table(df, new_work_dir(df.sparkSession, label))
+
+
 def run_database(spark: SparkSession, label: str) -> str:
     """A fresh catalog database under the checkpoint folder, for one run's tables."""
     name = f"shop_{label}_{uuid.uuid4().hex[:12]}"
@@ -62,14 +70,19 @@ def checkpoint_tag(checkpoint: str) -> str:
 
 
 def batch_writer(store: str, rejects: str | None = None, transform=None, split=None,
-                 tag: str = "query"):
+                 tag: str = "query", fmt: str = "parquet", options: dict | None = None):
     """A ``foreachBatch`` function that stores each micro-batch idempotently.
 
     ``transform(batch_df, batch_id)`` prepares the rows; ``split`` returns
     ``(kept, rejected)`` when rejects go to their own table beside the store.
     Rows are partitioned by the checkpoint's ``tag`` and the batch id, and a
     batch overwrites only its own partition, so replaying it adds nothing.
+
+    A ``fmt`` other than a file format names a connector: rows are then appended to
+    the collections ``store`` and ``rejects``, and its ``options`` must say how a row
+    written again replaces the first (by ``query_id``, ``batch_id`` and its position).
     """
+    options = options or {}
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         rows = transform(batch_df, batch_id) if transform else batch_df
@@ -81,8 +94,13 @@ def batch_writer(store: str, rejects: str | None = None, transform=None, split=N
             outputs = [(kept, store)] + ([(rejected, rejects)] if rejects else [])
         try:
             for frame, path in outputs:
-                (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("query_id", "batch_id").parquet(path))
+                if fmt in FILE_FORMATS:
+                    (frame.write.format(fmt).mode("overwrite").options(**options)
+                     .option("partitionOverwriteMode", "dynamic")
+                     .partitionBy("query_id", "batch_id").save(path))
+                else:
+                    (frame.write.format(fmt).mode("append").options(**options)
+                     .option("collection", path).save())
         finally:
             if split is not None:
                 rows.unpersist()
@@ -92,7 +110,8 @@ def batch_writer(store: str, rejects: str | None = None, transform=None, split=N
 
 def stream_to_collection(sdf: DataFrame, store: str, checkpoint: str, rejects: str | None = None,
                          transform=None, split=None, trigger: dict | None = None,
-                         query_name: str | None = None):
+                         query_name: str | None = None, fmt: str = "parquet",
+                         options: dict | None = None):
     """Start a stream that appends each micro-batch to ``store`` idempotently.
 
     Returns the started ``StreamingQuery``; progress resumes from
@@ -100,7 +119,8 @@ def stream_to_collection(sdf: DataFrame, store: str, checkpoint: str, rejects: s
     """
     writer = (sdf.writeStream.outputMode("append")
               .foreachBatch(batch_writer(store, rejects, transform, split,
-                                         tag=checkpoint_tag(checkpoint)))
+                                         tag=checkpoint_tag(checkpoint), fmt=fmt,
+                                         options=options))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

@@ -66,19 +66,31 @@ def kafka_options(bootstrap_servers: str, **extra) -> dict:
     return opts
 
 
-def publish_topic(df: DataFrame, sink: TopicStore, topic: str | None = None) -> None:
+def publish_topic(df: DataFrame, sink: TopicStore, topic: str | None = None,
+                  checkpoint: str | None = None, trigger: dict | None = None):
     """Write each row's ``value`` as one unkeyed message.
 
     ``topic`` names the topic for every row; without it each row goes to the
-    topic in its own ``topic`` column.
+    topic in its own ``topic`` column. A streaming ``df`` is published continuously:
+    it needs a ``checkpoint``, and the started query is returned. In the file stand-in,
+    a stream needs a folder of its own.
     """
     out = df if topic is None else df.withColumn("topic", F.lit(topic))
     out = out.select("topic", "value")
+    if df.isStreaming:
+        if sink.format != "kafka":
+            out = out.withColumn("timestamp", F.current_timestamp())
+        writer = (out.writeStream.options(**sink.options).option("checkpointLocation", checkpoint)
+                  .trigger(**(trigger or {"availableNow": True})))
+        if sink.format == "kafka":
+            return writer.format("kafka").start()
+        return writer.format("parquet").partitionBy("topic").start(sink.path)
     if sink.format == "kafka":
         out.write.format("kafka").options(**sink.options).save()
-        return
+        return None
     (out.withColumn("timestamp", F.current_timestamp())
      .write.mode("append").options(**sink.options).partitionBy("topic").parquet(sink.path))
+    return None
 
 
 def route_topics(frames: dict) -> DataFrame:

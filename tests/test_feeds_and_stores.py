@@ -133,3 +133,19 @@ def test_published_views_parse_back_to_their_columns(spark, medium):
     left = sorted(map(tuple, published.select(*cols).collect()), key=repr)
     right = sorted(map(tuple, back.select(*cols).collect()), key=repr)
     assert left == right
+
+
+def test_streams_publish_to_topics_and_store_in_other_formats(spark, medium, workdir):
+    from shopstream.sources.stores import stream_to_collection
+    from shopstream.sources.topics import TopicStore, publish_topic, read_topic
+    source = TopicStore(path=f"{medium}/purchase_messages.parquet")
+    messages = read_topic(spark, source, "transactions")
+    sink = TopicStore(path=f"{workdir}/topics")
+    for _ in range(2):  # the second query resumes and finds nothing new
+        publish_topic(messages, sink, "copied", checkpoint=f"{workdir}/published") \
+            .awaitTermination()
+        stream_to_collection(messages.select("partition", "offset"), f"{workdir}/store",
+                             f"{workdir}/stored", fmt="orc").awaitTermination()
+    expected = spark.read.parquet(source.path).where("topic = 'transactions'").count()
+    assert spark.read.parquet(sink.path).where("topic = 'copied'").count() == expected
+    assert spark.read.orc(f"{workdir}/store").count() == expected
