@@ -219,3 +219,31 @@ def test_empty_tables_give_empty_results(spark):
                    language_model.score(docs, trie, counts), contamination.find_leaks(docs, benchmark),
                    packing.pack(packing.token_pieces(docs, tokens.default_file()))):
         assert result.count() == 0
+
+
+def test_sketches_never_rule_out_a_link():
+    random = np.random.default_rng(3)
+    size = near_duplicates.SKETCH
+    for n in (5, 100, size, 20 * size):
+        pool = np.unique(random.integers(0, 1 << 32, 2 * n, dtype=np.uint32))
+        base = np.sort(random.choice(pool, n, replace=False))
+        others = []
+        for kept in np.linspace(0.3, 1, 30):
+            mine = random.choice(base, max(int(kept * n), 1), replace=False)
+            others.append(np.union1d(mine, random.choice(pool, n // 20)))
+        shared = np.array([len(np.intersect1d(base, o)) for o in others])
+        linked = 100 * shared >= 75 * np.array([len(np.union1d(base, o)) for o in others])
+        found = near_duplicates.possible_links(base[:size], [o[:size] for o in others], 75)
+        assert not (linked & ~found).any()
+        if n < size // 2:
+            assert (linked == found).all()
+
+
+def test_links_inside_a_mixed_bucket_are_all_found(spark):
+    """A chain of texts, each like the next only, and one that resembles none enough."""
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[i * 12:i * 12 + 200]) for i in range(8)]
+    texts.append(" ".join(words[:110] + [f"x{i}" for i in range(90)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {**dict.fromkeys(range(8), 0), 8: 8}
