@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from shopstream.llm import documents
 from shopstream.llm.elias_fano import EliasFano
 from shopstream.llm.words import sums, word_hashes
+from shopstream.operators.ordering import ordered_scan
 from shopstream.session import new_work_dir
 from shopstream.sources.stores import save_table
 
@@ -166,6 +168,14 @@ def mapped(trie: Trie) -> Trie:
     return trie
 
 
+def _commonest(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The ``most`` common keys with their counts, the commonest first. They are ranked by a
+    distributed sort, so that the driver sees no others."""
+    ranked = ordered_scan(counts, [F.col("n").desc(), F.col("key").asc()], position="rank")
+    found = ranked.where(F.col("rank") <= most).select("key", "n").toArrow().to_pandas()
+    return found.sort_values(["n", "key"], ascending=[False, True], ignore_index=True)
+
+
 def train(texts: DataFrame, order: int = 3, frequent: int = 1 << 15,
           most: int = 1 << 20) -> tuple[Trie, DataFrame]:
     """Learn from all of ``texts``. Returns the trie and the table of word counts.
@@ -178,7 +188,7 @@ def train(texts: DataFrame, order: int = 3, frequent: int = 1 << 15,
         texts.mapInArrow(_counted(lambda t: _tokens(t)[0]), "key bigint, n bigint")
         .groupBy("key").agg(F.sum("n").alias("n")), new_work_dir(spark, "word_counts"))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = counts.orderBy(F.desc("n"), "key").limit(frequent).toPandas()
+    top = _commonest(counts, frequent)
     if int(END) not in set(top["key"]):  # the end has an id, however seldom it is
         ends = counts.where(F.col("key") == int(END)).first()
         top.loc[len(top)] = (int(END), ends.n if ends else 0)
@@ -196,8 +206,8 @@ def train(texts: DataFrame, order: int = 3, frequent: int = 1 << 15,
             keys = list(trie.paths(trie.word_ids(tokens), sizes))[depth - 2]
             return keys[keys >= 0]
         found = (texts.mapInArrow(_counted(keys_of), "key bigint, n bigint")
-                 .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
-                 .orderBy(F.desc("n"), "key").limit(most).toPandas().sort_values("key"))
+                 .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
+        found = _commonest(found, most).sort_values("key")
         keys, n = found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
         lower = _shorter(trie, keys)
         trie.add_level(keys, n, context_counts, lower)
