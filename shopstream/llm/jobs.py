@@ -95,7 +95,7 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of each text, by a model of the documents outside one fold."""
     docs = documents.read(spark, tables_dir)
     held_out = documents.fold(MODEL_FOLDS) == MODEL_HELD_OUT
-    trie, counts = language_model.train(documents.texts(docs).where(~held_out))
-    found = language_model.score(docs, trie, counts)
+    model = language_model.train(documents.texts(docs).where(~held_out))
+    found = language_model.score(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score")

@@ -1,273 +1,232 @@
-"""An n-gram language model of a corpus, kept as an Elias-Fano trie.
-
-Frequent words have ids; the rest share one, and each is then told apart by its
-own count. A level of the trie holds n-grams as ascending keys, (place of the context in
-the level above, id), with quantised probabilities and back-off weights. The levels
-lie in one file that each executor maps into memory. Counts come from all training
-texts; level by level, only n-grams whose parts were kept are counted.
+"""An n-gram language model of a corpus, kept as shards of an Elias-Fano trie.
+
+Every word and every n-gram of the training texts counts, however seldom it is. An
+n-gram belongs to the shard of its context. A shard is built in one task and numbers its
+contexts and words; its n-grams are ascending keys, (number of the context, number of
+the word), with their counts. Texts are scored in slices: a slice asks each shard for the
+n-grams it holds, once each, and takes the answers back. So neither the driver nor any one
+task needs the whole model.
 """
 
 from __future__ import annotations
 
-import tempfile
+import io
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import SparkFiles
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import documents
 from shopstream.llm.elias_fano import EliasFano
-from shopstream.llm.words import sums, word_hashes
-from shopstream.operators.ordering import ordered_scan
+from shopstream.llm.words import mix, sums, word_hashes
 from shopstream.session import new_work_dir
 from shopstream.sources.stores import save_table
 
 END = np.uint64(0x0123456789ABCDEF)  # stands for the end of a text among word hashes
-RARE = 0  # the id that infrequent words share
 DISCOUNT = 0.75
-_SCORED = ("doc_id bigint, n_tokens bigint, n_frequent bigint, count_logs double, "
-           "model_logs double, rare array<bigint>")
+SLICE = 4 << 20  # bytes of text in a slice, and of training text for a shard
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_ASKED = "length int, shard int, slice bigint, contexts binary, words binary, counts binary"
+_ANSWERS = "length int, shard int, slice bigint, shares binary, left binary, totals binary"
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+
+
+@dataclass
+class Model:
+    """The shards, a table under the checkpoint folder, and the size of the training texts."""
+
+    shards: DataFrame
+    n_shards: int
+    order: int
+    n_tokens: int
+    n_words: int
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts with an end after each, and the tokens per text."""
-    words, counts = word_hashes(texts)
+    rows = pa.RecordBatch.from_arrays([texts], names=["text"])
+    parts = [word_hashes(part.column("text")) for part in documents.slices([rows], 1 << 20)]
+    words = np.concatenate([np.zeros(0, np.uint64), *(part[0] for part in parts)])
+    counts = np.concatenate([np.zeros(0, np.int64), *(part[1] for part in parts)])
     return np.insert(words, np.cumsum(counts), END), counts + 1
 
 
-def _merged(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, slot = np.unique(np.concatenate([t[0] for t in tables]), return_inverse=True)
-    return keys, np.bincount(slot, np.concatenate([t[1] for t in tables])).astype(np.int64)
-
+def _contexts(tokens: np.ndarray, sizes: np.ndarray,
+              length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the tokens that have ``length`` tokens before them, and a hash of
+    those. Before a text stands an end, as after the text before it."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.flatnonzero(place >= length - 1)
+    hashes = tokens[at - length]
+    for back in range(length - 1, 0, -1):
+        hashes = mix(hashes * _SPREAD + tokens[at - back])
+    return at, hashes
+
+
+def _distinct(contexts: np.ndarray, words: np.ndarray):
+    """Distinct n-grams by ascending context, ``(contexts, words, counts)``, and the place
+    of each given one among them. Their order depends on nothing but the n-grams."""
+    _, first, slot, n = np.unique(mix(contexts * _SPREAD + words), return_index=True,
+                                  return_inverse=True, return_counts=True)
+    order = np.argsort(contexts[first], kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    first = first[order]
+    return contexts[first], words[first], n[order], place[slot]
+
+
+def _by_shard(tokens: np.ndarray, sizes: np.ndarray, order: int, n_shards: int,
+              number: int) -> pa.Table:
+    """The distinct n-grams of a slice: one row for each length of context and shard."""
+    rows = []
+    for length in range(1, order):
+        at, hashes = _contexts(tokens, sizes, length)
+        contexts, words, n, _ = _distinct(hashes, tokens[at])
+        # Shards are ranges of context hashes, so each has a run of the n-grams.
+        shards = ((contexts >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
+        cuts = np.searchsorted(shards, np.arange(n_shards + 1, dtype=np.uint64))
+        rows += [(length, shard, number, contexts[a:b].tobytes(), words[a:b].tobytes(),
+                  n[a:b].tobytes())
+                 for shard, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+    kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    names = [field.split()[0] for field in _ASKED.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+
+def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(documents.joined_bytes(chunk).view(kind)
+                                                for chunk in column.chunks)])
+
+
+def _build(table: pa.Table) -> pa.Table:
+    """One shard from the n-grams that all slices have for it."""
+    contexts, above = np.unique(_joined(table["contexts"], np.uint64), return_inverse=True)
+    words, last = np.unique(_joined(table["words"], np.uint64), return_inverse=True)
+    keys, slot = np.unique(above * len(words) + last, return_inverse=True)
+    counts = np.bincount(slot, _joined(table["counts"], np.int64)).astype(np.int64)
+    above = keys // len(words)
+    totals = np.bincount(above, counts).astype(np.int64)
+    trie, file = EliasFano.of(keys), io.BytesIO()
+    np.savez(file, contexts=contexts, words=words, counts=counts, totals=totals,
+             followers=np.bincount(above), low=trie.low, high=trie.high, zeros=trie.zeros,
+             shift=trie.shift)
+    return pa.table({"length": table["length"][:1], "shard": table["shard"][:1],
+                     "n_contexts": [len(contexts)], "n": [int(totals.sum())],
+                     "trie": pa.array([file.getvalue()], pa.binary())})
+
+
+def _find(values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The place of each asked value among ascending ones, or -1."""
+    place = np.minimum(np.searchsorted(values, asked), len(values) - 1)
+    return np.where(values[place] == asked, place, -1)
+
+
+def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+    """For each n-gram asked of a shard: its discounted share of its context, what the
+    context leaves over for shorter ones, and how often the context occurs."""
+    out = []
+    held = np.load(io.BytesIO(shard["trie"][0].as_py())) if shard.num_rows else None
+    if held is not None:
+        held = dict(held)
+        trie = EliasFano(held["low"], held["high"], held["zeros"], int(held["shift"]))
+    for contexts, words in zip(asked["contexts"], asked["words"], strict=True):
+        contexts, words = (np.frombuffer(x.as_buffer(), np.uint64) for x in (contexts, words))
+        share, left = np.zeros(len(words)), np.ones(len(words))
+        total = np.zeros(len(words), np.int64)
+        if held is not None:
+            above, last = _find(held["contexts"], contexts), _find(held["words"], words)
+            known = np.flatnonzero(above >= 0)
+            total[known] = held["totals"][above[known]]
+            left[known] = DISCOUNT * held["followers"][above[known]] / total[known]
+            known = np.flatnonzero((above >= 0) & (last >= 0))
+            place = trie.find(above[known] * len(held["words"]) + last[known])
+            known, place = known[place >= 0], place[place >= 0]
+            share[known] = (held["counts"][place] - DISCOUNT) / total[known]
+        # Only single words' totals are needed: they are the words' own counts.
+        out.append((share.astype(np.float32).tobytes(), left.astype(np.float32).tobytes(),
+                    total.tobytes() if asked["length"][0].as_py() == 1 else b""))
+    columns = zip(*out, strict=True) if out else [[]] * 3
+    return pa.table([*(asked[c] for c in ("length", "shard", "slice")),
+                     *(pa.array(c, pa.binary()) for c in columns)],
+                    names=[field.split()[0] for field in _ANSWERS.split(", ")])
+
+
+def _pieces(texts: DataFrame) -> int:
+    """How many slices the texts make."""
+    size = texts.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
+    return size // SLICE + 1
+
+
+def train(texts: DataFrame, order: int = 3) -> Model:
+    """Learn from all of ``texts``: every n-gram of up to ``order`` words."""
+    spark, n_shards = texts.sparkSession, _pieces(texts)
 
-def _counted(keys_of):
-    """Count the keys that ``keys_of(texts)`` gives, adding up within a task as far as
-    memory allows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list = []
-        for part in documents.slices(batches):
-            held.append(np.unique(keys_of(part.column("text")), return_counts=True))
-            if len(held) == 8:
-                held = [_merged(held)]
-                if len(held[0][0]) > 2_000_000:
-                    yield _batch(*held.pop())
-        if held:
-            yield _batch(*_merged(held))
-    return run
-
-
-def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)],
-                                      names=["key", "n"])
-
-
-def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values as one byte each, and the 256 or fewer levels the bytes stand for."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(1)
-    edges = np.unique(np.quantile(values, np.linspace(0, 1, 257)))
-    slot = np.clip(np.searchsorted(edges, values, side="right") - 1, 0, max(len(edges) - 2, 0))
-    n = np.bincount(slot, minlength=len(edges))
-    levels = np.bincount(slot, values, minlength=len(edges)) / np.maximum(n, 1)
-    return slot.astype(np.uint8), levels[:256]
+        for part in documents.slices(batches, SLICE):
+            yield from _by_shard(*_tokens(part.column("text")), order, n_shards, 0).to_batches()
 
+    shards = save_table(
+        texts.mapInArrow(run, _ASKED).groupBy("length", "shard").applyInArrow(
+            _build, "length int, shard int, n_contexts bigint, n bigint, trie binary"),
+        new_work_dir(spark, "language_model"))
+    # Each token, the ends too, is the context of one other.
+    size = shards.where("length = 1").agg(F.sum("n").alias("n"),
+                                          F.sum("n_contexts").alias("v")).first()
+    return Model(shards, n_shards, order, size.n or 0, size.v or 0)
 
-@dataclass
-class Trie:
-    """Word ids, exact counts of the frequent words, and the levels from two words on."""
 
-    words: np.ndarray            # hashes of the frequent words, ascending
-    ids: np.ndarray              # their ids, from 1
-    counts: np.ndarray           # training counts by id; those of all rare words at 0
-    n_tokens: int
-    n_words: int
-    n_rare: int
-    levels: list[dict] = field(default_factory=list)
-    unigram: np.ndarray | None = None
-
-    def word_ids(self, tokens: np.ndarray) -> np.ndarray:
-        """The id of each word hash."""
-        place = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[place] == tokens, self.ids[place], RARE)
-
-    def paths(self, ids: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each level, the keys of the n-grams that end at each token; -1 where the
-        context is not in the trie. Before a text stands an end."""
-        end = self.word_ids(np.array([END]))[0]
-        firsts = np.cumsum(sizes) - sizes
-        context = np.r_[end, ids[:-1]]
-        context[firsts] = end
-        yield context * len(self.counts) + ids
-        for level in self.levels:
-            found = level["keys"].find(context * len(self.counts) + ids)
-            # The n-gram ending at the token before is the context of the next level.
-            context = np.r_[-1, found[:-1]]
-            context[firsts] = -1
-            yield np.where(context >= 0, context * len(self.counts) + ids, -1)
-
-    def logs(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability, from the longest n-gram that the trie holds."""
-        out = self.unigram[ids]
-        for level, keys in zip(self.levels, self.paths(ids, sizes), strict=False):
-            above = keys // len(self.counts)
-            known = keys >= 0
-            weight = np.where(known, level["backoff"][np.maximum(above, 0)], 0)
-            place = level["keys"].find(np.maximum(keys, 0))
-            hit = known & (place >= 0)
-            out = np.where(hit, level["levels"][level["codes"][np.maximum(place, 0)]],
-                           out + weight)
-        return out
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray, context_counts: np.ndarray,
-                  lower: np.ndarray) -> None:
-        """Add n-grams with their counts; ``lower`` are the probabilities of their last word
-        after the shorter context. Absolute discounting: what the kept n-grams of
-        a context leave over goes to the shorter context."""
-        above = keys // len(self.counts)
-        total = context_counts[above]
-        kept = np.maximum(counts - DISCOUNT, 0) / total
-        left = 1 - np.bincount(above, kept, minlength=len(context_counts))
-        codes, levels = quantised(np.log10(kept + left[above] * 10 ** lower))
-        self.levels.append({"keys": EliasFano.of(keys), "codes": codes, "levels": levels,
-                            "last": keys % len(self.counts),
-                            "backoff": np.log10(np.maximum(left, 1e-9)).astype(np.float32)})
-
-
-def _arrays(trie: Trie):
-    """The places of a trie's large arrays: ``(holder, name)``."""
-    for level in trie.levels:
-        yield from ((level, "codes"), (level, "backoff"), (level, "last"))
-        yield from ((level["keys"].__dict__, name) for name in ("low", "high", "zeros"))
-
-
-def ship(trie: Trie, spark) -> Trie:
-    """Put the trie's levels in a file for every executor; keep only their places."""
-    with tempfile.NamedTemporaryFile(prefix="trie-", suffix=".bin", delete=False) as file:
-        for holder, name in _arrays(trie):
-            array = np.ascontiguousarray(holder[name])
-            file.write(bytes(-file.tell() % 8))
-            holder[name] = (file.name.rsplit("/", 1)[-1], file.tell(), array.dtype.str, len(array))
-            file.write(array.tobytes())
-        file.write(bytes(8))
-    spark.sparkContext.addFile(file.name)
-    return trie
-
-
-def mapped(trie: Trie) -> Trie:
-    """Map the levels of a shipped trie into this worker's memory."""
-    for holder, name in _arrays(trie):
-        if isinstance(holder[name], tuple):
-            file, offset, kind, n = holder[name]
-            holder[name] = (np.memmap(SparkFiles.get(file), kind, "r", offset, (n,)) if n
-                            else np.zeros(0, kind))
-    return trie
-
-
-def _commonest(counts: DataFrame, most: int) -> pd.DataFrame:
-    """The ``most`` common keys with their counts, the commonest first. They are ranked by a
-    distributed sort, so that the driver sees no others."""
-    ranked = ordered_scan(counts, [F.col("n").desc(), F.col("key").asc()], position="rank")
-    found = ranked.where(F.col("rank") <= most).select("key", "n").toArrow().to_pandas()
-    return found.sort_values(["n", "key"], ascending=[False, True], ignore_index=True)
-
-
-def train(texts: DataFrame, order: int = 3, frequent: int = 1 << 15,
-          most: int = 1 << 20) -> tuple[Trie, DataFrame]:
-    """Learn from all of ``texts``. Returns the trie and the table of word counts.
-
-    The ``frequent`` most common words get ids, and a level keeps its ``most`` common n-grams
-    of those seen twice or more, so the trie's size has a bound.
-    """
-    spark = texts.sparkSession
-    counts = save_table(
-        texts.mapInArrow(_counted(lambda t: _tokens(t)[0]), "key bigint, n bigint")
-        .groupBy("key").agg(F.sum("n").alias("n")), new_work_dir(spark, "word_counts"))
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = _commonest(counts, frequent)
-    if int(END) not in set(top["key"]):  # the end has an id, however seldom it is
-        ends = counts.where(F.col("key") == int(END)).first()
-        top.loc[len(top)] = (int(END), ends.n if ends else 0)
-    words = top["key"].to_numpy(dtype=np.int64).view(np.uint64)
-    known = np.r_[totals.n - top["n"].sum(), top["n"]].astype(np.int64)
-    by_hash = np.argsort(words)
-    trie = Trie(words[by_hash], by_hash + 1, known, totals.n, totals.v,
-                max(totals.v - int((top["n"] > 0).sum()), 0))
-    chance = (known + np.r_[trie.n_rare + 1, np.zeros(len(top))]) / (totals.n + trie.n_rare + 1)
-    trie.unigram = np.log10(np.maximum(chance, 1e-12))
-    context_counts = np.maximum(known, 1)
-    for depth in range(2, order + 1):
-        def keys_of(column: pa.Array, depth=depth) -> np.ndarray:
-            tokens, sizes = _tokens(column)
-            keys = list(trie.paths(trie.word_ids(tokens), sizes))[depth - 2]
-            return keys[keys >= 0]
-        found = (texts.mapInArrow(_counted(keys_of), "key bigint, n bigint")
-                 .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
-        found = _commonest(found, most).sort_values("key")
-        keys, n = found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-        lower = _shorter(trie, keys)
-        trie.add_level(keys, n, context_counts, lower)
-        context_counts = n
-    return trie, counts
-
-
-def _shorter(trie: Trie, keys: np.ndarray) -> np.ndarray:
-    """log10 probabilities of the last words of new n-grams after their context less its
-    first word."""
-    size = len(trie.counts)
-    last = keys % size
-    if not trie.levels:
-        return trie.unigram[last]
-    level = trie.levels[-1]
-    previous = level["last"][keys // size]
-    place = level["keys"].find(previous * size + last)
-    return np.where(place >= 0, level["levels"][level["codes"][np.maximum(place, 0)]],
-                    trie.unigram[last] + level["backoff"][previous])
-
-
-def score(docs: DataFrame, trie: Trie, counts: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """Score whole texts: ``doc_id, n_tokens, n_known, train_tokens, base_score`` (add-one
     unigrams) and ``score``, the model's log10 probability of the text.
 
+    The model discounts each count by a constant; what the n-grams of a context leave
+    over goes to the shorter context, and at last to the unigrams.
+
     The words of a text are followed by an end, which counts as a token, so null and
     empty texts have one token. Rows that share an id count once, with the least text.
     """
-    spark = docs.sparkSession
-    ship(trie, spark)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mapped(trie)
-        for part in documents.slices(batches, 1 << 20):
-            tokens, sizes = _tokens(part.column("text"))
-            ids = trie.word_ids(tokens)
-            often = ids != RARE
-            n_rare = sums((~often).astype(np.int64), sizes)
-            rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_rare)].astype(np.int32)),
-                                            pa.array(tokens[~often].view(np.int64)))
-            frequency = np.where(often, np.log10(trie.counts[ids] + 1), 0)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes),
-                 pa.array(sums((often & (trie.counts[ids] > 0)).astype(np.int64), sizes)),
-                 pa.array(sums(frequency, sizes)), pa.array(sums(trie.logs(ids, sizes), sizes)),
-                 rare],
-                names=["doc_id", "n_tokens", "n_frequent", "count_logs", "model_logs", "rare"])
-
+    order, n_shards, n_all = model.order, model.n_shards, model.n_tokens + model.n_words + 1
     texts = documents.one_per_id(documents.texts(docs))
-    scored = save_table(texts.mapInArrow(run, _SCORED), new_work_dir(spark, "scores"))
-    rare = (scored.select("doc_id", F.explode("rare").alias("key")).join(counts, "key")
-            .groupBy("doc_id").agg(F.count("*").alias("n_rare"),
-                                   F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
-    n_rare, rare_logs = (F.coalesce(c, F.lit(0)) for c in ("n_rare", "rare_logs"))
-    all_logs = F.col("count_logs") + rare_logs
-    # Among rare words, each has its count and one; a word never seen has the one.
-    apart = float(np.log10(trie.counts[RARE] + trie.n_rare + 1))
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + n_rare).alias("n_known"),
-        F.lit(trie.n_tokens).cast("bigint").alias("train_tokens"),
-        (all_logs - F.col("n_tokens") * F.lit(float(np.log10(trie.n_tokens + trie.n_words + 1))))
-        .alias("base_score"),
-        (F.col("model_logs") + rare_logs - F.size("rare") * F.lit(apart)).alias("score"))
+    texts = texts.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(_pieces(texts))))
+
+    def ask(table: pa.Table) -> pa.Table:
+        return _by_shard(*_tokens(table["text"].combine_chunks()), order, n_shards,
+                         table["slice"][0].as_py())
+
+    def combine(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table([pa.array([], k) for k in kinds], names=names)
+        tokens, sizes = _tokens(table["text"].combine_chunks())
+        answers = answers.sort_by([("length", "ascending"), ("shard", "ascending")])
+        for length in range(1, order):
+            rows = answers.filter(pc.equal(answers["length"], length))
+            at, hashes = _contexts(tokens, sizes, length)
+            place = _distinct(hashes, tokens[at])[3]
+            if length == 1:
+                # A token is the context of the next one, and the last end that of the first.
+                seen = np.roll(_joined(rows["totals"], np.int64)[place], -1)
+                chance = (seen + 1) / n_all
+                base = np.log10(chance)
+            chance[at] = (_joined(rows["shares"], np.float32)[place]
+                          + _joined(rows["left"], np.float32)[place] * chance[at])
+        known = sums((seen > 0).astype(np.int64), sizes)
+        return pa.table([table["doc_id"], pa.array(sizes), pa.array(known),
+                         pa.array(sums(base, sizes)), pa.array(sums(np.log10(chance), sizes))],
+                        names=names)
+
+    names = [field.split()[0] for field in _SCORED.split(", ")]
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+    answers = (texts.select("slice", "text").groupBy("slice").applyInArrow(ask, _ASKED)
+               .drop("counts").groupBy("length", "shard")
+               .cogroup(model.shards.select("length", "shard", "trie").groupBy("length", "shard"))
+               .applyInArrow(_answer, _ANSWERS))
+    scored = (texts.groupBy("slice").cogroup(answers.groupBy("slice"))
+              .applyInArrow(combine, _SCORED))
+    return scored.select("doc_id", "n_tokens", "n_known",
+                         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+                         "base_score", "score")

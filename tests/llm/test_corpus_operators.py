@@ -180,8 +180,8 @@ def test_language_model_counts_exactly_and_beats_single_words(spark):
     rows = [" ".join(x for _ in range(30) for x in rng.choice(["A b c", "d e f", "g h i"]).split())
             for _ in range(60)] + [None, "never seen"]
     docs = frame(spark, rows)
-    trie, counts = language_model.train(documents.texts(docs).where("doc_id < 50"), frequent=8)
-    found = {r.doc_id: r for r in language_model.score(docs, trie, counts).collect()}
+    model = language_model.train(documents.texts(docs).where("doc_id < 50"))
+    found = {r.doc_id: r for r in language_model.score(docs, model).collect()}
     texts = [(t or "").lower().split() + [None] for t in rows]
     seen = Counter(w for t in texts[:50] for w in t)
     total = sum(seen.values())
@@ -194,6 +194,35 @@ def test_language_model_counts_exactly_and_beats_single_words(spark):
     assert all(found[i].score > found[i].base_score + 10 for i in range(50, 60))
 
 
+def test_language_model_keeps_every_ngram(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SLICE", 2000)  # several slices and shards
+    rng = random.Random(3)
+    rows = [" ".join(f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(40)) for _ in range(80)]
+    docs = frame(spark, rows)
+    model = language_model.train(documents.texts(docs).where("doc_id < 60"))
+    assert model.n_shards > 3
+    found = {r.doc_id: r.score for r in language_model.score(docs, model).collect()}
+    texts = [[None, *row.split(), None] for row in rows]
+    counts, followers = Counter(), Counter()
+    for text in texts[:60]:
+        counts.update((w,) for w in text[1:])
+        for n in (2, 3):
+            counts.update(tuple(text[i:i + n]) for i in range(len(text) - n + 1))
+    followers.update(gram[:-1] for gram in counts)
+    total, kinds = sum(n for g, n in counts.items() if len(g) == 1), followers[()]
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / (total + kinds + 1)
+        above, lower = counts[gram[:-1]], chance(gram[1:])
+        return lower if not above else (max(counts[gram] - 0.75, 0)
+                                        + 0.75 * followers[gram[:-1]] * lower) / above
+
+    for i, text in enumerate(texts):
+        assert found[i] == pytest.approx(sum(math.log10(chance(tuple(text[max(0, j - 2):j + 1])))
+                                             for j in range(1, len(text))), rel=1e-5)
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(1)
     for top in (10, 5000, 1 << 45):
@@ -209,14 +238,14 @@ def test_empty_tables_give_empty_results(spark):
     docs = frame(spark, []).where("doc_id is not null")
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
-    trie, counts = language_model.train(documents.texts(docs))
+    model = language_model.train(documents.texts(docs))
     path = new_work_dir(spark, "token_test")
     token_files.write_token_store(docs, path, tokens.default_file())
     for result in (repeated_spans.without_repeats(docs), language.identify(docs, language.train(docs)),
                    quality.score(docs, quality.train(docs, labels)),
                    fingerprints.edited_fingerprints(docs), near_duplicates.near_duplicates(docs),
                    token_files.read_token_store(spark, path), licenses.find_licenses(docs),
-                   language_model.score(docs, trie, counts), contamination.find_leaks(docs, benchmark),
+                   language_model.score(docs, model), contamination.find_leaks(docs, benchmark),
                    packing.pack(packing.token_pieces(docs, tokens.default_file()))):
         assert result.count() == 0
 
