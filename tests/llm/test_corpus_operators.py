@@ -162,6 +162,29 @@ def test_license_notices_are_found_within_texts(spark):
     assert max(i for i, _ in found) < len(licenses.TEMPLATES)
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of "
+           "the GNU {}General Public License as published by the Free Software Foundation; either "
+           "version {} of the License, or (at your option) any later version.")
+    bsd = licenses._BSD + licenses._BSD_CLAUSES
+    rows = [(gnu.format("", 2), {"GPL-2.0"}), (gnu.format("", 3), {"GPL-3.0"}),
+            (gnu.format("Lesser ", 3), {"LGPL-3.0"}), (gnu.format("Lesser ", "2.1"), {"LGPL-2.1"}),
+            (gnu.format("Affero ", 3), {"AGPL-3.0"}),
+            (gnu.format("", 2) + "\n" + gnu.format("Lesser ", 3), {"GPL-2.0", "LGPL-3.0"}),
+            (bsd + "THIS SOFTWARE IS PROVIDED BY THE AUTHORS", {"BSD-2-Clause"}),
+            (bsd + "3. Neither the name of the holder may be used", {"BSD-3-Clause"}),
+            ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+             "License.", {"CC-BY-SA-4.0"}),
+            ("This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported "
+             "License.", {"CC-BY-NC-3.0"}),
+            ("The figures are available under CC BY 4.0.", {"CC-BY-4.0"}),
+            (licenses._ISC + ", provided that the above copyright notice and this permission notice "
+             "appear in all copies.", {"ISC"}),
+            ("Licensed under CC0 1.0.", {"CC0-1.0"})]
+    found = licenses.find_licenses(frame(spark, [text for text, _ in rows])).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(rows))] == [x for _, x in rows]
+
+
 def test_reordered_benchmark_passages_are_leaks(spark):
     item, filler = words(7, 40), words(8, 200)
     turned = filler[:50] + item[20:] + filler[50:90] + item[:20] + filler[90:]
