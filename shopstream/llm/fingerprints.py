@@ -5,7 +5,8 @@ paragraphs' vectors modulo powers of two. So the order of paragraphs does not
 matter, and a paragraph is inserted or deleted by adding or subtracting its
 vector. Four wide lanes tell equal documents from others. The narrow lanes count, for
 each bit of a hash, the runs of four words that set it; the angle between
-two documents' counts estimates how many runs they share.
+two documents' counts estimates how many runs they share. A run starts at every word and
+ends with its line at the latest, so an inserted word changes only the runs around it.
 """
 
 from __future__ import annotations
@@ -19,10 +20,9 @@ from shopstream.session import new_work_dir
 from shopstream.sources.stores import save_table
 
 WIDE_LANES, WIDE = 4, (1 << 62) - 1
-LANE_BITS = 20  # three lanes in one integer
-LANES = (1 << 3 * LANE_BITS) - 1
-LOWEST = 1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS
-WORD_RUN = r"\S+(?:[ \t]+\S+){0,3}"
+LANE_BITS = 30  # two lanes in one integer; no text has so many words that one overflows
+LOWEST = 1 | 1 << LANE_BITS
+WORD_RUN = r"(?=(\S+(?:[ \t]+\S+){0,3}))\S+"  # takes one word, and captures its run
 
 
 def _sum(values: Column, term, modulus: int) -> Column:
@@ -31,6 +31,12 @@ def _sum(values: Column, term, modulus: int) -> Column:
                        lambda total, value: (total + term(value)).bitwiseAND(F.lit(modulus)))
 
 
+def _count(values: Column, bit: int) -> Column:
+    """Count per lane the hashes that have its bit set."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: (
+        total + F.shiftright(value, bit).bitwiseAND(F.lit(LOWEST))))
+
+
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of column ``text``: ``struct<runs, wide array<bigint>, lanes
     array<bigint>>``.
@@ -41,16 +47,14 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     whole, wide, lanes = F.coalesce(F.col(text), F.lit("")), [], []
     # The hashes are columns of their own, so that the sums do not compute them anew.
     rows = rows.withColumn("_paragraphs", F.split(whole, "\n")).withColumn(
-        "_runs", F.transform(F.regexp_extract_all(whole, F.lit(WORD_RUN), F.lit(0)),
+        "_runs", F.transform(F.regexp_extract_all(whole, F.lit(WORD_RUN), F.lit(1)),
                              lambda run: F.xxhash64(run)))
     for seed in range(WIDE_LANES):
         def paragraph(value: Column, seed=F.lit(seed)) -> Column:
             return F.xxhash64(value, seed).bitwiseAND(F.lit(WIDE))
         wide.append(_sum(F.col("_paragraphs"), paragraph, WIDE))
     for bit in range(LANE_BITS):
-        def lane(value: Column, bit=bit) -> Column:
-            return F.shiftright(value, bit).bitwiseAND(F.lit(LOWEST))
-        lanes.append(_sum(F.col("_runs"), lane, LANES))
+        lanes.append(_count(F.col("_runs"), bit))
     return rows.withColumn(name, F.struct(
         F.size("_runs").alias("runs"), F.array(*wide).alias("wide"),
         F.array(*lanes).alias("lanes"))).drop("_paragraphs", "_runs")
@@ -62,7 +66,7 @@ def _balance(mark: Column) -> Column:
         return F.transform(mark["lanes"], lambda v: (
             F.shiftright(v, i * LANE_BITS).bitwiseAND(F.lit((1 << LANE_BITS) - 1)) * 2
             - mark["runs"]).cast("double"))
-    return F.concat(*(lane(i) for i in range(3)))
+    return F.concat(*(lane(i) for i in range(2)))
 
 
 def likeness(a: Column, b: Column) -> Column:

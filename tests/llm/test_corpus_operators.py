@@ -153,6 +153,12 @@ def test_fingerprints_add_up_over_paragraphs(spark):
     assert rows[3].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_fingerprints_stay_alike_when_a_word_is_put_in(spark):
+    text = " ".join(words(98, 400))
+    docs = frame(spark, [text, f"first {text}"])
+    assert all(r.near_next > 0.9 for r in fingerprints.edited_fingerprints(docs).collect())
+
+
 def test_license_notices_are_found_within_texts(spark):
     filler = " ".join(words(4, 60))
     docs = frame(spark, [f"{filler}\n{text}\n{filler}" for _, text in licenses.TEMPLATES]
