@@ -270,8 +270,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     smallest id that links of at least ``percent`` Jaccard similarity reach.
 
     Texts without words (null and empty ones too) link with nothing. Rows that
-    repeat an id are taken as one document in the links, and all returned.
+    repeat an id are taken as one document in the links, and all returned. The bands
+    and the least agreement find links from ``PERCENT`` on, so a lower ``percent`` is refused.
     """
+    if percent < PERCENT:
+        raise ValueError(f"percent must be {PERCENT} or more: {percent}")
     spark = docs.sparkSession
     texts = documents.texts(docs)
     signed = save_table(texts.mapInArrow(_sign, _SIGNED), new_work_dir(spark, "signatures"))

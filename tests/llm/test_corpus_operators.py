@@ -305,3 +305,8 @@ def test_links_inside_a_mixed_bucket_are_all_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {**dict.fromkeys(range(8), 0), 8: 8}
+
+
+def test_similarities_below_the_bands_are_refused(spark):
+    with pytest.raises(ValueError, match="75"):
+        near_duplicates.near_duplicates(frame(spark, ["a b c"]), percent=50)
