@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import (
+    common_lines,
     contamination,
     documents,
     fingerprints,
@@ -99,3 +100,11 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_model.score(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score")
+
+
+def line_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of each document, and whether enough of it is left without the lines
+    that its host repeats."""
+    return common_lines.judge(documents.read(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "n_frame_words")
