@@ -2,8 +2,8 @@
 
 Every partition keeps the eigenvalues and eigenvectors of the vectors it has seen. A new
 vector changes their scatter matrix by one centred rank-one term, so the eigenvalues move
-to the roots of a secular equation. The spectra of partitions are merged the
-same way, one eigenvector at a time, in groups over several steps. As rounding errors add
+to the roots of a secular equation. Vectors that arrive together are first reduced to as many
+as there are dimensions, with the same scatter. The spectra of partitions are merged the same way, one eigenvector at a time, in groups over several steps. As rounding errors add
 up on the way, a last pass over all vectors computes their scatter in the basis found
 (Rayleigh-Ritz), which is all but diagonal, and turns the basis by its eigenvectors.
 
@@ -148,17 +148,22 @@ class Spectrum:
         self._shift(vector.astype(np.float64), 1)
         self.sums = self.sums + vector
 
+    def add_all(self, vectors: np.ndarray) -> None:
+        """Take in many vectors: the rows of their triangular factor have the same scatter."""
+        block = Spectrum.empty(vectors.shape[1], vectors.dtype)
+        block.n, block.sums, block.mean = len(vectors), vectors.sum(axis=0), vectors.mean(axis=0)
+        for row in np.linalg.qr(vectors - block.mean, mode="r"):
+            self.scatter, self.basis = add_rank_one(self.scatter, self.basis, row)
+        self.merge(block)
+
     def merge(self, other: Spectrum) -> None:
         """Take in the vectors of another spectrum."""
-        if other.n and not self.n:
-            self.n, self.mean, self.scatter, self.basis = (
-                other.n, other.mean, other.scatter, other.basis)
-        elif other.n:
+        if other.n:
             self._shift(other.mean, other.n)
-            for value, axis in zip(other.scatter, other.basis.T, strict=True):
-                if value > 0:
-                    self.scatter, self.basis = add_rank_one(self.scatter, self.basis,
-                                                            np.sqrt(value) * axis)
+        for value, axis in zip(other.scatter, other.basis.T, strict=True):
+            if value > 0:
+                self.scatter, self.basis = add_rank_one(self.scatter, self.basis,
+                                                        np.sqrt(value) * axis)
         self.sums = self.sums + other.sums
 
     def _shift(self, mean: np.ndarray, n: int) -> None:
@@ -186,8 +191,8 @@ def _spectrum(width: int, dtype) -> Callable:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Spectrum.empty(width, dtype)
         for batch in batches:
-            for vector in _matrix(batch.column("vector"), width):
-                found.add(vector)
+            if batch.num_rows:
+                found.add_all(_matrix(batch.column("vector"), width))
         if found.n:
             yield found.row()
     return fit

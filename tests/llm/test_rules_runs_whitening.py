@@ -187,6 +187,10 @@ def test_rank_one_updates_keep_the_spectrum_exact():
     for k, vector in enumerate(x):
         (found if k % 3 else other).add(vector)
     found.merge(other)
-    scatter = np.cov(x.T, bias=True) * 300
+    more = rng.integers(-9, 9, (500, 12))
+    found.add_all(more)
+    x = np.concatenate([x, more])
+    scatter = np.cov(x.T, bias=True) * 800
+    assert found.n == 800 and (found.sums == x.sum(axis=0)).all()
     assert np.allclose(found.basis * found.scatter @ found.basis.T, scatter, atol=1e-7)
     assert np.allclose(found.basis.T @ found.basis, np.eye(12), atol=1e-10)
