@@ -14,6 +14,7 @@ from shopstream.functions.scalars import (
     json_int,
     json_long,
     json_money,
+    json_number,
     json_payload,
     line_revenue,
     money,

@@ -139,18 +139,20 @@ def encode_json(*cols) -> Column:
 
 
 def json_payload(value) -> Column:
-    """A payload's JSON text, parsed as an element of an array so that nothing may follow
-    it; null for null, empty, malformed or badly encoded text.
+    """A payload's JSON text, parsed as the first element of an array; null for null, empty,
+    badly encoded and most malformed text.
 
-    Read fields with ``json_field``; ``json_alone`` tells whether it was one value.
+    The array ends with the text's checksum. A parser stops at the end of the first whole
+    value, so only ``json_alone`` tells that the payload was one value and nothing else.
     """
     text = F.try_validate_utf8(_col(value).cast("string"))
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.crc32(text), F.lit("]")))
 
 
-def json_alone(payload) -> Column:
-    """Whether a ``json_payload`` holds no second value after a comma."""
-    return F.try_variant_get(_col(payload), "$[1]", "variant").isNull()
+def json_alone(payload, value) -> Column:
+    """Whether the ``json_payload`` of ``value`` is one JSON value with nothing behind it: the
+    checksum then comes second."""
+    return F.try_variant_get(_col(payload), "$[1]", "bigint") == F.crc32(_col(value))
 
 
 def json_field(payload, name: str) -> Column:
@@ -158,6 +160,16 @@ def json_field(payload, name: str) -> Column:
     return F.try_variant_get(_col(payload), f"$[0].{name}", "string")
 
 
+def json_number(payload, name: str) -> Column:
+    """One numeric field of a ``json_payload`` as text. JSON numbers lose their exponent and
+    an empty fraction (``1e1`` is ``10``); strings stay as they were sent."""
+    text = json_field(payload, name)
+    kind = F.schema_of_variant(F.try_variant_get(_col(payload), f"$[0].{name}", "variant"))
+    exact = F.try_variant_get(_col(payload), f"$[0].{name}", "decimal(38,9)").cast("string")
+    return F.when((text.contains("E") | text.endswith(".0")) & (kind != "STRING"),
+                  F.regexp_replace(exact, r"\.?0+$", "")).otherwise(text)
+
+
 def stamp_processing_time(df: DataFrame, at=None, name: str = "processing_time") -> DataFrame:
     """Add the processing time; in a stream this is the start of the micro-batch.
 

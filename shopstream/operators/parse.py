@@ -21,6 +21,7 @@ from shopstream.functions import (
     json_int,
     json_long,
     json_money,
+    json_number,
     json_payload,
 )
 from shopstream.schemas import PRODUCT_VIEWS, PURCHASES, SIDE_FEEDS, Feed
@@ -32,6 +33,7 @@ _TYPERS = {
     "time": iso_timestamp,
     "text": lambda c: c,
 }
+NUMBERS = ("long", "int", "money")
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
@@ -66,9 +68,9 @@ def parse_records(messages: DataFrame, feed: Feed, value: str = "value") -> Data
                           F.col("timestamp").alias("broker_time"),
                           F.explode_outer(F.array(json_payload(value))).alias("_payload"))
           .select(*passthrough, *located, F.inline_outer(F.array(F.struct(
-              json_alone("_payload").alias("_alone"),
-              *(json_field("_payload", n).alias(w)
-                for n, w in zip(feed.names, wire, strict=True)))))))
+              json_alone("_payload", "raw").alias("_alone"),
+              *((json_number if kind in NUMBERS else json_field)("_payload", n).alias(w)
+                for (n, kind), w in zip(feed.fields, wire, strict=True)))))))
     any_known = F.greatest(*[F.col(w).isNotNull() for w in wire]) if len(wire) > 1 \
         else F.col(wire[0]).isNotNull()
     parseable = F.coalesce(any_known & F.col("_alone"), F.lit(False))

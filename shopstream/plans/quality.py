@@ -27,7 +27,7 @@ def feed_quality_summary(*message_tables: DataFrame) -> DataFrame:
                             F.explode_outer(F.array(json_payload("value"))).alias("_payload"))
                    for m in message_tables])
     fields = F.try_variant_get("_payload", "$[0]", "map<string,variant>")
-    parseable = F.coalesce((F.size(fields) > 0) & json_alone("_payload"), F.lit(False))
+    parseable = F.coalesce((F.size(fields) > 0) & json_alone("_payload", "value"), F.lit(False))
     event_time = F.coalesce(*(iso_timestamp(json_field("_payload", name))
                               for name in ("date_time", "timestamp")))
     late = parseable & (event_time < F.col("timestamp") - F.expr("INTERVAL 1 HOUR"))

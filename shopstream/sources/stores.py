@@ -69,8 +69,24 @@ def checkpoint_tag(checkpoint: str) -> str:
     return uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:16]
 
 
+def write_batch(rows: DataFrame, path: str, partition_by: tuple, fmt: str = "parquet",
+                options: dict | None = None) -> None:
+    """Write rows to a store, in file formats in place of the partitions they belong to.
+
+    A ``fmt`` other than a file format names a connector: rows are then appended to the
+    collection ``path``, and ``options`` must say how a row written again replaces the first.
+    """
+    if fmt in FILE_FORMATS:
+        (rows.write.format(fmt).mode("overwrite").options(**(options or {}))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path))
+    else:
+        (rows.write.format(fmt).mode("append").options(**(options or {}))
+         .option("collection", path).save())
+
+
 def batch_writer(store: str, rejects: str | None = None, transform=None, split=None,
-                 tag: str = "query", fmt: str = "parquet", options: dict | None = None):
+                 tag: str = "query", fmt: str = "parquet", options: dict | None = None,
+                 after=None):
     """A ``foreachBatch`` function that stores each micro-batch idempotently.
 
     ``transform(batch_df, batch_id)`` prepares the rows; ``split`` returns
@@ -78,31 +94,27 @@ def batch_writer(store: str, rejects: str | None = None, transform=None, split=N
     Rows are partitioned by the checkpoint's ``tag`` and the batch id, and a
     batch overwrites only its own partition, so replaying it adds nothing.
 
-    A ``fmt`` other than a file format names a connector: rows are then appended to
-    the collections ``store`` and ``rejects``, and its ``options`` must say how a row
-    written again replaces the first (by ``query_id``, ``batch_id`` and its position).
+    Connectors (see ``write_batch``) replace rows by ``query_id``, ``batch_id`` and their
+    position. ``after(rows, batch_id)`` is called with the prepared rows once they are stored.
     """
-    options = options or {}
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         rows = transform(batch_df, batch_id) if transform else batch_df
         rows = rows.withColumn("query_id", F.lit(tag)).withColumn("batch_id", F.lit(batch_id))
+        reused = split is not None or after is not None
+        if reused:
+            rows = rows.persist()
         outputs = [(rows, store)]
         if split is not None:
-            rows = rows.persist()
             kept, rejected = split(rows)
             outputs = [(kept, store)] + ([(rejected, rejects)] if rejects else [])
         try:
             for frame, path in outputs:
-                if fmt in FILE_FORMATS:
-                    (frame.write.format(fmt).mode("overwrite").options(**options)
-                     .option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("query_id", "batch_id").save(path))
-                else:
-                    (frame.write.format(fmt).mode("append").options(**options)
-                     .option("collection", path).save())
+                write_batch(frame, path, ("query_id", "batch_id"), fmt, options)
+            if after is not None:
+                after(rows, batch_id)
         finally:
-            if split is not None:
+            if reused:
                 rows.unpersist()
 
     return write
@@ -111,7 +123,7 @@ def batch_writer(store: str, rejects: str | None = None, transform=None, split=N
 def stream_to_collection(sdf: DataFrame, store: str, checkpoint: str, rejects: str | None = None,
                          transform=None, split=None, trigger: dict | None = None,
                          query_name: str | None = None, fmt: str = "parquet",
-                         options: dict | None = None):
+                         options: dict | None = None, after=None):
     """Start a stream that appends each micro-batch to ``store`` idempotently.
 
     Returns the started ``StreamingQuery``; progress resumes from
@@ -120,7 +132,7 @@ def stream_to_collection(sdf: DataFrame, store: str, checkpoint: str, rejects: s
     writer = (sdf.writeStream.outputMode("append")
               .foreachBatch(batch_writer(store, rejects, transform, split,
                                          tag=checkpoint_tag(checkpoint), fmt=fmt,
-                                         options=options))
+                                         options=options, after=after))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

@@ -124,3 +124,22 @@ def test_encoding_a_raw_timestamp_keeps_microseconds(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 9, 58, 0, 123456),)], "t timestamp")
     assert df.select(encode_json(F.col("t")).alias("v")).first().v.decode() == \
         '{"t":"2024-03-01T09:58:00.123456"}'
+
+
+def test_a_payload_must_be_one_object_and_nothing_else(spark):
+    # Deliberately corrupted payloads, made up for the test.
+    good = purchase()
+    broken = [good + end for end in ("]", "] junk", "],[1", ",1]", ", 2", "}", " {}", " //", "]]", ",[")]
+    msgs = messages(spark, [*broken, " " + good + "\n", good])
+    assert [r.source_offset for r in stored_records(msgs, PURCHASES).orderBy("source_offset").collect()] \
+        == [len(broken), len(broken) + 1]
+    assert feed_quality_summary(msgs).first()["unparseable"] == len(broken)
+
+
+def test_json_numbers_may_have_exponents_and_empty_fractions(spark):
+    payloads = [purchase().replace('"quantity": 2', f'"quantity": {q}')
+                for q in ("1e1", "2.0", "2.5", '"2.0"', '"1e1"', "-3", "1e30", "true")]
+    payloads += [purchase().replace("12.34", p) for p in ("1.5e2", "1e9", '"1e2"')]
+    rows = parse_records(messages(spark, payloads), PURCHASES).orderBy("source_offset").collect()
+    assert [r.quantity for r in rows[:8]] == [10, 2, None, None, None, -3, None, None]
+    assert [r.price for r in rows[8:]] == [Decimal("150.00"), Decimal("1000000000.00"), None]
