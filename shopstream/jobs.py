@@ -30,7 +30,7 @@ from shopstream.sources.stores import (read_store, replace_table_contents, run_d
                                        save_table)
 from shopstream.sources.tables import ShopTables
 from shopstream.sources.topics import TopicStore, publish_topic, read_topic
-from shopstream.streaming import ingest, live
+from shopstream.streaming import ingest, live, shop
 
 REJECT_COLUMNS = ["source_partition", "source_offset", "broker_time", "reason", "raw"]
 
@@ -409,7 +409,8 @@ def publish_enriched_purchases(spark: SparkSession, tables_dir: str) -> DataFram
 def publish_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered, enriched views, published to topic product_views (file stand-in)."""
     t = _tables(spark, tables_dir)
-    rows = feeds.enriched_views(t.feed_messages, t.shoppers, t.product_catalog, t.view_history)
+    mark = high_water_mark(t.view_history, "view_id").select("last_id").scalar()
+    rows = feeds.enriched_views(t.feed_messages, t.shoppers, t.product_catalog, mark)
     return _publish(spark, rows, "publish_enriched_views", PRODUCT_VIEWS.topic)
 
 
@@ -506,6 +507,21 @@ def _ingest(spark: SparkSession, t: ShopTables, feed: str) -> dict:
     return paths
 
 
+def live_shop_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole live flow over the bare event feed, in fresh topics and a fresh store,
+    and return its dashboard: sales and views per day and category."""
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "live_shop")
+    last = high_water_mark(t.view_history, "view_id").first()["last_id"]
+    flow = shop.LiveShop(
+        feed=TopicStore(path=t.path("feed_messages")),
+        topics={topic: TopicStore(path=f"{work}/topics/{topic}") for topic in ingest.FEEDS},
+        store=f"{work}/store", work=f"{work}/streams", last_view_id=last,
+        dimensions=lambda: (t.shoppers, t.product_catalog))
+    shop.run_live_shop(spark, flow)
+    return spark.read.parquet(flow.collection("daily_dashboard")).select(*shop.DAILY_COLUMNS)
+
+
 def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     try:
         return spark.read.schema(like.schema).parquet(path)
