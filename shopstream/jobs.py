@@ -22,7 +22,7 @@ from shopstream.operators.ordering import assign_ids, high_water_mark, latest_re
 from shopstream.operators.parse import (parse_records, refused_purchases, reject_reason,
                                         rejected_records)
 from shopstream.plans import (behaviour, customers, feeds, maintenance, models, products, quality,
-                              repairs, sales)
+                              recommend, repairs, sales)
 from shopstream.schemas import (PRODUCT_VIEWS, PURCHASE_STORE_COLUMNS, PURCHASES,
                                 VIEW_STORE_COLUMNS)
 from shopstream.session import new_work_dir
@@ -351,6 +351,15 @@ def assign_purchase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                            F.col("transaction_id").alias("sent_id"), "new_id")
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products that each registered customer is likely to buy next, written as a table."""
+    t = _tables(spark, tables_dir)
+    return recommend.recommend_products(
+        t.shoppers.select("customer_id").distinct(),
+        dimensions.project_keys(t.product_catalog, "product_id").where("product_id is not null"),
+        t.purchases, t.views, new_work_dir(spark, "recommend_products"))
+
+
 # Side feeds and publishing.
 
 def parse_user_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
