@@ -11,21 +11,25 @@ the session's checkpoint folder and return it read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from shopstream.functions import stamp_processing_time
 from shopstream.operators import dimensions
 from shopstream.operators.dedupe import compact
 from shopstream.operators.enrich import enrich_product_views
 from shopstream.operators.ordering import assign_ids, high_water_mark, latest_records
 from shopstream.operators.parse import (parse_records, refused_purchases, reject_reason,
                                         rejected_records)
-from shopstream.plans import (behaviour, customers, feeds, maintenance, models, products, quality,
-                              recommend, repairs, sales)
+from shopstream.plans import (activity, audit, behaviour, customers, feeds, influence, maintenance,
+                              models, prices, products, quality, recommend, repairs, sales)
 from shopstream.schemas import (PRODUCT_VIEWS, PURCHASE_STORE_COLUMNS, PURCHASES,
                                 VIEW_STORE_COLUMNS)
 from shopstream.session import new_work_dir
+from shopstream.sources import arranged
 from shopstream.sources.stores import (read_store, replace_table_contents, run_database,
                                        save_table)
 from shopstream.sources.tables import ShopTables
@@ -665,6 +669,87 @@ def late_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(report, new_work_dir(spark, "late_purchase_report"))
 
 
+# Histories and audits over stored and live events.
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's prices over time, from the prices that stored and live events carried."""
+    t = _tables(spark, tables_dir)
+    return prices.price_history(prices.observations(
+        (t.purchase_history, "date_time"), (t.view_history, "timestamp"),
+        (t.live_purchases, "date_time"), (t.live_views, "event_time")))
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many customers were active per day, week and month, from daily sketches that
+    are written as a table."""
+    t = _tables(spark, tables_dir)
+    sketches = save_table(activity.daily_sketches((t.purchase_history, "date_time"),
+                                                  (t.view_history, "timestamp")),
+                          new_work_dir(spark, "daily_customers"))
+    return activity.rolling_active(sketches)
+
+
+def time_to_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long customers wait until they buy again."""
+    return activity.time_to_next_purchase(_tables(spark, tables_dir).purchase_history)
+
+
+def customer_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's stored and live events and interactions in order, written as a table."""
+    t = _tables(spark, tables_dir)
+    timeline = activity.customer_timeline(
+        [t.purchase_history, t.live_purchases],
+        [(t.view_history, "timestamp"), (t.live_views, "event_time")],
+        feeds.parse_user_interactions(t.feed_messages))
+    return save_table(timeline, new_work_dir(spark, "customer_timeline"))
+
+
+def product_browsing_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ranked by how much browsing leads to them."""
+    views = _tables(spark, tables_dir).views
+    return influence.influence(views.select("product_id").distinct(), influence.browsing_links(views))
+
+
+def lost_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that producers gave out but that neither store holds, as runs with their cause."""
+    t = _tables(spark, tables_dir)
+    feeds_read = [(PURCHASES, "transaction_id", t.purchase_history, t.purchase_messages),
+                  (PRODUCT_VIEWS, "view_id", t.view_history, t.view_messages)]
+    stored, refused = [], []
+    for feed, key, history, messages in feeds_read:
+        ids = [F.lit(feed.topic).alias("feed"), F.col(key).alias("id")]
+        parsed = parse_records(messages.where(F.col("topic") == feed.topic), feed) \
+            .withColumn("reason", reject_reason(feed))
+        stored += [history.select(*ids), parsed.where("reason is null").select(*ids)]
+        refused.append(parsed.where("reason is not null").select(*ids))
+    return audit.missing_ids(reduce(DataFrame.unionByName, stored), reduce(DataFrame.unionByName, refused))
+
+
+def arrange_stores_by_event_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrange both event stores by event day, take up newly ingested rows, and report each
+    day's rows before and after."""
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "arranged")
+    reports = []
+    for feed, history, live_rows, time in (
+            (PURCHASES, t.purchase_history, t.live_purchases, "date_time"),
+            (PRODUCT_VIEWS, t.view_history.withColumnRenamed("timestamp", "event_time"), t.live_views,
+             "event_time")):
+        path = f"{work}/{feed.topic}"
+        arranged.create(history, path, time)
+        before = save_table(arranged.rows_per_day(spark, path), f"{work}/{feed.topic}_before") \
+            .withColumnRenamed("rows", "rows_before")
+        fresh = stamp_processing_time(live_rows.withColumn("price", F.col("price").cast("double")))
+        added = arranged.take_up(spark, path, fresh, time)
+        none = F.lit(0).cast("bigint")
+        reports.append(save_table(before.join(added, "day", "full").select(
+            F.lit(feed.topic).alias("feed"), "day", F.coalesce("rows_before", none).alias("rows_before"),
+            F.coalesce("added", none).alias("added")), f"{work}/{feed.topic}_report"))
+    return reduce(DataFrame.unionByName, reports).select(
+        "feed", "day", "rows_before", (F.col("rows_before") + F.col("added")).alias("rows_after"),
+        (F.col("added") > 0).alias("rewritten"))
+
+
 # Further jobs of the shop's own.
 
 def weekly_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,6 +115,30 @@ def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, rank: str = "
             .where(F.col(rank) <= k))
 
 
+def with_neighbour(df: DataFrame, group_cols: list, order_col: str, value: str | Column, name: str,
+                   chunk: Column, following: bool = False) -> DataFrame:
+    """Add the ``value`` of the row just before (or ``following``) within each group.
+
+    ``chunk`` cuts a group's order into pieces, such as hours, so that a group with very
+    many rows is spread over tasks: pieces see each other only through their outer rows.
+    Values must not be null; rows at the ends of a group get null.
+    """
+    keys = [*group_cols, "_chunk"]
+    rows = df.withColumn("_chunk", chunk).withColumn("_value", F.col(value) if isinstance(value, str) else value)
+
+    def order(column):
+        return F.desc(column) if following else F.asc(column)
+
+    outer = (F.min_by if following else F.max_by)("_value", order_col)
+    pieces = rows.groupBy(*keys).agg(outer.alias("_outer")).withColumn(
+        "_near", F.lag("_outer").over(Window.partitionBy(*group_cols).orderBy(order("_chunk")))) \
+        .drop("_outer")
+    inner = F.lag("_value").over(Window.partitionBy(*keys).orderBy(order(order_col)))
+    return (rows.withColumn("_inner", inner).join(pieces, keys)
+            .withColumn(name, F.coalesce("_inner", "_near"))
+            .select(*df.columns, name))
+
+
 def _assign_purchase_ids_sql() -> str:
     from shopstream.operators.parse import STORED_PURCHASES_SQL
     return "WITH" + STORED_PURCHASES_SQL + """,
