@@ -10,7 +10,9 @@ from shopstream.sources.stores import computed_once
 
 FOLLOWED = 0.85
 # The sum of all errors that may remain.
-PRECISION = 1e-9
+PRECISION = 1e-8
+# Rounds between two checks of the error.
+ROUNDS = 10
 
 
 def browsing_links(views: DataFrame) -> DataFrame:
@@ -30,29 +32,37 @@ def influence(products: DataFrame, links: DataFrame) -> DataFrame:
     """``product_id, influence, links_in``: the chance that a customer who follows links, and
     now and then starts anew at any product, looks at this product.
 
-    Every round passes each product's influence on along its links. Rounds shrink the error
-    by the share of followed links at least, and stop once the last change proves it small.
+    Every round passes each product's weight on along its links. What products without links
+    would pass on goes to all alike, so it only scales the weights, and they are scaled
+    to 1 in the end. A round shrinks the error by the share of followed links at least; rounds
+    stop once the last change proves it small.
     """
+    links = computed_once(links, "browsing_links")
     out = links.groupBy("source").agg(F.sum("links").alias("all"))
     shares = computed_once(links.join(out, "source").select(
         "source", "target", (F.col("links") / F.col("all")).alias("share")), "link_shares")
     into = links.groupBy(F.col("target").alias("product_id")).agg(F.sum("links").alias("links_in"))
-    nodes = computed_once(
-        products.join(out.select(F.col("source").alias("product_id"), F.lit(False).alias("ends")),
-                      "product_id", "left").join(into, "product_id", "left")
-        .select("product_id", F.coalesce("ends", F.lit(True)).alias("ends"),
-                F.coalesce("links_in", F.lit(0)).cast("bigint").alias("links_in")), "linked_products")
-    n = nodes.count()
-    ranks = nodes.withColumn("influence", F.lit(1.0 / max(n, 1))).withColumn("before", F.lit(0.0))
-    change = 1.0 if n else 0.0
-    while change * FOLLOWED / (1 - FOLLOWED) > PRECISION:
-        loose = ranks.where("ends").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
-        passed = (shares.join(ranks.select(F.col("product_id").alias("source"), "influence"), "source")
+    nodes = computed_once(products.join(into, "product_id", "left").select(
+        "product_id", F.coalesce("links_in", F.lit(0)).cast("bigint").alias("links_in")), "linked_products")
+
+    def follow(ranks: DataFrame) -> DataFrame:
+        passed = (shares.join(ranks.withColumnRenamed("product_id", "source"), "source")
                   .groupBy(F.col("target").alias("product_id"))
-                  .agg(F.sum(F.col("share") * F.col("influence")).alias("passed")))
-        value = (1 - FOLLOWED) / n + FOLLOWED * (F.coalesce("passed", F.lit(0.0)) + loose / n)
-        ranks = computed_once(ranks.drop("before").withColumnRenamed("influence", "before")
-                              .join(passed, "product_id", "left")
-                              .select(*nodes.columns, value.alias("influence"), "before"), "influence")
-        change = ranks.agg(F.sum(F.abs(F.col("influence") - F.col("before")))).first()[0]
-    return ranks.select("product_id", "influence", "links_in")
+                  .agg(F.sum(F.col("share") * F.col("weight")).alias("passed")))
+        weight = 1 + FOLLOWED * F.coalesce("passed", F.lit(0.0))
+        return nodes.join(passed, "product_id", "left").select("product_id", weight.alias("weight"))
+
+    ranks, left = nodes.select("product_id", F.lit(1.0).alias("weight")), 1.0
+    shrunk = FOLLOWED ** ROUNDS
+    while left > PRECISION:
+        after = ranks
+        for _ in range(ROUNDS):
+            after = follow(after)
+        after = computed_once(after.join(ranks.withColumnRenamed("weight", "before"), "product_id"),
+                              "influence")
+        change, total = after.agg(F.sum(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
+        left = (change or 0.0) / (total or 1.0) * shrunk / (1 - shrunk)
+        ranks = after.select("product_id", "weight")
+    total = ranks.agg(F.sum("weight")).scalar()
+    return ranks.join(nodes, "product_id").select(
+        "product_id", (F.col("weight") / total).alias("influence"), "links_in")
