@@ -25,7 +25,10 @@ from shopstream.sources.stores import save_table
 
 BLOCK_TOKENS = 1 << 20
 
-_TOKENISED = "shard int, start bigint, doc_id bigint, n_tokens int, ids binary"
+# The first row of each slice also counts the slice's ids.
+_TOKENISED = ("shard int, start bigint, doc_id bigint, n_tokens int, ids binary, "
+              "counted array<struct<id:bigint,n:bigint>>")
+_COUNTED = pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())]))
 _BLOCKS = ("shard int, start bigint, doc_ids array<bigint>, n_tokens array<int>, "
            "checkpoints array<bigint>, bits binary")
 _DECODED = "shard int, shard_start bigint, doc_id bigint, n_tokens bigint, ids_crc32 bigint"
@@ -40,12 +43,17 @@ def _tokenise(path: str, end_id: int):
             sizes = np.array([len(ids) for ids in found])
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())
+            counts = np.bincount(np.concatenate(found))
+            seen = np.flatnonzero(counts)
+            counted = pa.StructArray.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+            bounds = pa.array([0] + [len(seen)] * len(found), pa.int32())
             packed = [(ids.astype("<u2") if narrow else ids).tobytes() for ids in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(found), shard, np.int32)), pa.array(starts),
                  part.column("doc_id"), pa.array(sizes.astype(np.int32)),
-                 pa.array(packed, pa.binary())],
-                names=["shard", "start", "doc_id", "n_tokens", "ids"])
+                 pa.array(packed, pa.binary()),
+                 pa.ListArray.from_arrays(bounds, counted).cast(_COUNTED)],
+                names=["shard", "start", "doc_id", "n_tokens", "ids", "counted"])
     return run
 
 
@@ -56,17 +64,6 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
     return data.view("<u2" if len(data) == 2 * total else "<u4")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << 16, dtype=np.int64)
-    for part in documents.slices(batches, column="ids"):
-        found = np.bincount(_ids(part))
-        if len(found) > len(counts):
-            counts = np.pad(counts, (0, len(found) - len(counts)))
-        counts[:len(found)] += found
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["id", "n"])
-
-
 def _encode(code: Code):
     def block(rows: pa.RecordBatch) -> pa.RecordBatch:
         bits, checkpoints = code.encode(_ids(rows))
@@ -120,15 +117,14 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered = (documents.texts(docs).repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
     found = save_table(ordered.mapInArrow(_tokenise(tokenizer, end_id), _TOKENISED), work)
-    counts = (found.select("n_tokens", "ids").mapInArrow(_count, "id bigint, n bigint")
-              .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
+    counts = (found.select(F.inline("counted")).groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     if len(counts):
         code = Code.of_counts(counts["id"].to_numpy(), counts["n"].to_numpy())
     else:
         code = Code(np.array([end_id]), np.array([1]))
     book = pa.table({"id": code.ids, "length": code.lengths}).to_pandas()
     spark.createDataFrame(book).coalesce(1).write.parquet(f"{path}/codes")
-    found.mapInArrow(_encode(code), _BLOCKS).write.parquet(f"{path}/blocks")
+    found.drop("counted").mapInArrow(_encode(code), _BLOCKS).write.parquet(f"{path}/blocks")
     remove_own_folder(spark, work)
 
 

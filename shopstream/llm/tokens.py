@@ -56,12 +56,13 @@ class _Known(dict):
 
 
 class Encoder:
-    """Encodes texts with one tokenizer; special tokens in a text are ordinary text."""
+    """Encodes texts with one tokenizer, just as its own ``encode`` does, which reads a
+    special token's name in a text as that token."""
 
     def __init__(self, path: str, remembered: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
         splitter = parts.get("pre_tokenizer") or {}
@@ -84,7 +85,8 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one whole text, as unsigned 32-bit integers."""
-        if not self.by_word or UNUSUAL.search(text):
+        if (not self.by_word or UNUSUAL.search(text)
+                or any(name in text for name in self._added)):
             found = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(found, dtype="<u4")
         if UNSAFE.search(text):

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from shopstream.llm import (
     contamination,
@@ -94,8 +95,9 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, cell):
 
 
 def test_token_files_and_sequences_hold_the_library_ids(spark, texts):
+    texts = [*texts, "a <|endoftext|> b", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n b"]
     docs, path = frame(spark, texts), new_work_dir(spark, "token_test")
-    plain = tokens.encoder(tokens.default_file()).tokenizer
+    plain = Tokenizer.from_file(tokens.default_file())
     ids = [np.array([*plain.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in texts]
     token_files.write_token_store(docs, path, tokens.default_file())
     start = 0
