@@ -16,17 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import documents
 from shopstream.llm.words import mix
-from shopstream.session import new_work_dir
+from shopstream.session import new_work_dir, remove_own_folder
 from shopstream.sources.stores import save_table
 
 LENGTH, GRAM = 100, 20
 REACH = LENGTH - GRAM
 SIEVE_BITS = 27  # repeated anchors pass a sieve of fixed size; others seldom do
+BLOCK = 1 << 20  # bytes of text that a task works on at once, in about 120 times as much memory
 SHARD_CONTEXTS = 4096  # differing surroundings of one anchor that share a shard
 
 _ANCHORS = "anchor bigint, around bigint, doc_id bigint, place int"
@@ -85,7 +87,7 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _find_anchors(sieve: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in documents.slices(batches, 2 << 20):
+        for part in documents.slices(batches, BLOCK):
             texts = part.column("text")
             text, place, anchor, around = anchors(documents.joined_bytes(texts),
                                                   documents.offsets(texts))
@@ -154,7 +156,7 @@ def _refine(rank: np.ndarray, tied: np.ndarray, step: int) -> tuple[np.ndarray,
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in documents.slices(batches, 2 << 20):
+    for part in documents.slices(batches, BLOCK):
         data, ends = (f(part.column("text")) for f in (documents.joined_bytes, documents.offsets))
         wanted = part.column("wanted")
         row = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
@@ -216,11 +218,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "start", "stop", "string_a", "string_b"])
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int = 2 << 20):
+def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int = BLOCK):
     """Sorted contexts in runs of about ``size`` bytes that never part one anchor's shard."""
     held: list[pa.RecordBatch] = []
     total = 0
-    for part in documents.slices(batches, 1 << 19, "bytes"):
+    for part in documents.slices(batches, BLOCK // 4, "bytes"):
         if total >= size:
             key = part.column("shard_key").to_numpy()
             cut = int(np.searchsorted(key != held[-1].column("shard_key")[-1].as_py(), True))
@@ -251,11 +253,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def sifted(batches):
         return _find_anchors(sieve.value)(batches)
 
-    found = save_table(texts.mapInArrow(sifted, _ANCHORS), new_work_dir(spark, "anchors"))
+    work = new_work_dir(spark, "repeated_spans")
+    found = save_table(texts.mapInArrow(sifted, _ANCHORS), f"{work}/anchors")
     earliest = save_table(
         found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "place")).alias("first"),
                                               F.count("*").alias("n")),
-        new_work_dir(spark, "surroundings"))
+        f"{work}/surroundings")
     copies = (found.join(earliest.where("n > 1"), ["anchor", "around"])
               .where("struct(doc_id, place) != first")
               .select("doc_id", F.greatest(F.col("place") - REACH, F.lit(0)).cast("bigint")
@@ -271,29 +274,36 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     compared = save_table(
         contexts.withColumn("shard_key", key).repartition("shard_key")
         .sortWithinPartitions("shard_key").mapInArrow(_compare, _CLASSES),
-        new_work_dir(spark, "strings"))
+        f"{work}/strings")
     strings = compared.where("string_a is not null")
     firsts = strings.groupBy("string_a", "string_b").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
     across = (strings.join(firsts.where("n > 1"), ["string_a", "string_b"])
               .where("struct(doc_id, start) != first").select("doc_id", "start", "stop"))
-    return (copies.unionByName(compared.where("string_a is null")
-                               .select("doc_id", "start", "stop")).unionByName(across))
+    within = compared.where("string_a is null").select("doc_id", "start", "stop")
+    spans = save_table(copies.unionByName(within).unionByName(across), new_work_dir(spark, "spans"))
+    remove_own_folder(spark, work)
+    return spans
+
+
+def _kept(text: pa.Scalar, spans: pa.Scalar) -> tuple[int, np.ndarray, bytes]:
+    """A text's length in bytes, a mark for each removed one, and the remaining bytes."""
+    data = np.frombuffer(text.as_buffer() or b"", dtype=np.uint8)
+    change = np.zeros(len(data) + 1, dtype=np.int32)
+    if spans.is_valid:
+        start, stop = (f.to_numpy() for f in spans.values.flatten())
+        np.add.at(change, np.minimum(start, len(data)), 1)
+        np.add.at(change, np.minimum(stop, len(data)), -1)
+    gone = np.cumsum(change[:-1]) > 0
+    return len(data), gone, data[~gone].tobytes()
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in documents.slices(batches):
         rows = []
         for text, spans in zip(part.column("text"), part.column("spans"), strict=True):
-            data = np.frombuffer(text.as_buffer() or b"", dtype=np.uint8)
-            change = np.zeros(len(data) + 1, dtype=np.int32)
-            if spans.is_valid:
-                start, stop = (f.to_numpy() for f in spans.values.flatten())
-                np.add.at(change, np.minimum(start, len(data)), 1)
-                np.add.at(change, np.minimum(stop, len(data)), -1)
-            gone = np.cumsum(change[:-1]) > 0
-            kept = data[~gone].tobytes()
-            rows.append((len(data), int(gone.sum()),
+            size, gone, kept = _kept(text, spans)
+            rows.append((size, int(gone.sum()),
                          int(gone[:1].sum() + (np.diff(gone.astype(np.int8)) == 1).sum()),
                          hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
         sizes, removed, spans, digests, kept = zip(*rows, strict=True)
@@ -303,10 +313,39 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
 
+def _spans_by_document(docs: DataFrame) -> DataFrame:
+    return repeated_spans(docs).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "stop")).alias("spans"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Each document without its repeated bytes: ``n_bytes`` before, ``n_removed``,
     ``n_spans`` (maximal removed runs), ``kept_sha256`` of the remaining bytes, and
     the remaining ``text`` (without characters that a cut has split)."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return documents.texts(docs).join(spans, "doc_id", "left").mapInArrow(_remove, _KEPT)
+    return documents.texts(docs).join(_spans_by_document(docs), "doc_id", "left") \
+        .mapInArrow(_remove, _KEPT)
+
+
+def _cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in documents.slices(batches):
+        document, texts = part.column("document"), part.column("text")
+        kept = [_kept(text, spans)[2].decode("utf-8", "ignore")
+                for text, spans in zip(texts, part.column("spans"), strict=True)]
+        fields = dict(zip([field.name for field in document.type], document.flatten(), strict=True))
+        kept = pa.array(kept, fields["text"].type)
+        fields["text"] = kept
+        if "n_chars" in fields:
+            fields["n_chars"] = pc.cast(pc.utf8_length(kept), fields["n_chars"].type)
+        whole = pc.equal(texts, pc.cast(kept, texts.type))
+        filled = pc.greater(pc.utf8_length(pc.utf8_trim_whitespace(kept)), 0)
+        yield pa.RecordBatch.from_pydict(fields).filter(pc.or_(whole, filled))
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents, all columns with them, without their repeated bytes and with ``n_chars``
+    brought up to date. One of which nothing but blanks remains is left out."""
+    named = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+        F.struct(*docs.columns).alias("document"))
+    return named.join(_spans_by_document(docs), "doc_id", "left") \
+        .mapInArrow(_cut_documents, docs.schema)
