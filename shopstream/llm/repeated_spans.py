@@ -326,26 +326,29 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .mapInArrow(_remove, _KEPT)
 
 
-def _cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in documents.slices(batches):
-        document, texts = part.column("document"), part.column("text")
-        kept = [_kept(text, spans)[2].decode("utf-8", "ignore")
-                for text, spans in zip(texts, part.column("spans"), strict=True)]
-        fields = dict(zip([field.name for field in document.type], document.flatten(), strict=True))
-        kept = pa.array(kept, fields["text"].type)
-        fields["text"] = kept
-        if "n_chars" in fields:
-            fields["n_chars"] = pc.cast(pc.utf8_length(kept), fields["n_chars"].type)
-        whole = pc.equal(texts, pc.cast(kept, texts.type))
-        filled = pc.greater(pc.utf8_length(pc.utf8_trim_whitespace(kept)), 0)
-        yield pa.RecordBatch.from_pydict(fields).filter(pc.or_(whole, filled))
+def _cut_documents(columns: list[str]):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in documents.slices(batches):
+            others, texts = part.column("others"), part.column("text")
+            kept = pa.array([_kept(text, spans)[2].decode("utf-8", "ignore")
+                             for text, spans in zip(texts, part.column("spans"), strict=True)],
+                            texts.type)
+            fields = dict(zip([field.name for field in others.type], others.flatten(), strict=True))
+            fields["text"] = kept
+            if "n_chars" in fields:
+                fields["n_chars"] = pc.cast(pc.utf8_length(kept), fields["n_chars"].type)
+            filled = pc.greater(pc.utf8_length(pc.utf8_trim_whitespace(kept)), 0)
+            yield pa.RecordBatch.from_pydict({name: fields[name] for name in columns}) \
+                .filter(pc.or_(pc.equal(texts, kept), filled))
+    return work
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """The documents, all columns with them, without their repeated bytes and with ``n_chars``
     brought up to date. One of which nothing but blanks remains is left out."""
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
     named = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-        F.struct(*docs.columns).alias("document"))
+        others)
     return named.join(_spans_by_document(docs), "doc_id", "left") \
-        .mapInArrow(_cut_documents, docs.schema)
+        .mapInArrow(_cut_documents(docs.columns), docs.schema)
