@@ -28,7 +28,7 @@ from shopstream.plans import (activity, audit, behaviour, customers, feeds, infl
                               models, prices, products, quality, recommend, repairs, sales)
 from shopstream.schemas import (PRODUCT_VIEWS, PURCHASE_STORE_COLUMNS, PURCHASES,
                                 VIEW_STORE_COLUMNS)
-from shopstream.session import new_work_dir
+from shopstream.session import lasting_dir, new_work_dir
 from shopstream.sources import arranged
 from shopstream.sources.stores import (read_store, replace_table_contents, run_database,
                                        save_table)
@@ -482,14 +482,15 @@ def repair_lost_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_rejected_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name refused purchases that lack only the product name and publish them again;
-    the others stay in a quarantine table."""
+    """Name refused purchases that lack only the product name and publish them again, each
+    once however often the job runs; the others stay in a quarantine table."""
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "replay_rejected_purchases")
     refused = save_table(refused_purchases(t.purchase_messages), f"{work}/refused")
     judged = save_table(repairs.name_refused(refused, t.product_catalog), f"{work}/judged")
-    repairs.publish_once(judged.where("republished"), TopicStore(path=f"{work}/topics"),
-                         PURCHASES.topic, f"{work}/published")
+    lasting = lasting_dir(spark, "replayed_purchases", t.folder)
+    repairs.publish_once(judged.where("republished"), TopicStore(path=f"{lasting}/topics"),
+                         PURCHASES.topic, f"{lasting}/published")
     save_table(refused.join(judged.where("republished"), repairs.POSITION, "left_anti"),
                f"{work}/quarantine")
     return judged

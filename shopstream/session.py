@@ -49,6 +49,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/shopstream/{label}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, label: str, subject: str) -> str:
+    """The folder in which all runs of one job on one ``subject``, such as a folder of tables,
+    keep what later runs must know. It outlives the session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    name = uuid.uuid5(uuid.NAMESPACE_URL, subject.rstrip("/")).hex
+    return f"{root.rstrip('/')}/shopstream/{label}/{name}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

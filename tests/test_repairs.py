@@ -9,6 +9,7 @@ from compare import duckdb_rows, mismatches
 from shopstream import jobs
 from shopstream.operators.parse import refused_purchases, stored_purchases
 from shopstream.plans import repairs
+from shopstream.session import lasting_dir
 from shopstream.sources.topics import TopicStore
 
 
@@ -58,3 +59,12 @@ def test_lost_prices_come_from_the_nearest_event_across_days(spark):
     twice = repairs.repair_prices(repaired.drop("price_source"), views, catalog)
     assert sorted(twice.select("doc_id", "price").collect()) == sorted(
         repaired.select("doc_id", "price").collect())
+
+
+def test_runs_of_the_replay_job_publish_each_record_once(spark, small):
+    topics = f"{lasting_dir(spark, 'replayed_purchases', small)}/topics"
+    replayed = jobs.replay_rejected_purchases(spark, small).where("republished").count()
+    first = spark.read.parquet(topics).count()
+    assert first == replayed > 0
+    assert jobs.replay_rejected_purchases(spark, f"{small}/").where("republished").count() == replayed
+    assert spark.read.parquet(topics).count() == first
