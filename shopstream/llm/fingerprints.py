@@ -60,6 +60,27 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         F.array(*lanes).alias("lanes"))).drop("_paragraphs", "_runs")
 
 
+def _merged(mark: Column, other: Column, sign: int) -> Column:
+    def lanes(name: str, modulus: int | None = None) -> Column:
+        def lane(x: Column, y: Column) -> Column:
+            total = x + y * sign
+            return total if modulus is None else total.bitwiseAND(F.lit(modulus))
+        return F.zip_with(mark[name], other[name], lane).alias(name)
+    return F.struct((mark["runs"] + other["runs"] * sign).alias("runs"), lanes("wide", WIDE),
+                    lanes("lanes"))
+
+
+def with_paragraphs(mark: Column, added: Column) -> Column:
+    """The fingerprint of a document once the paragraphs that ``added`` stands for are put in,
+    wherever they go. Neither text is read again."""
+    return _merged(mark, added, 1)
+
+
+def without_paragraphs(mark: Column, removed: Column) -> Column:
+    """The fingerprint of a document once those paragraphs, which it must have, are taken out."""
+    return _merged(mark, removed, -1)
+
+
 def _balance(mark: Column) -> Column:
     """Per lane, how many more runs set its bit than not."""
     def lane(i: int):
@@ -99,15 +120,21 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     order = ordered_scan(texts.select("doc_id", F.length("text").cast("bigint").alias("n_chars")),
                          ["doc_id"])
     total = order.agg(F.count("*").alias("total"))  # one row
-    following = order.join(F.broadcast(total)).select(
-        "doc_id", "n_chars", (F.col("position") % F.col("total") + 1).alias("position"))
-    pairs = following.join(order.select(F.col("doc_id").alias("next_id"), "position"),
-                           "position").drop("position")
+    order = order.join(F.broadcast(total)).withColumn(
+        "before", F.when(F.col("position") == 1, F.col("total")).otherwise(F.col("position") - 1))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    put = texts.withColumnRenamed("doc_id", "next_id").join(pairs, "next_id").select(
-        "doc_id", "next_id", "n_chars", F.left("text", quarter).alias("put"))
-    edited = texts.join(put, "doc_id").select("doc_id", "next_id", "n_chars", F.concat(
-        F.left("text", (F.col("n_chars") - quarter).cast("int")), F.col("put")).alias("edited"))
+    # Each document learns how much of its start the one before it takes.
+    takers = order.select(F.col("doc_id").alias("taker"), F.col("position").alias("before"),
+                          quarter.alias("taken"))
+    placed = texts.join(order.join(takers, "before").select("doc_id", "taker", "taken"), "doc_id")
+    # Only these starts move; the texts stay where the join above has put them.
+    put = placed.select(F.col("taker").alias("doc_id"), F.col("doc_id").alias("next_id"),
+                        F.left("text", F.col("taken")).alias("put"))
+    n_chars = F.length("text")
+    edited = placed.join(put, "doc_id").select(
+        "doc_id", "next_id", n_chars.cast("bigint").alias("n_chars"), F.concat(
+            F.left("text", n_chars - F.floor(n_chars / 4).cast("int")), F.col("put"))
+        .alias("edited"))
     edited = save_table(
         with_fingerprint(edited, "edited", "edited_mark")
         .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)).drop("edited"),

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopstream.llm import (
@@ -155,6 +156,32 @@ def test_fingerprints_add_up_over_paragraphs(spark):
     assert rows[3].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_paragraphs_are_put_in_and_taken_out_of_fingerprints(spark):
+    rows = spark.createDataFrame([("one two three four five\n\nsix", "seven eight",
+                                   "one two three four five\nseven eight\n\nsix")],
+                                 "text string, part string, whole string")
+    for name in rows.columns:
+        rows = fingerprints.with_fingerprint(rows, name, f"{name}_mark")
+    text, part, whole = (F.col(f"{name}_mark") for name in ("text", "part", "whole"))
+    assert rows.select(fingerprints.with_paragraphs(text, part) == whole,
+                       fingerprints.without_paragraphs(whole, part) == text,
+                       fingerprints.without_paragraphs(whole, text) == part).first() == (
+        True, True, True)
+
+
+@pytest.mark.parametrize("n", [1, 2, 40])
+def test_edited_texts_take_the_start_of_the_next_document(spark, n):
+    rows = [None if i == 7 else " ".join(words(i, i * 5 % 60)) for i in range(n)]
+    found = {r.doc_id: r for r in fingerprints.edited_fingerprints(frame(spark, rows)).collect()}
+    texts = [row or "" for row in rows]
+    assert len(found) == n
+    for i, text in enumerate(texts):
+        quarter = len(text) // 4
+        edited = text[:len(text) - quarter] + texts[(i + 1) % n][:quarter]
+        assert (found[i].n_chars, found[i].edited_sha256) == (
+            len(text), hashlib.sha256(edited.encode()).hexdigest())
+
+
 def test_fingerprints_stay_alike_when_a_word_is_put_in(spark):
     text = " ".join(words(98, 400))
     docs = frame(spark, [text, f"first {text}"])
