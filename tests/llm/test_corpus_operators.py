@@ -4,10 +4,12 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -233,6 +235,38 @@ def test_reordered_benchmark_passages_are_leaks(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {0, 3, 4}
 
 
+def test_tiles_are_those_of_a_plain_greedy_search():
+    rng = random.Random(4)
+    for kinds in (1, 2, 3, 8) * 8:
+        item, text = ([rng.randrange(kinds) for _ in range(rng.randrange(5, 40))] for _ in "ab")
+        used, expected = (set(), set()), []
+        while True:
+            best = (-4, 0, 0)
+            for i in range(len(item)):
+                for t in range(len(text)):
+                    n = 0
+                    while (i + n < len(item) and t + n < len(text) and item[i + n] == text[t + n]
+                           and i + n not in used[0] and t + n not in used[1]):
+                        n += 1
+                    best = min(best, (-n, i, t))
+            if best[0] == -4:
+                break
+            expected.append((best[1], best[2], -best[0]))
+            for taken, start in zip(used, best[1:], strict=True):
+                taken.update(range(start, start - best[0]))
+        hashes = (np.array(x, np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(7)
+                  for x in (item, text))
+        assert contamination.tile(*hashes) == expected
+
+
+def test_words_repeated_over_and_over_need_little_memory():
+    items = contamination.Items.of([3], ["la " * 2000])
+    tracemalloc.start()
+    assert items.leaks(pa.array(["la " * 8000, "la la"]), 0.5) == [(0, 3, 1.0, 1, 2000)]
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_language_model_counts_exactly_and_beats_single_words(spark):
     rng = random.Random(9)
     rows = [" ".join(x for _ in range(30) for x in rng.choice(["A b c", "d e f", "g h i"]).split())
