@@ -24,7 +24,7 @@ from shopstream.operators.enrich import enrich_product_views
 from shopstream.operators.ordering import assign_ids, high_water_mark, latest_records
 from shopstream.operators.parse import (parse_records, refused_purchases, reject_reason,
                                         rejected_records)
-from shopstream.plans import (activity, audit, behaviour, customers, feeds, influence, maintenance,
+from shopstream.plans import (activity, audit, behaviour, customers, feeds, influence, journeys, maintenance,
                               models, prices, products, quality, recommend, repairs, sales)
 from shopstream.schemas import (PRODUCT_VIEWS, PURCHASE_STORE_COLUMNS, PURCHASES,
                                 VIEW_STORE_COLUMNS)
@@ -695,6 +695,12 @@ def time_to_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.time_to_next_purchase(_tables(spark, tables_dir).purchase_history)
 
 
+def paths_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The series of product views that often lead customers to a purchase."""
+    t = _tables(spark, tables_dir)
+    return journeys.paths_to_purchase(t.view_history, t.purchase_history)
+
+
 def customer_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every customer's stored and live events and interactions in order, written as a table."""
     t = _tables(spark, tables_dir)
