@@ -1,6 +1,7 @@
 """Laws of the publishing, routing, maintenance and approximate jobs."""
 
 import math
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from shopstream.operators.dedupe import compact
 from shopstream.operators.parse import parse_records
 from shopstream.plans import feeds, maintenance
 from shopstream.schemas import INTERACTIONS, PURCHASES, SIDE_FEEDS, SYSTEM_LOGS
+from shopstream.sources.stores import save_table
 from shopstream.sources.tables import ShopTables
 
 
@@ -149,3 +151,22 @@ def test_streams_publish_to_topics_and_store_in_other_formats(spark, medium, wor
     expected = spark.read.parquet(source.path).where("topic = 'transactions'").count()
     assert spark.read.parquet(sink.path).where("topic = 'copied'").count() == expected
     assert spark.read.orc(f"{workdir}/store").count() == expected
+
+
+def test_saved_tables_leave_no_shuffle_files(spark, workdir):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = blocks.getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, files = spark.conf.get(setting, None), shuffled()
+    saved = save_table(spark.range(1000).repartition(4, "id"), f"{workdir}/saved")
+    for _ in range(50):  # the files are deleted in the background
+        if shuffled() <= files:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= files and saved.count() == 1000
+    assert spark.conf.get(setting, None) == before
