@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import documents
 from shopstream.llm.words import mix
-from shopstream.session import new_work_dir, remove_own_folder
+from shopstream.session import new_work_dir, remove_own_folder, shuffles_removed
 from shopstream.sources.stores import save_table
 
 LENGTH, GRAM = 100, 20
@@ -109,10 +109,11 @@ def _find_anchors(sieve: np.ndarray | None):
 
 def _sieve(counted: DataFrame) -> np.ndarray:
     """A bit for each hash range that holds a repeated anchor: 16 MB, whatever the data."""
-    rows = (counted.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-            .select(F.shiftrightunsigned("anchor", 64 - SIEVE_BITS).alias("bit"))
-            .selectExpr("shiftright(bit, 5) as word", "shiftleft(1L, cast(bit & 31 as int)) as bits")
-            .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
+    with shuffles_removed(counted.sparkSession):
+        rows = (counted.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+                .select(F.shiftrightunsigned("anchor", 64 - SIEVE_BITS).alias("bit"))
+                .selectExpr("shiftright(bit, 5) as word", "shiftleft(1L, cast(bit & 31 as int)) as bits")
+                .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
     sieve = np.zeros(1 << (SIEVE_BITS - 5), dtype="<u4")
     sieve[rows["word"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
     return sieve.view(np.uint8)
@@ -253,16 +254,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def sifted(batches):
         return _find_anchors(sieve.value)(batches)
 
-    work = new_work_dir(spark, "repeated_spans")
+    work, spans = new_work_dir(spark, "repeated_spans"), new_work_dir(spark, "spans")
     found = save_table(texts.mapInArrow(sifted, _ANCHORS), f"{work}/anchors")
     earliest = save_table(
         found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "place")).alias("first"),
                                               F.count("*").alias("n")),
         f"{work}/surroundings")
-    copies = (found.join(earliest.where("n > 1"), ["anchor", "around"])
-              .where("struct(doc_id, place) != first")
-              .select("doc_id", F.greatest(F.col("place") - REACH, F.lit(0)).cast("bigint")
-                      .alias("start"), (F.col("place") + LENGTH).cast("bigint").alias("stop")))
+    save_table(found.join(earliest.where("n > 1"), ["anchor", "around"])
+               .where("struct(doc_id, place) != first")
+               .select("doc_id", F.greatest(F.col("place") - REACH, F.lit(0)).cast("bigint")
+                       .alias("start"), (F.col("place") + LENGTH).cast("bigint").alias("stop")),
+               f"{spans}/copies")
+    remove_own_folder(spark, f"{work}/anchors")
     differing = (earliest.groupBy("anchor").agg(F.count("*").alias("contexts"))
                  .where("contexts > 1")
                  .select("anchor", F.ceil(F.col("contexts") / SHARD_CONTEXTS).cast("int")
@@ -281,9 +284,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     across = (strings.join(firsts.where("n > 1"), ["string_a", "string_b"])
               .where("struct(doc_id, start) != first").select("doc_id", "start", "stop"))
     within = compared.where("string_a is null").select("doc_id", "start", "stop")
-    spans = save_table(copies.unionByName(within).unionByName(across), new_work_dir(spark, "spans"))
+    save_table(within.unionByName(across), f"{spans}/strings")
     remove_own_folder(spark, work)
-    return spans
+    return spark.read.parquet(f"{spans}/copies", f"{spans}/strings")
 
 
 def _kept(text: pa.Scalar, spans: pa.Scalar) -> tuple[int, np.ndarray, bytes]:

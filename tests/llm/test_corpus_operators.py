@@ -29,7 +29,8 @@ from shopstream.llm import (
     tokens,
 )
 from shopstream.llm.elias_fano import EliasFano
-from shopstream.session import new_work_dir
+from shopstream.session import new_work_dir, path_exists
+from shopstream.sources.stores import save_table
 
 SCHEMA = ("doc_id bigint, text string, lang string, source string, n_chars bigint, "
           "spans string, rank string, mark string")  # the last three clash with working names
@@ -267,6 +268,20 @@ def test_words_repeated_over_and_over_need_little_memory():
     tracemalloc.stop()
 
 
+def test_anchors_go_before_texts_are_compared(spark, monkeypatch):
+    left = []
+
+    def save(rows, path):
+        if path.endswith("/strings"):
+            left.append(path_exists(spark, path.removesuffix("strings") + "anchors"))
+        return save_table(rows, path)
+
+    monkeypatch.setattr(repeated_spans, "save_table", save)
+    passage = " ".join(words(5, 40))
+    found = repeated_spans.repeated_spans(frame(spark, [passage, "x " + passage]))
+    assert {r.doc_id for r in found.collect()} == {1} and left and not any(left)
+
+
 def test_language_model_counts_exactly_and_beats_single_words(spark):
     rng = random.Random(9)
     rows = [" ".join(x for _ in range(30) for x in rng.choice(["A b c", "d e f", "g h i"]).split())
