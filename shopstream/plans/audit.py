@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.operators.ordering import with_neighbour
@@ -14,22 +14,36 @@ from shopstream.sources.stores import computed_once
 _PIECE_BITS = 20
 
 
-def missing_ids(stored: DataFrame, refused: DataFrame) -> DataFrame:
+def _with_both_neighbours(known: DataFrame) -> DataFrame:
+    """Add the ids ``before`` and ``after`` each one in its feed, as structs with ``refused``.
+    Pieces see each other only through their outer ids."""
+    point, keys = F.struct("id", "refused"), ["feed", "piece"]
+    rows = known.withColumn("piece", F.shiftright("id", _PIECE_BITS))
+    pieces, within = Window.partitionBy("feed").orderBy("piece"), Window.partitionBy(*keys).orderBy("id")
+    outer = (rows.groupBy(*keys).agg(F.min(point).alias("least"), F.max(point).alias("greatest"))
+             .select(*keys, F.lag("greatest").over(pieces).alias("earlier"),
+                     F.lead("least").over(pieces).alias("later")))
+    return (rows.withColumn("previous", F.lag(point).over(within)).withColumn("next", F.lead(point).over(within))
+            .join(outer, keys)
+            .select("feed", "id", "refused", F.coalesce("previous", "earlier").alias("before"),
+                    F.coalesce("next", "later").alias("after")))
+
+
+def missing_ids(events: DataFrame) -> DataFrame:
     """Runs of ids between a feed's least and greatest stored id that are not stored.
 
-    Both tables have ``feed`` and ``id``. Ids of refused records are ``rejected``, all
-    others ``lost``. Only the ends of a run are ever rows, so it may be of any length.
+    ``events`` are ``feed``, ``id`` and whether the record was ``refused``, and are read once.
+    Ids of refused records are ``rejected``, all others ``lost``. Only the ends of a run are
+    ever rows, so it may be of any length.
     """
-    ends = stored.groupBy("feed").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
-    known = computed_once(
-        stored.withColumn("refused", F.lit(False)).unionByName(refused.withColumn("refused", F.lit(True)))
-        .where("id is not null").groupBy("feed", "id").agg(F.min("refused").alias("refused"))
-        .join(ends, "feed").where("id between least and greatest").drop("least", "greatest"), "event_ids")
+    known = computed_once(events.where("id is not null").groupBy("feed", "id")
+                          .agg(F.min("refused").alias("refused")), "event_ids")
+    ends = (known.where("not refused").groupBy("feed")
+            .agg(F.min("id").alias("least"), F.max("id").alias("greatest")))
+    known = known.join(F.broadcast(ends), "feed").where("id between least and greatest") \
+        .drop("least", "greatest")
+    both = computed_once(_with_both_neighbours(known), "event_id_neighbours")
     piece = F.shiftright("id", _PIECE_BITS)
-    point = F.struct("id", "refused")
-    both = with_neighbour(known, ["feed"], "id", point, "before", piece)
-    both = computed_once(with_neighbour(both, ["feed"], "id", point, "after", piece, following=True),
-                         "event_id_neighbours")
     lost = (both.where("after.id > id + 1")
             .select("feed", (F.col("id") + 1).alias("first_id"), (F.col("after.id") - 1).alias("last_id"),
                     F.lit("lost").alias("cause")))

@@ -108,3 +108,18 @@ def test_arranged_stores_take_up_each_record_once(spark, odd, workdir):
     day = dt.date(2025, 6, 1)
     plan = arranged.period(spark, path, day, day)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and str(day) in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_audit_parses_each_message_once(spark, small, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), jobs.parse_records
+
+    def count(parseable):
+        parsed.add(1)
+        return parseable
+
+    counted = F.udf(count, "boolean")
+    monkeypatch.setattr(jobs, "parse_records", lambda messages, feed: parse(messages, feed)
+                        .withColumn("parseable", counted("parseable")))
+    jobs.lost_events(spark, small).collect()
+    t = ShopTables(spark, small)
+    assert 0 < parsed.value <= t.purchase_messages.count() + t.view_messages.count()
