@@ -31,6 +31,8 @@ HELD_OUT = 10
 _BLOCK = 1 << 17
 # Scores computed at once in a task.
 _SCORES = 1 << 22
+# Scores of which first only the greatest is looked at.
+_RUN = 64
 
 _LISTED = "customer_id bigint, product_id bigint, score double"
 
@@ -62,31 +64,45 @@ def factorise(pairs: DataFrame, rank: int = RANK) -> tuple[DataFrame, DataFrame]
             .select("product_id", F.col("features").alias("vector")))
 
 
+def _greatest(scores: np.ndarray, most: int) -> np.ndarray:
+    """The places of the ``most`` greatest scores of each row, in no order. They lie in as many
+    runs of scores, those with the greatest maxima, and only these are searched. A row has a
+    multiple of ``_RUN`` scores; every so many places apart, scores belong to one run."""
+    runs = scores.shape[1] // _RUN
+    found = np.argpartition(-scores.reshape(len(scores), _RUN, runs).max(axis=1), most - 1, axis=1)[:, :most]
+    places = (found[:, :, None] + np.arange(_RUN) * runs).reshape(len(scores), -1)
+    top = np.argpartition(-np.take_along_axis(scores, places, axis=1), most - 1, axis=1)[:, :most]
+    return np.take_along_axis(places, top, axis=1)
+
+
 def _best_of(items: pa.Table, listed: int):
     """For each customer, the best of some products that they have not bought."""
     ids = items["product_id"].to_numpy()
     vectors = np.stack(items["vector"].to_numpy(zero_copy_only=False)).astype(np.float32)
+    most = min(listed, len(ids))
+    room = _RUN * max(-(-len(ids) // _RUN), most) - len(ids)  # places without a product
+    vectors, names = np.pad(vectors, ((0, room), (0, 0))), np.pad(ids, (0, room), mode="edge")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(_SCORES // len(ids), 1)
+        step = max(_SCORES // len(names), 1)
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 rows = batch.slice(start, step)
                 wanted = np.stack(rows.column("vector").to_numpy(zero_copy_only=False))
                 scores = wanted.astype(np.float32) @ vectors.T
+                scores[:, len(ids):] = -np.inf
                 bought = rows.column("bought")
                 owner = np.repeat(np.arange(rows.num_rows), np.diff(bought.offsets.to_numpy()))
                 owned = bought.flatten().to_numpy(zero_copy_only=False)
                 place = np.minimum(np.searchsorted(ids, owned), len(ids) - 1)
                 here = ids[place] == owned
                 scores[owner[here], place[here]] = -np.inf
-                most = min(listed, len(ids))
-                top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+                top = _greatest(scores, most)
                 found = np.take_along_axis(scores, top, axis=1)
                 keep = np.isfinite(found).ravel()
                 customers = np.repeat(rows.column("customer_id").to_numpy(), most)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(customers[keep]), pa.array(ids[top].ravel()[keep]),
+                    [pa.array(customers[keep]), pa.array(names[top].ravel()[keep]),
                      pa.array(found.ravel()[keep].astype(np.float64))],
                     ["customer_id", "product_id", "score"])
     return work
@@ -154,12 +170,13 @@ def hits(listed: DataFrame, bought: DataFrame) -> int:
 def evaluate(customers: DataFrame, products: DataFrame, purchases: DataFrame,
              views: DataFrame) -> DataFrame:
     """Hold some purchases out, learn from the rest, and count how many held-out ones each
-    weight of popularity lists; ``plain_popularity`` is the count for popularity alone."""
+    weight of popularity lists; ``plain_popularity`` is the count for popularity alone. Only
+    customers with held-out purchases can add to a count, so only theirs are listed."""
     held_out = F.pmod(F.xxhash64("customer_id", "product_id"), F.lit(HELD_OUT)) == 0
     tested = computed_once(purchases.where(held_out & (F.col("status") == "completed"))
                            .select("customer_id", "product_id").distinct()
                            .join(customers, "customer_id", "left_semi"), "held_out")
-    fitted = Recommender(customers, products, purchases.where(~held_out), views)
+    fitted = Recommender(tested.select("customer_id").distinct(), products, purchases.where(~held_out), views)
     plain, n = hits(fitted.recommend(1.0, taste=0.0), tested), tested.count()
     rows = [(weight, hits(fitted.recommend(weight), tested), plain, n) for weight in POPULARITY_WEIGHTS]
     return customers.sparkSession.createDataFrame(

@@ -38,3 +38,26 @@ def test_tastes_are_learned_beyond_popularity(spark, monkeypatch):
     best = recommend.evaluate(customers, products, events, views).agg(
         F.max("found"), F.max("plain_popularity"), F.max("held_out")).first()
     assert best[0] > 3 * best[1] and best[0] > 0.4 * best[2]
+
+
+def test_the_greatest_scores_are_found_among_many():
+    scores = np.random.default_rng(5).integers(0, 50, (30, 64 * 40)).astype(np.float32)
+    scores[3, 10:] = -np.inf
+    found = np.take_along_axis(scores, recommend._greatest(scores, 10), axis=1)
+    assert (np.sort(found) == np.sort(scores)[:, -10:]).all()
+
+
+def test_only_customers_with_held_out_purchases_are_evaluated(spark, monkeypatch):
+    listed = []
+    best_products = recommend.best_products
+
+    def count(customers, products):
+        listed.append(customers.count())
+        return best_products(customers, products)
+
+    monkeypatch.setattr(recommend, "best_products", count)
+    rows = [(c, (c * 7 + k) % 30, "completed") for c in range(100) for k in range(2)]
+    events = spark.createDataFrame(rows, "customer_id bigint, product_id bigint, status string")
+    customers, products = (events.select(f"{x}_id").distinct() for x in ("customer", "product"))
+    tested = recommend.evaluate(customers, products, events, events.drop("status")).first().held_out
+    assert listed and 0 < max(listed) <= tested < 100
