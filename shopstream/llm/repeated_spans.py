@@ -2,7 +2,8 @@
 
 Every string of ``LENGTH`` bytes contains a content-defined anchor: the 20-byte gram
 with the least hash among its grams. Equal strings have equal anchors, so
-only text around anchors that occur more than once can repeat. Equal surroundings
+only strings whose anchors occur more than once can repeat. The strings that share an
+anchor's place are its surroundings, so each string is compared once. Equal surroundings
 of an anchor are settled by grouping. Where surroundings differ, the distinct ones
 meet in a shard, whose suffix array tells which ``LENGTH``-byte strings are equal.
 The surroundings of a very common anchor are dealt over several shards, and the
@@ -27,11 +28,12 @@ from shopstream.sources.stores import save_table
 
 LENGTH, GRAM = 100, 20
 REACH = LENGTH - GRAM
+PERIOD = 13  # the longest that a gram shows well
 SIEVE_BITS = 27  # repeated anchors pass a sieve of fixed size; others seldom do
 BLOCK = 1 << 20  # bytes of text that a task works on at once, in about 120 times as much memory
 SHARD_CONTEXTS = 4096  # differing surroundings of one anchor that share a shard
 
-_ANCHORS = "anchor bigint, around bigint, doc_id bigint, place int"
+_ANCHORS = "anchor bigint, around bigint, doc_id bigint, start int, length int"
 _SPANS = "doc_id bigint, start bigint, stop bigint"
 _CONTEXTS = "anchor bigint, shards int, doc_id bigint, start bigint, bytes binary"
 _CLASSES = _SPANS + ", string_a bigint, string_b bigint"
@@ -56,41 +58,53 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - (width - span)], values[width - span:])
 
 
+def _periodic(data: np.ndarray) -> np.ndarray:
+    """Which grams repeat themselves after at most ``PERIOD`` bytes."""
+    found = np.zeros(len(data) - GRAM + 1, dtype=bool)
+    for period in range(1, PERIOD + 1):
+        found |= _slide(data[period:] == data[:-period], GRAM - period, np.logical_and)
+    return found
+
+
 def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(text number, place, anchor hash, hash of its surroundings)`` of every anchor
-    in texts that lie one after another in ``data``."""
-    starts, none = ends[:-1], np.zeros(0, dtype=np.int64)
-    if len(data) < LENGTH:
-        return none, none, none.astype(np.uint64), none.astype(np.uint64)
+    """The strings of ``LENGTH`` bytes of texts that lie one after another in ``data``, in
+    runs that share an anchor: ``(text number, start, bytes from the first string's start to
+    the last one's end, anchor hash, hash of those bytes)``. Each string is in one run."""
+    none = np.zeros(0, dtype=np.int64)
+    long = np.diff(ends) >= LENGTH
+    if not long.any():
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     eight = _words_at(np.concatenate([data, np.zeros(GRAM, np.uint8)]))
     n = len(data) - GRAM + 1
     grams = mix(eight[:n] * np.uint64(0x9E3779B97F4A7C15)
                 ^ mix(eight[8:n + 8] + (eight[12:n + 12] >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)))
-    grams |= np.uint64(1)
-    least = _slide(grams, REACH + 1, np.minimum)  # one for each string of LENGTH bytes
+    # Of equal grams the first is the anchor. Periodic ones come last: else each place near
+    # either end of a long repetition would be one more surrounding of the same anchor.
+    rank = _periodic(data).astype(np.uint64) << np.uint64(63)
+    rank |= grams >> np.uint64(33) << np.uint64(32)
+    rank |= np.arange(n, dtype=np.uint64)
+    least = _slide(rank, REACH + 1, np.minimum)  # one for each string of LENGTH bytes
     inside = np.zeros(len(least) + 1, dtype=np.int32)
-    long = np.diff(ends) >= LENGTH
-    np.add.at(inside, starts[long], 1)
+    np.add.at(inside, ends[:-1][long], 1)
     np.add.at(inside, ends[1:][long] - LENGTH + 1, -1)
-    least[np.cumsum(inside[:-1]) == 0] = 0  # strings that span two texts
-    edge = np.zeros(REACH, dtype=np.uint64)
-    chosen = _slide(np.concatenate([edge, least, edge]), REACH + 1, np.maximum)
-    places = np.flatnonzero(chosen == grams)
-    text = np.searchsorted(ends, places, side="right") - 1
-    low, high = starts[text], ends[text + 1] - GRAM
-    around = mix(np.minimum(places - low, REACH).astype(np.uint64) << np.uint64(8)
-                 | np.minimum(high - places, REACH).astype(np.uint64))
-    for step in range(-REACH, REACH + 1, GRAM):
-        around = mix(around * np.uint64(3) + grams[np.clip(places + step, low, high)])
-    return text, places - low, grams[places], around
+    strings = np.flatnonzero(np.cumsum(inside[:-1]))  # those that don't span two texts
+    places = (least[strings] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+    start, stop = strings[new], strings[np.r_[new[1:], len(strings)] - 1] + LENGTH
+    places = places[new]
+    text = np.searchsorted(ends, start, side="right") - 1
+    around = mix((places - start).astype(np.uint64) << np.uint64(8) | (stop - start).astype(np.uint64))
+    for step in range(0, LENGTH + REACH, GRAM):
+        around = mix(around * np.uint64(3) + grams[np.minimum(start + step, stop - GRAM)])
+    return text, start - ends[text], stop - start, grams[places], around
 
 
 def _find_anchors(sieve: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in documents.slices(batches, BLOCK):
             texts = part.column("text")
-            text, place, anchor, around = anchors(documents.joined_bytes(texts),
-                                                  documents.offsets(texts))
+            text, start, length, anchor, around = anchors(documents.joined_bytes(texts),
+                                                          documents.offsets(texts))
             if sieve is None:
                 found, n = np.unique(anchor, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -102,8 +116,8 @@ def _find_anchors(sieve: np.ndarray | None):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor[keep].view(np.int64)), pa.array(around[keep].view(np.int64)),
                  part.column("doc_id").take(pa.array(text[keep])),
-                 pa.array(place[keep].astype(np.int32))],
-                names=["anchor", "around", "doc_id", "place"])
+                 pa.array(start[keep].astype(np.int32)), pa.array(length[keep].astype(np.int32))],
+                names=["anchor", "around", "doc_id", "start", "length"])
     return run
 
 
@@ -161,11 +175,8 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         data, ends = (f(part.column("text")) for f in (documents.joined_bytes, documents.offsets))
         wanted = part.column("wanted")
         row = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
-        place, anchor, shards = (f.to_numpy() for f in wanted.flatten().flatten())
-        start = np.maximum(place - REACH, 0)
-        stop = np.minimum(place + LENGTH, np.diff(ends)[row])
-        cut = [data[ends[r] + a:ends[r] + b].tobytes()
-               for r, a, b in zip(row, start, stop, strict=True)]
+        start, length, anchor, shards = (f.to_numpy() for f in wanted.flatten().flatten())
+        cut = [data[a:a + n].tobytes() for a, n in zip(ends[row] + start, length, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(anchor), pa.array(shards), part.column("doc_id").take(pa.array(row)),
              pa.array(start.astype(np.int64)), pa.array(cut, pa.binary())],
@@ -257,13 +268,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     work, spans = new_work_dir(spark, "repeated_spans"), new_work_dir(spark, "spans")
     found = save_table(texts.mapInArrow(sifted, _ANCHORS), f"{work}/anchors")
     earliest = save_table(
-        found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+        found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"),
                                               F.count("*").alias("n")),
         f"{work}/surroundings")
     save_table(found.join(earliest.where("n > 1"), ["anchor", "around"])
-               .where("struct(doc_id, place) != first")
-               .select("doc_id", F.greatest(F.col("place") - REACH, F.lit(0)).cast("bigint")
-                       .alias("start"), (F.col("place") + LENGTH).cast("bigint").alias("stop")),
+               .where("struct(doc_id, start, length) != first")
+               .select("doc_id", F.col("start").cast("bigint").alias("start"),
+                       (F.col("start") + F.col("length")).cast("bigint").alias("stop")),
                f"{spans}/copies")
     remove_own_folder(spark, f"{work}/anchors")
     differing = (earliest.groupBy("anchor").agg(F.count("*").alias("contexts"))
@@ -271,7 +282,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                  .select("anchor", F.ceil(F.col("contexts") / SHARD_CONTEXTS).cast("int")
                          .alias("shards")))
     wanted = (earliest.join(differing, "anchor").groupBy("first.doc_id")
-              .agg(F.collect_list(F.struct("first.place", "anchor", "shards")).alias("wanted")))
+              .agg(F.collect_list(F.struct("first.start", "first.length", "anchor", "shards")).alias("wanted")))
     contexts = texts.join(wanted, "doc_id").mapInArrow(_cut_contexts, _CONTEXTS)
     key = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("shards")))
     compared = save_table(
