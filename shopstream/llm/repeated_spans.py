@@ -1,7 +1,8 @@
 """Removal of long byte strings that repeat anywhere in a corpus.
 
 Every string of ``LENGTH`` bytes contains a content-defined anchor: the 20-byte gram
-with the least hash among its grams. Equal strings have equal anchors, so
+with the least hash among its grams, with two more grams on its longer side, so that a
+common phrase makes no common anchor. Equal strings have equal anchors, so
 only strings whose anchors occur more than once can repeat. The strings that share an
 anchor's place are its surroundings, so each string is compared once. Equal surroundings
 of an anchor are settled by grouping. Where surroundings differ, the distinct ones
@@ -89,14 +90,19 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     np.add.at(inside, ends[1:][long] - LENGTH + 1, -1)
     strings = np.flatnonzero(np.cumsum(inside[:-1]))  # those that don't span two texts
     places = (least[strings] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+    late = places - strings >= REACH // 2
+    new = np.flatnonzero(np.r_[True, (places[1:] != places[:-1]) | (late[1:] != late[:-1])])
     start, stop = strings[new], strings[np.r_[new[1:], len(strings)] - 1] + LENGTH
+    # All strings of a run hold the two grams before the anchor's, or else the two after it.
     places = places[new]
+    first = places - np.where(late[new], 2 * GRAM, 0)
+    anchor = mix(mix(grams[first] * np.uint64(3) + grams[first + GRAM]) * np.uint64(3)
+                 + grams[first + 2 * GRAM])
     text = np.searchsorted(ends, start, side="right") - 1
     around = mix((places - start).astype(np.uint64) << np.uint64(8) | (stop - start).astype(np.uint64))
     for step in range(0, LENGTH + REACH, GRAM):
         around = mix(around * np.uint64(3) + grams[np.minimum(start + step, stop - GRAM)])
-    return text, start - ends[text], stop - start, grams[places], around
+    return text, start - ends[text], stop - start, anchor, around
 
 
 def _find_anchors(sieve: np.ndarray | None):

@@ -282,16 +282,22 @@ def test_anchors_go_before_texts_are_compared(spark, monkeypatch):
     assert {r.doc_id for r in found.collect()} == {1} and left and not any(left)
 
 
-def test_long_repetitions_dont_crowd_one_anchor(spark, monkeypatch):
-    compared = []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many strings went on to be matched between shards, for each run."""
+    found = []
 
     def save(rows, path):
         out = save_table(rows, path)
         if "string_a" in out.columns:
-            compared.append(out.where("string_a is not null").count())
+            found.append(out.where("string_a is not null").count())
         return out
 
     monkeypatch.setattr(repeated_spans, "save_table", save)
+    return found
+
+
+def test_long_repetitions_dont_crowd_one_anchor(spark, monkeypatch, compared):
     monkeypatch.setattr(repeated_spans, "SHARD_CONTEXTS", 50)
     # Made-up texts: each repeats a word of its own and then one that all of them repeat.
     docs = frame(spark, [f"{word} " * 20 + "the " * 60 for word in words(6, 40)])
@@ -300,6 +306,16 @@ def test_long_repetitions_dont_crowd_one_anchor(spark, monkeypatch):
     assert all(r.n_removed >= 140 for r in found)
 
 
+def test_a_common_phrase_doesnt_crowd_one_anchor(spark, monkeypatch, compared):
+    monkeypatch.setattr(repeated_spans, "SHARD_CONTEXTS", 10)
+    phrase = " ".join(words(7, 9))  # under 60 bytes, so no string of 100 bytes repeats
+    docs = frame(spark, [" ".join([*words(100 + i, 30), phrase, *words(200 + i, 30)])
+                         for i in range(40)])
+    found = repeated_spans.without_repeats(docs).collect()
+    assert compared == [0]
+    assert all(r.n_removed == 0 for r in found)
+
+
 def test_language_model_counts_exactly_and_beats_single_words(spark):
     rng = random.Random(9)
     rows = [" ".join(x for _ in range(30) for x in rng.choice(["A b c", "d e f", "g h i"]).split())
