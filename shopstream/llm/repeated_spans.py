@@ -128,15 +128,17 @@ def _find_anchors(sieve: np.ndarray | None):
 
 
 def _sieve(counted: DataFrame) -> np.ndarray:
-    """A bit for each hash range that holds a repeated anchor: 16 MB, whatever the data."""
+    """A bit for each hash range that holds a repeated anchor: 16 MB, whatever the data. Tasks
+    set the bits; the driver only puts the pieces together."""
     with shuffles_removed(counted.sparkSession):
-        rows = (counted.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-                .select(F.shiftrightunsigned("anchor", 64 - SIEVE_BITS).alias("bit"))
-                .selectExpr("shiftright(bit, 5) as word", "shiftleft(1L, cast(bit & 31 as int)) as bits")
-                .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
-    sieve = np.zeros(1 << (SIEVE_BITS - 5), dtype="<u4")
-    sieve[rows["word"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
-    return sieve.view(np.uint8)
+        pieces = (counted.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+                  .select((F.shiftrightunsigned("anchor", 64 - SIEVE_BITS) + 1).alias("bit"))
+                  .groupBy(F.bitmap_bucket_number("bit").alias("piece"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    sieve = np.zeros((1 << (SIEVE_BITS - 15), 1 << 12), dtype=np.uint8)
+    for piece in pieces:
+        sieve[piece["piece"] - 1] = np.frombuffer(piece["bits"], np.uint8)
+    return sieve.ravel()
 
 
 def equal_strings(data: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -316,6 +316,19 @@ def test_a_common_phrase_doesnt_crowd_one_anchor(spark, monkeypatch, compared):
     assert all(r.n_removed == 0 for r in found)
 
 
+def test_many_repeated_anchors_take_little_memory_of_the_driver(spark):
+    counted = spark.range(900_000).select(F.xxhash64("id").alias("anchor"),
+                                          (1 + F.col("id") % 3 % 2).alias("n"))
+    tracemalloc.start()
+    sieve = repeated_spans._sieve(counted)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 << 20
+    anchors = np.array([r.anchor for r in counted.where("n > 1").collect()]).view(np.uint64)
+    bits = np.unique(anchors >> np.uint64(64 - repeated_spans.SIEVE_BITS)).astype(np.int64)
+    assert np.array_equal(np.flatnonzero(np.unpackbits(sieve, bitorder="little")), bits)
+
+
 def test_language_model_counts_exactly_and_beats_single_words(spark):
     rng = random.Random(9)
     rows = [" ".join(x for _ in range(30) for x in rng.choice(["A b c", "d e f", "g h i"]).split())
