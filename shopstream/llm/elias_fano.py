@@ -1,13 +1,14 @@
 """Elias-Fano sequences of ascending integers in numpy arrays.
 
 The low bits of each value are stored as they are, and the high bits in unary: the
-i-th set bit stands at (high bits of value i) + i. Such arrays need no decoding, so
-they can be mapped from a file, and whole arrays of queries are answered at once.
+i-th set bit stands at (high bits of value i) + i. So a value takes about two bits more
+than its low ones, and a whole sequence is read back at once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -16,11 +17,10 @@ _ONE = np.uint64(1)
 
 @dataclass
 class EliasFano:
-    """``low`` bits, unary ``high`` bits as 64-bit words, and the zeros before each word."""
+    """``low`` bits, and unary ``high`` bits as 64-bit words."""
 
     low: np.ndarray
     high: np.ndarray
-    zeros: np.ndarray
     shift: int
 
     @classmethod
@@ -33,37 +33,19 @@ class EliasFano:
         size = ((top >> shift) + n) // 64 + 2
         high = np.zeros(size, dtype=np.uint64)
         np.bitwise_or.at(high, places >> 6, _ONE << (places & 63).astype(np.uint64))
-        zeros = np.r_[0, np.cumsum(64 - np.bitwise_count(high).astype(np.int64))]
         kind = np.uint16 if shift <= 16 else np.uint32
-        return cls((values & ((1 << shift) - 1)).astype(kind), high, zeros, shift)
+        return cls((values & ((1 << shift) - 1)).astype(kind), high, shift)
 
-    def _bucket(self, high: np.ndarray) -> np.ndarray:
-        """How many values have high bits less than ``high``: the ones before that zero."""
-        at = np.maximum(high - 1, 0)
-        word = np.minimum(np.searchsorted(self.zeros, at, side="right") - 1, len(self.high) - 1)
-        left, place = at - self.zeros[word], np.zeros(len(at), dtype=np.int64)
-        bits = ~self.high[word]
-        for width in (32, 16, 8, 4, 2, 1):  # select the zero within its word
-            part = (bits >> place.astype(np.uint64)) & np.uint64((1 << width) - 1)
-            n = np.bitwise_count(part).astype(np.int64)
-            past = left >= n
-            left, place = np.where(past, left - n, left), np.where(past, place + width, place)
-        return np.where(high > 0, word * 64 + place - at, 0)
+    @cached_property
+    def values(self) -> np.ndarray:
+        """The whole sequence."""
+        bits = np.unpackbits(self.high.astype("<u8").view(np.uint8), bitorder="little")
+        high = np.flatnonzero(bits) - np.arange(len(self.low))
+        return (high << self.shift) | self.low.astype(np.int64)
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value in the sequence, or -1: a successor search among the
-        values that share its high bits."""
-        n = len(self.low)
-        if not n or not len(values):
+        """The place of each value in the sequence, or -1."""
+        if not len(self.low):
             return np.full(len(values), -1)
-        high, low = values >> self.shift, values & ((1 << self.shift) - 1)
-        known = high < (self.zeros[-1] - 1)
-        high = np.where(known, high, 0)
-        start, end = self._bucket(high), np.minimum(self._bucket(high + 1), n)
-        last = end
-        while (start < end).any():
-            middle = (start + end) // 2
-            less = (self.low[np.minimum(middle, n - 1)] < low) & (start < end)
-            start, end = np.where(less, middle + 1, start), np.where(less, end, middle)
-        hit = known & (start < last) & (self.low[np.minimum(start, n - 1)] == low)
-        return np.where(hit, start, -1)
+        place = np.minimum(np.searchsorted(self.values, values), len(self.low) - 1)
+        return np.where(self.values[place] == values, place, -1)

@@ -5,12 +5,14 @@ n-gram belongs to the shard of its context. A shard is built in one task and num
 contexts and words; its n-grams are ascending keys, (number of the context, number of
 the word), with their counts. Texts are scored in slices: a slice asks each shard for the
 n-grams it holds, once each, and takes the answers back. So neither the driver nor any one
-task needs the whole model.
+task needs the whole model. Shards are built in passes and texts scored in parts, so that
+only a part of all n-grams is on its way between tasks at a time.
 """
 
 from __future__ import annotations
 
 import io
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +31,10 @@ from shopstream.sources.stores import save_table
 END = np.uint64(0x0123456789ABCDEF)  # stands for the end of a text among word hashes
 DISCOUNT = 0.75
 SLICE = 4 << 20  # bytes of text in a slice, and of training text for a shard
+PASSES = 2  # in which shards are built, each over all texts
+PARTS = 8  # in which texts are scored, each with all shards
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_LEAD = np.uint64(0xFFFF << 48)
 _ASKED = "length int, shard int, slice bigint, contexts binary, words binary, counts binary"
 _ANSWERS = "length int, shard int, slice bigint, shares binary, left binary, totals binary"
 _SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -70,24 +75,39 @@ def _contexts(tokens: np.ndarray, sizes: np.ndarray,
 def _distinct(contexts: np.ndarray, words: np.ndarray):
     """Distinct n-grams by ascending context, ``(contexts, words, counts)``, and the place
     of each given one among them. Their order depends on nothing but the n-grams."""
-    _, first, slot, n = np.unique(mix(contexts * _SPREAD + words), return_index=True,
-                                  return_inverse=True, return_counts=True)
+    # Led by some bits of the context, they are nearly in order for the second sort.
+    grams = (mix(contexts * _SPREAD + words) >> np.uint64(16)) | (contexts & _LEAD)
+    by_gram = np.argsort(grams)
+    grams = grams[by_gram]
+    new = np.ones(len(grams), dtype=bool)
+    new[1:] = grams[1:] != grams[:-1]
+    start = np.flatnonzero(new)
+    first, n = by_gram[start], np.diff(np.r_[start, len(grams)])
     order = np.argsort(contexts[first], kind="stable")
-    place = np.empty_like(order)
+    place, slot = np.empty_like(order), np.empty_like(by_gram)
     place[order] = np.arange(len(order))
+    slot[by_gram] = np.repeat(place, n)
     first = first[order]
-    return contexts[first], words[first], n[order], place[slot]
+    return contexts[first], words[first], n[order], slot
+
+
+def _shard(contexts: np.ndarray, n_shards: int) -> np.ndarray:
+    """Shards are ranges of context hashes."""
+    return ((contexts >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
 
 
 def _by_shard(tokens: np.ndarray, sizes: np.ndarray, order: int, n_shards: int,
-              number: int) -> pa.Table:
-    """The distinct n-grams of a slice: one row for each length of context and shard."""
+              number: int, turn: int = 0, turns: int = 1) -> pa.Table:
+    """The distinct n-grams of a slice: one row for each length of context and shard. Of
+    several ``turns`` each has its own shards."""
     rows = []
     for length in range(1, order):
         at, hashes = _contexts(tokens, sizes, length)
+        if turns > 1:
+            now = _shard(hashes, n_shards) % np.uint64(turns) == turn
+            at, hashes = at[now], hashes[now]
         contexts, words, n, _ = _distinct(hashes, tokens[at])
-        # Shards are ranges of context hashes, so each has a run of the n-grams.
-        shards = ((contexts >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)
+        shards = _shard(contexts, n_shards)  # ascending, as the contexts are
         cuts = np.searchsorted(shards, np.arange(n_shards + 1, dtype=np.uint64))
         rows += [(length, shard, number, contexts[a:b].tobytes(), words[a:b].tobytes(),
                   n[a:b].tobytes())
@@ -103,56 +123,94 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
                                                 for chunk in column.chunks)])
 
 
+def _packed(hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """Ascending hashes as an Elias-Fano sequence of some 34 bits each. Lower bits go, so one
+    hash in about four billion passes for another."""
+    first, last = hashes[0], hashes[-1]
+    drop = max(0, (int(last - first) // len(hashes)).bit_length() - 32)
+    kept = EliasFano.of(((hashes - first) >> np.uint64(drop)).astype(np.int64))
+    return {"low": kept.low, "high": kept.high, "shift": kept.shift, "first": first,
+            "last": last, "drop": drop}
+
+
+def _find(packed: dict[str, np.ndarray], asked: np.ndarray) -> np.ndarray:
+    """The place of each asked hash among packed ones, or -1."""
+    inside = (asked >= packed["first"]) & (asked <= packed["last"])
+    values = np.where(inside, asked - packed["first"], np.uint64(0)) >> np.uint64(packed["drop"])
+    kept = EliasFano(packed["low"], packed["high"], int(packed["shift"]))
+    return np.where(inside, kept.find(values.astype(np.int64)), -1)
+
+
+def _small(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts in a compressed byte each, and the few that need more."""
+    few = zlib.compress(np.minimum(counts, 255).astype(np.uint8), 1)
+    return {"few": np.frombuffer(few, np.uint8), "many": counts[counts >= 255]}
+
+
+def _whole(small: dict[str, np.ndarray]) -> np.ndarray:
+    counts = np.frombuffer(zlib.decompress(small["few"]), np.uint8).astype(np.int64)
+    counts[counts == 255] = small["many"]
+    return counts
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and the number of each given one among them."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    number = np.empty_like(order)
+    number[order] = np.cumsum(new) - 1
+    return values[new], number
+
+
 def _build(table: pa.Table) -> pa.Table:
     """One shard from the n-grams that all slices have for it."""
-    contexts, above = np.unique(_joined(table["contexts"], np.uint64), return_inverse=True)
-    words, last = np.unique(_joined(table["words"], np.uint64), return_inverse=True)
-    keys, slot = np.unique(above * len(words) + last, return_inverse=True)
+    contexts, above = _numbered(_joined(table["contexts"], np.uint64))
+    words, last = _numbered(_joined(table["words"], np.uint64))
+    keys, slot = _numbered(above * len(words) + last)
     counts = np.bincount(slot, _joined(table["counts"], np.int64)).astype(np.int64)
-    above = keys // len(words)
-    totals = np.bincount(above, counts).astype(np.int64)
     trie, file = EliasFano.of(keys), io.BytesIO()
-    np.savez(file, contexts=contexts, words=words, counts=counts, totals=totals,
-             followers=np.bincount(above), low=trie.low, high=trie.high, zeros=trie.zeros,
-             shift=trie.shift)
+    parts = {"contexts": _packed(contexts), "words": _packed(words), "counts": _small(counts),
+             "followers": _small(np.bincount(keys // len(words))),
+             "keys": {"low": trie.low, "high": trie.high, "shift": trie.shift, "base": len(words)}}
+    np.savez(file, **{f"{part}.{name}": values for part, fields in parts.items()
+                      for name, values in fields.items()})
     return pa.table({"length": table["length"][:1], "shard": table["shard"][:1],
-                     "n_contexts": [len(contexts)], "n": [int(totals.sum())],
+                     "n_contexts": [len(contexts)], "n": [int(counts.sum())],
                      "trie": pa.array([file.getvalue()], pa.binary())})
 
 
-def _find(values: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """The place of each asked value among ascending ones, or -1."""
-    place = np.minimum(np.searchsorted(values, asked), len(values) - 1)
-    return np.where(values[place] == asked, place, -1)
-
-
 def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
     """For each n-gram asked of a shard: its discounted share of its context, what the
     context leaves over for shorter ones, and how often the context occurs."""
-    out = []
-    held = np.load(io.BytesIO(shard["trie"][0].as_py())) if shard.num_rows else None
-    if held is not None:
-        held = dict(held)
-        trie = EliasFano(held["low"], held["high"], held["zeros"], int(held["shift"]))
-    for contexts, words in zip(asked["contexts"], asked["words"], strict=True):
-        contexts, words = (np.frombuffer(x.as_buffer(), np.uint64) for x in (contexts, words))
-        share, left = np.zeros(len(words)), np.ones(len(words))
-        total = np.zeros(len(words), np.int64)
-        if held is not None:
-            above, last = _find(held["contexts"], contexts), _find(held["words"], words)
-            known = np.flatnonzero(above >= 0)
-            total[known] = held["totals"][above[known]]
-            left[known] = DISCOUNT * held["followers"][above[known]] / total[known]
-            known = np.flatnonzero((above >= 0) & (last >= 0))
-            place = trie.find(above[known] * len(held["words"]) + last[known])
-            known, place = known[place >= 0], place[place >= 0]
-            share[known] = (held["counts"][place] - DISCOUNT) / total[known]
-        # Only single words' totals are needed: they are the words' own counts.
-        out.append((share.astype(np.float32).tobytes(), left.astype(np.float32).tobytes(),
-                    total.tobytes() if asked["length"][0].as_py() == 1 else b""))
-    columns = zip(*out, strict=True) if out else [[]] * 3
+    contexts, words = (_joined(asked[c], np.uint64) for c in ("contexts", "words"))
+    share, left = np.zeros(len(words), np.float32), np.ones(len(words), np.float32)
+    total = np.zeros(len(words), np.int64)
+    if shard.num_rows and len(words):
+        held: dict[str, dict[str, np.ndarray]] = {}
+        for name, values in np.load(io.BytesIO(shard["trie"][0].as_buffer())).items():
+            part, field = name.split(".")
+            held.setdefault(part, {})[field] = values
+        keys, counts, followers = held["keys"], _whole(held["counts"]), _whole(held["followers"])
+        totals = np.add.reduceat(counts, np.cumsum(followers) - followers)
+        above = _find(held["contexts"], contexts)
+        known = np.flatnonzero(above >= 0)
+        above = above[known]
+        total[known] = totals[above]
+        left[known] = (DISCOUNT * followers / totals)[above]
+        last = _find(held["words"], words[known])
+        place = EliasFano(keys["low"], keys["high"], int(keys["shift"])).find(
+            np.where(last >= 0, above * keys["base"] + last, -1))
+        seen = place >= 0
+        share[known[seen]] = (counts[place[seen]] - DISCOUNT) / totals[above[seen]]
+    ends = np.cumsum(pc.binary_length(asked["words"]).to_numpy() // 8)
+    # Only single words' totals are needed: they are the words' own counts.
+    single = asked.num_rows > 0 and asked["length"][0].as_py() == 1
+    out = [[values[a:b].tobytes() for a, b in zip(np.r_[0, ends], ends, strict=False)]
+           for values in (share, left, total if single else total[:0])]
     return pa.table([*(asked[c] for c in ("length", "shard", "slice")),
-                     *(pa.array(c, pa.binary()) for c in columns)],
+                     *(pa.array(c, pa.binary()) for c in out)],
                     names=[field.split()[0] for field in _ANSWERS.split(", ")])
 
 
@@ -165,15 +223,20 @@ def _pieces(texts: DataFrame) -> int:
 def train(texts: DataFrame, order: int = 3) -> Model:
     """Learn from all of ``texts``: every n-gram of up to ``order`` words."""
     spark, n_shards = texts.sparkSession, _pieces(texts)
+    folder, turns = new_work_dir(spark, "language_model"), min(PASSES, n_shards)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in documents.slices(batches, SLICE):
-            yield from _by_shard(*_tokens(part.column("text")), order, n_shards, 0).to_batches()
+    def ngrams(turn: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in documents.slices(batches, SLICE):
+                yield from _by_shard(*_tokens(part.column("text")), order, n_shards, 0, turn,
+                                     turns).to_batches()
+        return run
 
-    shards = save_table(
-        texts.mapInArrow(run, _ASKED).groupBy("length", "shard").applyInArrow(
+    for turn in range(turns):
+        save_table(texts.mapInArrow(ngrams(turn), _ASKED).groupBy("length", "shard").applyInArrow(
             _build, "length int, shard int, n_contexts bigint, n bigint, trie binary"),
-        new_work_dir(spark, "language_model"))
+            f"{folder}/{turn}")
+    shards = spark.read.parquet(*(f"{folder}/{turn}" for turn in range(turns)))
     # Each token, the ends too, is the context of one other.
     size = shards.where("length = 1").agg(F.sum("n").alias("n"),
                                           F.sum("n_contexts").alias("v")).first()
@@ -191,8 +254,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     empty texts have one token. Rows that share an id count once, with the least text.
     """
     order, n_shards, n_all = model.order, model.n_shards, model.n_tokens + model.n_words + 1
-    texts = documents.one_per_id(documents.texts(docs))
-    texts = texts.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(_pieces(texts))))
+    all_texts = documents.one_per_id(documents.texts(docs))
+    n_slices = _pieces(all_texts)
+    all_texts = all_texts.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(n_slices)))
 
     def ask(table: pa.Table) -> pa.Table:
         return _by_shard(*_tokens(table["text"].combine_chunks()), order, n_shards,
@@ -221,12 +285,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     names = [field.split()[0] for field in _SCORED.split(", ")]
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-    answers = (texts.select("slice", "text").groupBy("slice").applyInArrow(ask, _ASKED)
-               .drop("counts").groupBy("length", "shard")
-               .cogroup(model.shards.select("length", "shard", "trie").groupBy("length", "shard"))
-               .applyInArrow(_answer, _ANSWERS))
-    scored = (texts.groupBy("slice").cogroup(answers.groupBy("slice"))
-              .applyInArrow(combine, _SCORED))
-    return scored.select("doc_id", "n_tokens", "n_known",
-                         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
-                         "base_score", "score")
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "text_scores")
+    shards = model.shards.select("length", "shard", "trie").groupBy("length", "shard")
+    parts = min(PARTS, n_slices)
+    for part in range(parts):
+        texts = all_texts.where(F.col("slice") % parts == part)
+        # Both uses of the texts have the same columns, so Spark shuffles them once.
+        answers = (texts.groupBy("slice").applyInArrow(ask, _ASKED)
+                   .drop("counts").groupBy("length", "shard").cogroup(shards)
+                   .applyInArrow(_answer, _ANSWERS))
+        save_table(texts.groupBy("slice").cogroup(answers.groupBy("slice"))
+                   .applyInArrow(combine, _SCORED), f"{folder}/{part}")
+    return spark.read.parquet(*(f"{folder}/{part}" for part in range(parts))).select(
+        "doc_id", "n_tokens", "n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score")

@@ -377,6 +377,15 @@ def test_language_model_keeps_every_ngram(spark, monkeypatch):
                                              for j in range(1, len(text))), rel=1e-5)
 
 
+def test_a_language_model_takes_few_bytes_an_ngram():
+    kinds = np.random.default_rng(5).zipf(1.3, 200_000).astype(np.uint64) % np.uint64(20_000)
+    rows = language_model._by_shard(language_model.mix(kinds + np.uint64(1)), np.array([len(kinds)]), 3, 1, 0)
+    for i in range(rows.num_rows):
+        asked = rows.slice(i, 1)
+        trie = language_model._build(asked)["trie"][0].as_py()
+        assert len(trie) < len(asked["words"][0].as_py())  # eight bytes for each n-gram
+
+
 def test_elias_fano_finds_what_it_holds():
     rng = np.random.default_rng(1)
     for top in (10, 5000, 1 << 45):
