@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-_ONE = np.uint64(1)
+STEPS = 4  # looked through before the whole sequence is searched
 
 
 @dataclass
@@ -31,21 +31,44 @@ class EliasFano:
         shift = min(32, max(0, (top // max(n, 1)).bit_length() - 1))
         places = (values >> shift) + np.arange(n)
         size = ((top >> shift) + n) // 64 + 2
-        high = np.zeros(size, dtype=np.uint64)
-        np.bitwise_or.at(high, places >> 6, _ONE << (places & 63).astype(np.uint64))
+        bits = np.zeros(size * 64, dtype=bool)
+        bits[places] = True
+        high = np.packbits(bits, bitorder="little").view("<u8")
         kind = np.uint16 if shift <= 16 else np.uint32
         return cls((values & ((1 << shift) - 1)).astype(kind), high, shift)
 
+    @cached_property
+    def _bits(self) -> np.ndarray:
+        return np.unpackbits(self.high.astype("<u8").view(np.uint8), bitorder="little").view(bool)
+
     @cached_property
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        bits = np.unpackbits(self.high.astype("<u8").view(np.uint8), bitorder="little")
-        high = np.flatnonzero(bits) - np.arange(len(self.low))
+        high = np.flatnonzero(self._bits) - np.arange(len(self.low))
         return (high << self.shift) | self.low.astype(np.int64)
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value in the sequence, or -1."""
+        """The place of each value in the sequence, or -1.
+
+        The h-th clear bit ends the values whose high bits are h, mostly one or two, so these
+        are looked through; only where many crowd together the whole sequence is searched.
+        """
         if not len(self.low):
             return np.full(len(values), -1)
-        place = np.minimum(np.searchsorted(self.values, values), len(self.low) - 1)
-        return np.where(self.values[place] == values, place, -1)
+        clear = np.flatnonzero(~self._bits)
+        starts = np.zeros(len(clear) + 1, dtype=np.int64)
+        starts[1:] = clear - np.arange(len(clear))
+        # Negative values become great ones, and nothing stands behind the last clear bit.
+        high = np.minimum(values.view(np.uint64) >> np.uint64(self.shift),
+                          np.uint64(len(clear) - 1)).view(np.int64)
+        place, stop = starts[high], starts[high + 1]
+        low = (values & ((1 << self.shift) - 1)).astype(self.low.dtype)
+        held = np.append(self.low, self.low[-1:])
+        behind = np.flatnonzero((held[place] < low) & (place < stop))
+        for _ in range(STEPS):
+            place[behind] += 1
+            at = place[behind]
+            behind = behind[(held[at] < low[behind]) & (at < stop[behind])]
+        if len(behind):
+            place[behind] = np.searchsorted(self.values, values[behind])
+        return np.where((place < stop) & (held[place] == low), place, -1)

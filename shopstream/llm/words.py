@@ -17,6 +17,7 @@ _CLASS[65:91] += 32
 _CLASS[9:14] = 32
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)  # masks of n bytes
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,6 +63,29 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(letters * weights[place], np.cumsum(lengths) - lengths)), counts
 
 
+def block_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_hashes``, with other hashes: eight bytes are taken at once, in less than half
+    the time."""
+    data, starts, ends, counts = word_spans(texts)
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64), counts
+    data = np.concatenate([data, np.zeros(8, np.uint8)])
+    block_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    lengths = ends - starts
+    hashes = mix((block_at[starts] & _FIRST[np.minimum(lengths, 8)])
+                 + lengths.astype(np.uint64) * _SPREAD)
+    long = np.flatnonzero(lengths > 8)
+    if len(long):
+        n = (lengths[long] - 1) >> 3  # further blocks
+        first = np.cumsum(n) - n
+        place = np.arange(n.sum()) - np.repeat(first, n) + 1
+        at = np.repeat(starts[long], n) + 8 * place
+        blocks = block_at[at] & _FIRST[np.minimum(np.repeat(ends[long], n) - at, 8)]
+        hashes[long] = mix(hashes[long] + np.add.reduceat(
+            mix(blocks + place.astype(np.uint64) * _SPREAD), first))
+    return hashes, counts
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray,
                    size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``size`` words, and their number per text.

@@ -29,6 +29,7 @@ from shopstream.llm import (
     tokens,
 )
 from shopstream.llm.elias_fano import EliasFano
+from shopstream.llm.words import block_hashes
 from shopstream.session import new_work_dir, path_exists
 from shopstream.sources.stores import save_table
 
@@ -383,7 +384,39 @@ def test_a_language_model_takes_few_bytes_an_ngram():
     for i in range(rows.num_rows):
         asked = rows.slice(i, 1)
         trie = language_model._build(asked)["trie"][0].as_py()
-        assert len(trie) < len(asked["words"][0].as_py())  # eight bytes for each n-gram
+        assert len(trie) < len(asked["words"][0].as_py())  # six bytes for each n-gram
+
+
+def test_ngrams_take_few_bytes_between_tasks():
+    tokens = language_model.mix(np.random.default_rng(5).zipf(1.3, 50_000).astype(np.uint64))
+    rows = language_model._by_shard(tokens, np.array([len(tokens)]), 3, 9, 0)
+    n = len({*zip(np.roll(tokens, 1).tolist(), tokens.tolist(), strict=True)})
+    n += len({*zip(np.roll(tokens, 2)[1:].tolist(), np.roll(tokens, 1)[1:].tolist(),
+                   tokens[1:].tolist(), strict=True)})
+    assert sum(column.nbytes for column in rows.columns) < 15 * n
+
+
+def test_places_are_ordered_by_all_bits():
+    rng = np.random.default_rng(2)
+    for values in (rng.integers(0, 1 << 64, 5000, dtype=np.uint64), rng.integers(0, 9, 5000, dtype=np.uint64),
+                   np.uint64(1 << 63) + rng.integers(0, 99, 5000, dtype=np.uint64), np.zeros(0, np.uint64)):
+        assert (language_model._order(values) == np.argsort(values, kind="stable")).all()
+
+
+def test_block_hashes_tell_words_apart():
+    texts = ["a", "A b", "", "abcdefgh abcdefghi", "abcdefgh\0 x" + "y" * 40, "x" + "y" * 39 + " b\tabcdefghi"]
+    hashes, counts = block_hashes(pa.array(texts))
+    written = [word for text in texts for word in text.lower().split()]
+    assert counts.tolist() == [len(text.split()) for text in texts]
+    assert len(set(hashes.tolist())) == len(set(written))
+    assert len(set(zip(written, hashes.tolist(), strict=True))) == len(set(written))
+
+
+def test_elias_fano_finds_values_that_crowd_together():
+    values = np.r_[np.arange(0, 4000, 2), np.arange(1, 50) << 30]
+    asked = np.r_[values, values + 1, -1]
+    assert (EliasFano.of(values).find(asked)
+            == np.r_[np.arange(len(values)), np.full(len(values) + 1, -1)]).all()
 
 
 def test_elias_fano_finds_what_it_holds():
